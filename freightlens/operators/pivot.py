@@ -43,10 +43,6 @@ COST_FIELDS = ("accrual_usd_sg", "accrual_usd_lh", "accrual_usd_fl", "accrual_us
 CARRIER_FIELDS = ("carrier_sg", "carrier_lh", "carrier_fl",
                   "carrier_type_sg", "carrier_type_lh", "carrier_type_fl")
 
-# Inputs of the ship-point rules: greatest raw type and greatest code.
-SHIP_POINT_INPUTS = ("raw_ship_point_type",)
-
-
 def item_aggregates(leg: str = "leg_type") -> dict[str, F.Column]:
     """Every item-level aggregate, by output name."""
     aggs: dict[str, F.Column] = {c: F.max(c) for c in PLAIN_FIELDS}
@@ -96,7 +92,8 @@ def pivot_items(charges: DataFrame, fields: Sequence[str] | None = None,
     aggs = item_aggregates()
     wanted = list(fields) if fields is not None else [*aggs, "fuel_surcharge_usd"]
     exprs = [aggs[f].alias(f) for f in wanted if f != "fuel_surcharge_usd"]
-    out = charges.groupBy(*keys).agg(*exprs)
+    grouped = charges.groupBy(*keys)
+    out = grouped.agg(*exprs) if exprs else charges.select(*keys).distinct()
     if "fuel_surcharge_usd" in wanted:
         out = out.withColumn("fuel_surcharge_usd", zero())
     return out.select(*keys, *wanted)

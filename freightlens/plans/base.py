@@ -77,7 +77,7 @@ def enriched(spark: SparkSession, source_dir: str,
 # Reference SQL of the shared stages, for DuckDB over the same tables. Jobs
 # append their own final SELECT. Current charges: latest row per charge key,
 # soft deletes dropped.
-CURRENT_CHARGES_SQL = """
+CURRENT_CTE = """
 current_charges AS (
     SELECT * EXCLUDE (version_rank) FROM (
         SELECT *, row_number() OVER (
@@ -88,7 +88,7 @@ current_charges AS (
 )"""
 
 # The report scope over current charges.
-IN_SCOPE_SQL = CURRENT_CHARGES_SQL + """,
+IN_SCOPE_CTE = CURRENT_CTE + """,
 in_scope AS (
     SELECT * FROM current_charges
     WHERE costed_flag = 'Y' AND delivery_type NOT IN ('NL', 'NLCC', 'LR')
@@ -96,7 +96,7 @@ in_scope AS (
 )"""
 
 
-def items_sql(source: str = "in_scope") -> str:
+def items_cte(source: str = "in_scope") -> str:
     """Item pivot over the CTE ``source``, as a CTE named ``items``."""
     def bucket(value: str, legs: str) -> str:
         return f"coalesce(sum({value}) FILTER (WHERE leg_type IN ({legs})), 0)::DECIMAL(38,6)"
@@ -144,7 +144,7 @@ items AS (
 
 
 # Classification rules over ``items``, as a CTE named ``classified``.
-CLASSIFIED_SQL = """
+CLASSIFIED_CTE = """
 ship_points AS (
     SELECT *,
         CASE WHEN raw_ship_point_type IS NULL AND regexp_full_match(ship_point, 'R[0-9]{1,4}')
@@ -184,7 +184,7 @@ classified AS (
 )"""
 
 # The current product hierarchy, as a CTE named ``product_groups``.
-PRODUCT_GROUPS_SQL = """
+PRODUCT_GROUPS_CTE = """
 product_groups AS (
     SELECT m.product_id, upper(d.group_name) AS product_group
     FROM group_members m
@@ -194,7 +194,7 @@ product_groups AS (
 )"""
 
 # Lookups and mix rules over ``classified``, as a CTE named ``enriched``.
-ENRICHED_SQL = PRODUCT_GROUPS_SQL + """,
+ENRICHED_CTE = PRODUCT_GROUPS_CTE + """,
 joined AS (
     SELECT c.*, g.product_group, p.program_code, k.forecast_country, k.forecast_dc,
            o.forecast_origin,
@@ -239,7 +239,7 @@ def with_ctes(*ctes: str) -> str:
 
 
 # Classified items of the in-scope charges.
-CLASSIFIED_ITEMS_SQL = with_ctes(IN_SCOPE_SQL, items_sql(), CLASSIFIED_SQL)
+CLASSIFIED_WITH = with_ctes(IN_SCOPE_CTE, items_cte(), CLASSIFIED_CTE)
 
 # Enriched items of the in-scope charges.
-ENRICHED_ITEMS_SQL = with_ctes(IN_SCOPE_SQL, items_sql(), CLASSIFIED_SQL, ENRICHED_SQL)
+ENRICHED_WITH = with_ctes(IN_SCOPE_CTE, items_cte(), CLASSIFIED_CTE, ENRICHED_CTE)

@@ -14,8 +14,8 @@ from freightlens.operators import rules
 from freightlens.operators.enrich import attach_origin
 from freightlens.operators.pivot import CARRIER_FIELDS, COST_FIELDS, DIMENSION_FIELDS, UNIT_WEIGHT_FIELDS
 from freightlens.plans.base import (
-    CLASSIFIED_ITEMS_SQL, ENRICHED_ITEMS_SQL, IN_SCOPE_SQL, classified, enriched, items,
-    items_sql, with_ctes,
+    CLASSIFIED_WITH, ENRICHED_WITH, IN_SCOPE_CTE, classified, enriched, items,
+    items_cte, with_ctes,
 )
 from freightlens.sources.tables import read_table
 
@@ -103,45 +103,45 @@ def item_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
         "forecast_origin", "known_carrier_flag")
 
 
-ITEM_UNITS_WEIGHTS_SQL = with_ctes(IN_SCOPE_SQL, items_sql()) + f"""
+ITEM_UNITS_WEIGHTS_SQL = with_ctes(IN_SCOPE_CTE, items_cte()) + f"""
 SELECT {', '.join(KEY + list(UNIT_WEIGHT_FIELDS))} FROM items"""
 
-ITEM_COSTS_SQL = with_ctes(IN_SCOPE_SQL, items_sql()) + f"""
+ITEM_COSTS_SQL = with_ctes(IN_SCOPE_CTE, items_cte()) + f"""
 SELECT {', '.join(KEY + list(COST_FIELDS))} FROM items"""
 
-ITEM_CARRIERS_SQL = with_ctes(IN_SCOPE_SQL, items_sql()) + f"""
+ITEM_CARRIERS_SQL = with_ctes(IN_SCOPE_CTE, items_cte()) + f"""
 SELECT {', '.join(KEY + list(CARRIER_FIELDS))} FROM items"""
 
-ITEM_DIMENSIONS_SQL = with_ctes(IN_SCOPE_SQL, items_sql()) + f"""
+ITEM_DIMENSIONS_SQL = with_ctes(IN_SCOPE_CTE, items_cte()) + f"""
 SELECT {', '.join(KEY + list(DIMENSION_FIELDS))} FROM items"""
 
-SHIP_POINT_CLASSIFICATION_SQL = CLASSIFIED_ITEMS_SQL + """
+SHIP_POINT_CLASSIFICATION_SQL = CLASSIFIED_WITH + """
 SELECT delivery_id, item_nr, product_id, ship_point_type, deployment FROM classified"""
 
-SHIPMENT_MODE_SQL = CLASSIFIED_ITEMS_SQL + """
+SHIPMENT_MODE_SQL = CLASSIFIED_WITH + """
 SELECT delivery_id, item_nr, product_id, shipment_mode FROM classified"""
 
-CHANNEL_MAPPING_SQL = CLASSIFIED_ITEMS_SQL + """
+CHANNEL_MAPPING_SQL = CLASSIFIED_WITH + """
 SELECT delivery_id, item_nr, product_id, channel FROM classified"""
 
-TRANSFER_TYPE_SQL = CLASSIFIED_ITEMS_SQL.replace("AND direction IN ('OB') ", "") + """
+TRANSFER_TYPE_SQL = CLASSIFIED_WITH.replace("AND direction IN ('OB') ", "") + """
 SELECT delivery_id, item_nr, product_id, direction, transfer_type FROM classified"""
 
-BULK_PARCEL_SQL = CLASSIFIED_ITEMS_SQL + """
+BULK_PARCEL_SQL = CLASSIFIED_WITH + """
 SELECT delivery_id, item_nr, product_id,
     CASE WHEN dest_region = 'AMR'
              THEN CASE WHEN carrier_type_fl IN ('PARCEL', 'POSTAL') THEN 'PARCEL' ELSE 'BULK' END
          ELSE CASE WHEN channel = 'ONLINE' THEN 'PARCEL' ELSE 'BULK' END END AS bulk_parcel
 FROM classified"""
 
-STORE_PICKUP_UNITS_SQL = CLASSIFIED_ITEMS_SQL + """
+STORE_PICKUP_UNITS_SQL = CLASSIFIED_WITH + """
 SELECT delivery_id, item_nr, product_id,
     CASE WHEN ship_point_type = 'RETAIL STORE' AND pickup_category NOT IN ('$NA')
          THEN coalesce(units, 0) ELSE 0 END AS store_pickup_units
 FROM classified"""
 
 # Origin and mix keep one row per origin match, and no other lookup.
-_ORIGIN_ROWS_SQL = CLASSIFIED_ITEMS_SQL.rstrip("\n") + """,
+_ORIGIN_ROWS_SQL = CLASSIFIED_WITH.rstrip("\n") + """,
 origin_rows AS (
     SELECT c.*, coalesce(o.forecast_origin,
         CASE WHEN c.ship_point_type IN ('RETAIL STORE', 'HUB', 'HUB-RETURN') THEN 'DC_OUTBOUND' END)
@@ -170,7 +170,7 @@ SELECT delivery_id, item_nr, product_id,
         END END AS deployment_mix
 FROM origin_rows"""
 
-ITEM_ENRICHMENT_SQL = ENRICHED_ITEMS_SQL + """
+ITEM_ENRICHMENT_SQL = ENRICHED_WITH + """
 SELECT delivery_id, item_nr, product_id, product_group, program_code, forecast_country,
        forecast_dc, forecast_origin, known_carrier_flag
 FROM enriched"""

@@ -33,9 +33,16 @@ def shared_dir(spark: SparkSession) -> str:
     Streaming checkpoints and materialised tables go below it, so that they
     survive the loss of any executor. Raises when the setting is missing.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for it")
     return value.rstrip("/")
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name`` below the shared folder."""
+    import uuid
+
+    return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
