@@ -33,9 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     Streaming checkpoints and materialised tables go below it, so that they
     survive the loss of any executor. Raises when the setting is missing.
     """
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not value and sc.master.startswith("local"):
+        # A single-machine session (tests, trials) gets a folder of its own.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="freightlens-"))
+        value = sc.getCheckpointDir()
     if not value:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for it")
     return value.rstrip("/")

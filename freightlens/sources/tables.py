@@ -20,6 +20,17 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(source_dir: str, name: str) -> str:
+    """Path a file stream reads for table ``name``: its folder, or its single file.
+
+    The last character is written as a one-character class, which makes the
+    path a glob matching exactly that name; a file stream accepts a glob but
+    not a plain file path.
+    """
+    path = table_path(source_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one named table from ``source_dir``."""
     return spark.read.parquet(table_path(source_dir, name))

@@ -1,0 +1,150 @@
+"""Upsert of streamed charge rows into a bucketed current-charge table.
+
+The table is split into a fixed number of buckets by a hash of the item key,
+so all charges of one item share a bucket. Each micro-batch rewrites only the
+buckets it touches: it reads their live version, merges the new rows (the
+latest version of each charge key wins, deletes kept as tombstones so that
+arrival order never matters), writes the merged buckets to a fresh folder and
+then appends one commit row per bucket to a small commit log. Readers take
+the newest committed version of each bucket.
+
+A batch that is replayed after a failure writes a new folder and commits it
+again; it reads the state committed before its own batch id, so the result
+is the same and no row is lost or counted twice. Nothing is deleted.
+Alongside each bucket, optional per-bucket aggregates (such as quarterly
+totals) are recomputed from the merged rows, so running totals are restated
+exactly when a late row replaces an earlier one.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from freightlens import config
+from freightlens.functions.columns import not_deleted
+from freightlens.operators.current import latest_per_key
+
+BUCKET = "_bucket"
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch", T.LongType()),
+    T.StructField("data_path", T.StringType()),
+    T.StructField("aggregate_path", T.StringType()),
+])
+
+
+def bucket_of(columns: Sequence[str], buckets: int):
+    """Bucket number of a row: a hash of ``columns`` modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """A current-state table kept as versioned buckets with a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 buckets: int = 64, bucket_columns: Sequence[str] = config.ITEM_KEY,
+                 key: Sequence[str] = config.CHARGE_KEY,
+                 aggregate: Callable[[DataFrame], DataFrame] | None = None,
+                 aggregate_schema: T.StructType | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.buckets = buckets
+        self.bucket_columns = tuple(bucket_columns)
+        self.key = tuple(key)
+        self.aggregate = aggregate
+        self.aggregate_schema = aggregate_schema
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def live(self, before_batch: int | None = None,
+             buckets: Sequence[int] | None = None) -> list[tuple[int, str, str | None]]:
+        """(bucket, data path, aggregate path) of the newest committed version per bucket.
+
+        At most one row per bucket reaches the driver.
+        """
+        c = self.commits()
+        if before_batch is not None:
+            c = c.filter(F.col("batch") < before_batch)
+        if buckets is not None:
+            c = c.filter(F.col("bucket").isin(*buckets))
+        newest = c.groupBy("bucket").agg(
+            F.max_by(F.struct("data_path", "aggregate_path"),
+                     F.struct("batch", "data_path")).alias("v"))
+        return [(r["bucket"], r["v"]["data_path"], r["v"]["aggregate_path"])
+                for r in newest.collect()]
+
+    def read_rows(self, before_batch: int | None = None, buckets: Sequence[int] | None = None,
+                  with_tombstones: bool = False) -> DataFrame:
+        """The stored rows of the live bucket versions (tombstones dropped by default)."""
+        paths = [p for _, p, _ in self.live(before_batch, buckets)]
+        if not paths:
+            df = self.spark.createDataFrame([], self.schema)
+        else:
+            df = self.spark.read.schema(self.schema).parquet(*paths)
+        return df if with_tombstones else df.filter(not_deleted("delete_flag"))
+
+    def read_aggregates(self) -> DataFrame:
+        paths = [a for _, _, a in self.live() if a]
+        if not paths:
+            return self.spark.createDataFrame([], self.aggregate_schema)
+        return self.spark.read.schema(self.aggregate_schema).parquet(*paths)
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch of source rows; safe to run again for the same id."""
+        batch = batch.select(*self.schema.names).withColumn(
+            BUCKET, bucket_of(self.bucket_columns, self.buckets))
+        touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        prior = self.read_rows(batch_id, touched, with_tombstones=True).withColumn(
+            BUCKET, bucket_of(self.bucket_columns, self.buckets))
+        merged = latest_per_key(prior.unionByName(batch), self.key)
+        attempt = f"{self.root}/data/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        merged.write.partitionBy(BUCKET).mode("errorifexists").parquet(attempt)
+        written = self.spark.read.parquet(attempt)
+        aggregate_paths: dict[int, str] = {}
+        if self.aggregate is not None:
+            agg_root = f"{self.root}/aggregates/batch={batch_id}/attempt={uuid.uuid4().hex}"
+            rows = self.aggregate(written.filter(not_deleted("delete_flag")))
+            rows.write.partitionBy(BUCKET).mode("errorifexists").parquet(agg_root)
+            have = [r[BUCKET] for r in self.spark.read.parquet(agg_root)
+                    .select(BUCKET).distinct().collect()]
+            aggregate_paths = {b: f"{agg_root}/{BUCKET}={b}" for b in have}
+        commits = [(b, int(batch_id), f"{attempt}/{BUCKET}={b}", aggregate_paths.get(b))
+                   for b in touched]
+        (self.spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(self.commits_path))
+
+
+def run_stream(spark: SparkSession, source: str, table: BucketedTable, checkpoint: str,
+               max_files_per_trigger: int | None = None) -> None:
+    """Process every file now present under ``source`` into ``table``, then stop.
+
+    Progress is kept in ``checkpoint``: a restarted run continues after the
+    last batch whose upsert completed.
+    """
+    reader = spark.readStream.schema(table.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(source).writeStream
+             .foreachBatch(lambda df, batch_id: table.merge_batch(df, batch_id))
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
