@@ -10,7 +10,7 @@ Catalyst drops the other aggregates and their input columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,42 +43,43 @@ COST_FIELDS = ("accrual_usd_sg", "accrual_usd_lh", "accrual_usd_fl", "accrual_us
 CARRIER_FIELDS = ("carrier_sg", "carrier_lh", "carrier_fl",
                   "carrier_type_sg", "carrier_type_lh", "carrier_type_fl")
 
-def item_aggregates(leg: str = "leg_type") -> dict[str, F.Column]:
-    """Every item-level aggregate, by output name."""
-    aggs: dict[str, F.Column] = {c: F.max(c) for c in PLAIN_FIELDS}
+
+def item_aggregates(leg: str = "leg_type") -> dict[str, Callable[[], F.Column]]:
+    """Every item-level aggregate, by output name, as a builder of its column."""
+    aggs: dict[str, Callable[[], F.Column]] = {c: (lambda c=c: F.max(c)) for c in PLAIN_FIELDS}
     aggs.update({
-        "fiscal_quarter": F.max(fiscal_label("fiscal_year", "fiscal_quarter")),
-        "dest_region": F.trim(F.max("dest_region")),
-        "source_city": clean_city(F.max("source_city")),
-        "channel_detail": F.upper(F.max("channel_detail")),
-        "charter_deal_type": F.upper(F.max("charter_deal_type")),
-        "charter_flag": F.upper(F.max("charter_flag")),
-        "raw_ship_point_type": F.max("raw_ship_point_type"),
+        "fiscal_quarter": lambda: F.max(fiscal_label("fiscal_year", "fiscal_quarter")),
+        "dest_region": lambda: F.trim(F.max("dest_region")),
+        "source_city": lambda: clean_city(F.max("source_city")),
+        "channel_detail": lambda: F.upper(F.max("channel_detail")),
+        "charter_deal_type": lambda: F.upper(F.max("charter_deal_type")),
+        "charter_flag": lambda: F.upper(F.max("charter_flag")),
+        "raw_ship_point_type": lambda: F.max("raw_ship_point_type"),
         # Quantity and accrual weight repeat on every leg: count them once.
-        "units": F.max("quantity"),
-        "accrual_kg": F.coalesce(F.max("accrual_kg").cast(TOTAL), zero()),
-        "billed_kg_sg": sum_on_legs(leg, SG, "billed_kg"),
-        "billed_kg_lh": sum_on_legs(leg, LH, "billed_kg"),
+        "units": lambda: F.max("quantity"),
+        "accrual_kg": lambda: F.coalesce(F.max("accrual_kg").cast(TOTAL), zero()),
+        "billed_kg_sg": lambda: sum_on_legs(leg, SG, "billed_kg"),
+        "billed_kg_lh": lambda: sum_on_legs(leg, LH, "billed_kg"),
         # The final leg reports its billed weight in a column of its own.
-        "billed_kg_fl": sum_on_legs(leg, FL, "billed_final_kg"),
-        "rated_kg_sg": sum_on_legs(leg, SG, "rated_kg"),
-        "rated_kg_lh": sum_on_legs(leg, LH, "rated_kg"),
-        "rated_kg_fl": sum_on_legs(leg, FL, "rated_kg"),
-        "accrual_usd_sg": sum_on_legs(leg, SG, "accrual_usd"),
-        "accrual_usd_lh": sum_on_legs(leg, LH, "accrual_usd"),
-        "accrual_usd_fl": sum_on_legs(leg, FL, "accrual_usd"),
+        "billed_kg_fl": lambda: sum_on_legs(leg, FL, "billed_final_kg"),
+        "rated_kg_sg": lambda: sum_on_legs(leg, SG, "rated_kg"),
+        "rated_kg_lh": lambda: sum_on_legs(leg, LH, "rated_kg"),
+        "rated_kg_fl": lambda: sum_on_legs(leg, FL, "rated_kg"),
+        "accrual_usd_sg": lambda: sum_on_legs(leg, SG, "accrual_usd"),
+        "accrual_usd_lh": lambda: sum_on_legs(leg, LH, "accrual_usd"),
+        "accrual_usd_fl": lambda: sum_on_legs(leg, FL, "accrual_usd"),
         # The total spans every row: unknown and NULL legs, every charge name.
-        "accrual_usd_total": sum_or_zero("accrual_usd"),
-        "rated_usd_sg": sum_on_legs(leg, SG, "rated_usd"),
-        "rated_usd_lh": sum_on_legs(leg, LH, "rated_usd"),
-        "rated_usd_fl": sum_on_legs(leg, FL, "rated_usd"),
-        "carrier_sg": max_on_legs(leg, SG, "carrier"),
+        "accrual_usd_total": lambda: sum_or_zero("accrual_usd"),
+        "rated_usd_sg": lambda: sum_on_legs(leg, SG, "rated_usd"),
+        "rated_usd_lh": lambda: sum_on_legs(leg, LH, "rated_usd"),
+        "rated_usd_fl": lambda: sum_on_legs(leg, FL, "rated_usd"),
+        "carrier_sg": lambda: max_on_legs(leg, SG, "carrier"),
         # Carrier and carrier type of the line haul come from its first leg only.
-        "carrier_lh": max_on_legs(leg, (config.LEG_LINE_HAUL_PRIMARY,), "carrier"),
-        "carrier_fl": max_on_legs(leg, FL, "carrier"),
-        "carrier_type_sg": max_on_legs(leg, SG, F.upper("carrier_type")),
-        "carrier_type_lh": max_on_legs(leg, (config.LEG_LINE_HAUL_PRIMARY,), F.upper("carrier_type")),
-        "carrier_type_fl": max_on_legs(leg, FL, F.upper("carrier_type")),
+        "carrier_lh": lambda: max_on_legs(leg, (config.LEG_LINE_HAUL_PRIMARY,), "carrier"),
+        "carrier_fl": lambda: max_on_legs(leg, FL, "carrier"),
+        "carrier_type_sg": lambda: max_on_legs(leg, SG, F.upper("carrier_type")),
+        "carrier_type_lh": lambda: max_on_legs(leg, (config.LEG_LINE_HAUL_PRIMARY,), F.upper("carrier_type")),
+        "carrier_type_fl": lambda: max_on_legs(leg, FL, F.upper("carrier_type")),
     })
     return aggs
 
@@ -91,7 +92,7 @@ def pivot_items(charges: DataFrame, fields: Sequence[str] | None = None,
     """
     aggs = item_aggregates()
     wanted = list(fields) if fields is not None else [*aggs, "fuel_surcharge_usd"]
-    exprs = [aggs[f].alias(f) for f in wanted if f != "fuel_surcharge_usd"]
+    exprs = [aggs[f]().alias(f) for f in wanted if f != "fuel_surcharge_usd"]
     grouped = charges.groupBy(*keys)
     out = grouped.agg(*exprs) if exprs else charges.select(*keys).distinct()
     if "fuel_surcharge_usd" in wanted:

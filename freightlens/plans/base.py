@@ -8,12 +8,13 @@ The chain is declared once here and Catalyst prunes what a job does not use.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens import config
 from freightlens.operators.current import current_charges
-from freightlens.operators.enrich import enrich_items
+from freightlens.operators.enrich import check_sizes, enrich_items
 from freightlens.operators.hierarchy import legacy_product_groups, product_groups
 from freightlens.operators.pivot import pivot_items
 from freightlens.operators.rules import classify_mix, classify_routes, classify_ship_points
@@ -58,19 +59,33 @@ def legacy_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
                                  read_table(spark, source_dir, "legacy_groups"))
 
 
-def lookups(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, source_dir, name)
-            for name in ("programs", "countries", "origins", "carriers", "proxies")}
+@dataclass
+class Lookups:
+    """The flattened hierarchy and the five lookups, with their size checks."""
+
+    groups: DataFrame
+    tables: dict[str, DataFrame]
+    fits: dict[str, bool]
+
+
+def lookups(spark: SparkSession, source_dir: str) -> Lookups:
+    """Read the lookups and check all their sizes in one Spark job."""
+    groups = hierarchy(spark, source_dir)
+    tables = {name: read_table(spark, source_dir, name)
+              for name in ("programs", "countries", "origins", "carriers", "proxies")}
+    return Lookups(groups, tables, check_sizes({"groups": groups, **tables}))
 
 
 def enriched(spark: SparkSession, source_dir: str,
-             directions: Sequence[str] | None = config.DIRECTIONS) -> DataFrame:
+             directions: Sequence[str] | None = config.DIRECTIONS,
+             lk: Lookups | None = None) -> DataFrame:
     """Classified items with all lookups attached and the mix rules applied.
 
     Join semantics hold: an item matching k rows of a lookup appears k times.
     """
+    lk = lk or lookups(spark, source_dir)
     out = enrich_items(classified(spark, source_dir, directions=directions),
-                       hierarchy(spark, source_dir), lookups(spark, source_dir))
+                       lk.groups, lk.tables, lk.fits)
     return classify_mix(out)
 
 

@@ -12,7 +12,7 @@ from freightlens.plans.base import CURRENT_CTE, IN_SCOPE_CTE, current, scoped, w
 from freightlens.schemas import CHARGES_NAMES
 from freightlens.session import run_dir
 from freightlens.sources.schema_check import schema_drift
-from freightlens.sources.tables import read_table
+from freightlens.sources.tables import read_stored
 
 # Last two quarters of outbound charges, the window of the source checks.
 RECENT_QUARTERS = (-1, 0)
@@ -59,7 +59,7 @@ def charge_row_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def charge_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, added and retyped columns of the charge source against the documented 40."""
-    return schema_drift(spark, read_table(spark, source_dir, "charges"))
+    return schema_drift(spark, read_stored(spark, source_dir, "charges"))
 
 
 def _recent_outbound(spark: SparkSession, source_dir: str) -> DataFrame:

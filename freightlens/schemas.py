@@ -54,6 +54,49 @@ CHARGES_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
 CHARGES_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in CHARGES_COLUMNS])
 CHARGES_NAMES = tuple(n for n, _ in CHARGES_COLUMNS)
 
+_S = T.StringType()
+
+# The previous model's pre-pivoted item rows, in stored order.
+LEGACY_ITEM_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
+    ("delivery_id", _S), ("item_nr", T.IntegerType()), ("product_id", _S),
+    ("costed_flag", _S), ("fiscal_qtr_year", _S), ("fiscal_year", _S), ("fiscal_quarter", _S),
+    ("delivery_type", _S), ("region_cd", _S), ("dest_country", _S), ("source_country", _S),
+    ("source_city_name", _S), ("ship_point", _S), ("ship_point_type", _S),
+    ("channel_detail", _S), ("pickup_category", _S),
+    ("seg1_carrier", _S), ("lh_carrier", _S), ("fl_carrier", _S),
+    ("seg1_carrier_type", _S), ("lh_carrier_type", _S), ("fl_carrier_type", _S),
+    ("delivery_qty", T.LongType()),
+    ("seg1_billed_kg", MONEY), ("lh_billed_kg", MONEY), ("fl_billed_kg", MONEY),
+    ("accrual_kg", MONEY),
+    ("seg1_accrual_usd", MONEY), ("lh_accrual_usd", MONEY), ("fl_accrual_usd", MONEY),
+    ("accrual_total_usd", MONEY),
+    ("seg1_rated_kg", MONEY), ("lh_rated_kg", MONEY), ("fl_rated_kg", MONEY),
+    ("seg1_std_usd", MONEY), ("lh_std_usd", MONEY), ("fl_std_usd", MONEY),
+    ("fuel_surcharge_usd", MONEY), ("rolling_quarter", T.IntegerType()),
+)
+
+
+def _strings(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+
+
+# Declared schemas of the hierarchy, the lookups and the legacy model; reading
+# with them skips schema inference and fixes the types a job relies on.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "charges": CHARGES_SCHEMA,
+    "group_members": _strings("product_id", "group_code", "scope_id"),
+    "group_scopes": _strings("group_code", "scope_id", "scope_type"),
+    "group_defs": _strings("group_code", "group_name", "owner"),
+    "carriers": _strings("carrier"),
+    "programs": _strings("product_group", "program_code"),
+    "countries": _strings("country", "forecast_country", "forecast_dc"),
+    "origins": _strings("source_city", "ship_point_type", "forecast_origin"),
+    "proxies": _strings("from_country", "to_country", "to_region"),
+    "legacy_members": _strings("product_id", "group_code", "hierarchy"),
+    "legacy_groups": _strings("group_code", "hierarchy", "category", "group_name"),
+    "legacy_items": T.StructType([T.StructField(n, t, True) for n, t in LEGACY_ITEM_COLUMNS]),
+}
+
 # Columns without which no report can run.
 REQUIRED_CHARGE_COLUMNS = (
     "delivery_id", "item_nr", "product_id", "direction", "costed_flag",

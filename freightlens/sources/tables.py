@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.schemas import CHARGES_NAMES
+from freightlens.schemas import CHARGES_NAMES, TABLE_SCHEMAS
 
 LOOKUPS = ("group_members", "group_scopes", "group_defs", "carriers",
            "programs", "countries", "origins", "proxies")
@@ -32,16 +32,24 @@ def stream_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one named table from ``source_dir``."""
+    """Read one named table from ``source_dir`` with its declared schema.
+
+    A declared schema needs no footer scan to infer types, and columns the
+    source adds are simply not read.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(source_dir, name))
+
+
+def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read a table with the schema stored in its files, for drift checks."""
     return spark.read.parquet(table_path(source_dir, name))
 
 
 def load_charges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The charge fact with its 40 documented columns, selected by name.
-
-    Selecting by name keeps jobs working when the upstream source adds
-    columns; a missing column fails here, before any work is done.
-    """
+    """The charge fact with its 40 documented columns."""
     return read_table(spark, source_dir, "charges").select(*CHARGES_NAMES)
 
 
