@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from freightlens import config
 from freightlens.operators import quality
+from freightlens.operators.enrich import attach_product_group, sized
 from freightlens.plans.base import (
-    CLASSIFIED_WITH, CURRENT_CTE, IN_SCOPE_CTE, classified, current, items, items_cte, scoped,
-    with_ctes,
+    CLASSIFIED_WITH, CURRENT_CTE, IN_SCOPE_CTE, PRODUCT_GROUPS_CTE, classified, current, items,
+    items_cte, lookups, scoped, with_ctes,
 )
 from freightlens.sources.tables import read_table
 
@@ -90,6 +91,39 @@ def lookup_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return found
 
 
+def unmapped_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In-scope lookup keys the lookups do not map, with item counts and units.
+
+    Destination countries missing from ``countries``, product groups missing
+    from ``programs`` (unclassified items aside) and (city, ship-point type)
+    pairs missing from ``origins`` (NULL types equal ``'NULL'``; items with no
+    city aside). ``key_value`` joins key parts with ``|``, NULL as ``'NULL'``.
+    """
+    lk = lookups(spark, source_dir)
+    base = attach_product_group(classified(spark, source_dir), lk.groups, lk.fits["groups"])
+
+    def shown(c):
+        return F.coalesce(F.col(c), F.lit("NULL"))
+
+    def missing(name, rows, on, dim, key_value):
+        gone = rows.join(sized(dim, lk.fits[name]), on, "left_anti")
+        return gone.groupBy(F.lit(name).alias("lookup"), key_value.alias("key_value")).agg(
+            F.count(F.lit(1)).alias("item_count"),
+            F.coalesce(F.sum("units"), F.lit(0).cast("long")).alias("units"))
+
+    countries = lk.tables["countries"].select(F.col("country").alias("dest_country")).distinct()
+    programs = lk.tables["programs"].select("product_group").distinct()
+    origins = lk.tables["origins"].select(
+        "source_city", F.coalesce("ship_point_type", F.lit("NULL")).alias("_spt")).distinct()
+    with_spt = base.withColumn("_spt", shown("ship_point_type"))
+    return (missing("countries", base, "dest_country", countries, shown("dest_country"))
+            .unionByName(missing("programs", base.filter(F.col("product_group").isNotNull()),
+                                 "product_group", programs, F.col("product_group")))
+            .unionByName(missing("origins", with_spt.filter(F.col("source_city").isNotNull()),
+                                 ["source_city", "_spt"], origins,
+                                 F.concat_ws("|", F.col("source_city"), F.col("_spt")))))
+
+
 # Ship-point code patterns, first match wins (codes compared as stored).
 SHIP_POINT_PATTERNS = (
     ("V_PREFIX", r"^V"),
@@ -169,3 +203,23 @@ SELECT pattern, ship_point, count(*) AS item_count, coalesce(sum(units), 0) AS u
              ELSE 'OTHER' END AS pattern
     FROM classified WHERE ship_point_type IS NULL)
 GROUP BY pattern, ship_point"""
+
+UNMAPPED_LOOKUP_KEYS_SQL = CLASSIFIED_WITH.rstrip("\n") + "," + PRODUCT_GROUPS_CTE + """,
+grouped AS (
+    SELECT c.*, g.product_group FROM classified c
+    LEFT JOIN product_groups g ON g.product_id = c.product_id)
+SELECT 'countries' AS lookup, coalesce(dest_country, 'NULL') AS key_value, count(*) AS item_count,
+       coalesce(sum(units), 0) AS units
+FROM grouped WHERE dest_country IS NULL OR dest_country NOT IN (SELECT country FROM countries)
+GROUP BY ALL
+UNION ALL
+SELECT 'programs', product_group, count(*), coalesce(sum(units), 0)
+FROM grouped WHERE product_group IS NOT NULL
+  AND product_group NOT IN (SELECT product_group FROM programs)
+GROUP BY ALL
+UNION ALL
+SELECT 'origins', source_city || '|' || coalesce(ship_point_type, 'NULL'), count(*), coalesce(sum(units), 0)
+FROM grouped g WHERE source_city IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM origins o WHERE o.source_city = g.source_city
+      AND coalesce(o.ship_point_type, 'NULL') = coalesce(g.ship_point_type, 'NULL'))
+GROUP BY ALL"""

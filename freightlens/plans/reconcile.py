@@ -7,6 +7,7 @@ by the other's rows, and quarters present on one side only are kept.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,36 @@ def report_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                .unionByName(new.select(F.lit("new").alias("side"), "row_count")))
 
 
+def legacy_item_diff(spark: SparkSession, source_dir: str, tolerance: str = config.COST_TOLERANCE
+                     ) -> DataFrame:
+    """Items that differ between the new model and the legacy model.
+
+    Both sides are summed per item (the legacy side over its distinct rows of
+    the reporting window) and matched with a full outer join on the item key.
+    ``status`` is ``legacy_missing`` (the item is only in the new model),
+    ``new_missing`` (only in the legacy model), ``units_differ`` or
+    ``cost_differs`` (accrued cost apart by more than ``tolerance``); items
+    that agree are absent.
+    """
+    key = list(config.ITEM_KEY)
+    new = items(spark, source_dir, ["fiscal_qtr_year", "units", "accrual_usd_total"]).select(
+        *key, F.col("fiscal_qtr_year").alias("new_quarter"), F.col("units").alias("new_units"),
+        F.col("accrual_usd_total").alias("new_accrual_usd"))
+    old = (legacy_items_in_window(read_table(spark, source_dir, "legacy_items"))
+           .groupBy(*key).agg(F.max("fiscal_qtr_year").alias("old_quarter"),
+                              F.sum("delivery_qty").alias("old_units"),
+                              sum_or_zero("accrual_total_usd").alias("old_accrual_usd")))
+    both = new.join(old, key, "full")
+    gap = F.abs(F.col("new_accrual_usd") - F.col("old_accrual_usd")) > F.lit(Decimal(tolerance))
+    status = (F.when(F.col("old_accrual_usd").isNull(), "legacy_missing")
+               .when(F.col("new_accrual_usd").isNull(), "new_missing")
+               .when(~F.col("new_units").eqNullSafe(F.col("old_units")), "units_differ")
+               .when(gap, "cost_differs"))
+    return (both.withColumn("status", status).filter(F.col("status").isNotNull())
+                .select(*key, F.coalesce("new_quarter", "old_quarter").alias("fiscal_qtr_year"),
+                        "new_units", "old_units", "new_accrual_usd", "old_accrual_usd", "status"))
+
+
 _LEGACY_TOTALS = """
 SELECT fiscal_qtr_year, coalesce(sum(delivery_qty), 0) AS units,
        coalesce(sum(accrual_total_usd), 0)::DECIMAL(38,6) AS accrual_total_usd, count(*) AS item_rows
@@ -98,3 +129,29 @@ SELECT 'old' AS side, count(*) AS row_count
 FROM (SELECT DISTINCT * FROM legacy_items WHERE rolling_quarter BETWEEN -5 AND 0)
 UNION ALL
 SELECT 'new', count(*) FROM (SELECT DISTINCT delivery_id, item_nr, product_id FROM in_scope)"""
+
+LEGACY_ITEM_DIFF_SQL = with_ctes(IN_SCOPE_CTE) + """,
+new_side AS (
+    SELECT delivery_id, item_nr, product_id, max(fiscal_qtr_year) AS new_quarter,
+           max(quantity) AS new_units, coalesce(sum(accrual_usd), 0)::DECIMAL(38,6) AS new_accrual_usd
+    FROM in_scope GROUP BY delivery_id, item_nr, product_id),
+old_side AS (
+    SELECT delivery_id, item_nr, product_id, max(fiscal_qtr_year) AS old_quarter,
+           sum(delivery_qty) AS old_units,
+           coalesce(sum(accrual_total_usd), 0)::DECIMAL(38,6) AS old_accrual_usd
+    FROM (SELECT DISTINCT * FROM legacy_items WHERE rolling_quarter BETWEEN -5 AND 0)
+    GROUP BY delivery_id, item_nr, product_id),
+matched AS (
+    SELECT coalesce(n.delivery_id, o.delivery_id) AS delivery_id,
+           coalesce(n.item_nr, o.item_nr) AS item_nr,
+           coalesce(n.product_id, o.product_id) AS product_id,
+           coalesce(n.new_quarter, o.old_quarter) AS fiscal_qtr_year,
+           n.new_units, o.old_units, n.new_accrual_usd, o.old_accrual_usd,
+           CASE WHEN o.old_accrual_usd IS NULL THEN 'legacy_missing'
+                WHEN n.new_accrual_usd IS NULL THEN 'new_missing'
+                WHEN n.new_units IS DISTINCT FROM o.old_units THEN 'units_differ'
+                WHEN abs(n.new_accrual_usd - o.old_accrual_usd) > 0.01 THEN 'cost_differs'
+           END AS status
+    FROM new_side n FULL JOIN old_side o
+      ON n.delivery_id = o.delivery_id AND n.item_nr = o.item_nr AND n.product_id = o.product_id)
+SELECT * FROM matched WHERE status IS NOT NULL"""
