@@ -50,3 +50,11 @@ def test_report_plan_broadcasts_lookups_without_python_or_cartesian(spark):
     assert "BroadcastHashJoin" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_as_of_bound_reaches_the_scan(spark):
+    from freightlens.plans import history
+
+    plan = plan_of(history.accrual_as_of(spark, data_dir("sf0.01")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert any("PushedFilters" in s and "loaded_at" in s.split("PushedFilters")[1] for s in scans)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from freightlens.operators.current import current_charges
@@ -18,8 +20,7 @@ from conftest import data_dir, spark_rows
 
 def split_by_load_time(spark, source, folder, parts):
     """Write ``source`` as ``parts`` files in load order, returning the file folders."""
-    ranked = source.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("loaded_at")))
+    ranked = source.withColumn("_part", F.ntile(parts).over(Window.orderBy("loaded_at")))
     paths = []
     for p in range(1, parts + 1):
         path = os.path.join(folder, f"part{p:02d}")
@@ -75,3 +76,29 @@ def test_streamed_totals_equal_batch_totals(spark):
     want = quarter_region_leg_costs(spark, data_dir("sf0.001")).select(
         "fiscal_quarter", "dest_region", "units", "accrual_usd_total")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_batch_that_failed_before_commit_is_redone_cleanly(spark):
+    scratch = tempfile.mkdtemp(prefix="freightlens-crash-")
+    source = load_charges(spark, data_dir("sf0.001"))
+    first, second = source.randomSplit([0.6, 0.4], seed=11)
+    table = current_table(spark, os.path.join(scratch, "job"), buckets=4)
+    table.merge_batch(first, 0)
+    committed_before = table.commits().count()
+
+    original = spark.createDataFrame
+
+    def failing(data, schema=None, *args, **kwargs):
+        if schema is not None and "data_path" in str(schema):
+            raise RuntimeError("executor lost")
+        return original(data, schema, *args, **kwargs)
+
+    spark.createDataFrame = failing
+    try:
+        with pytest.raises(RuntimeError):
+            table.merge_batch(second, 1)
+    finally:
+        spark.createDataFrame = original
+    assert table.commits().count() == committed_before
+    table.merge_batch(second, 1)
+    assert spark_rows(table.read_rows()) == spark_rows(current_charges(source))
