@@ -10,6 +10,7 @@ Catalyst drops the other aggregates and their input columns.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -84,15 +85,24 @@ def item_aggregates(leg: str = "leg_type") -> dict[str, Callable[[], F.Column]]:
     return aggs
 
 
+@functools.cache
+def item_aggregate(name: str, leg: str = "leg_type") -> F.Column:
+    """The aggregate column of one item field, built once and reused.
+
+    A column is an unresolved expression, so one instance serves every
+    DataFrame with the charge columns.
+    """
+    return item_aggregates(leg)[name]().alias(name)
+
+
 def pivot_items(charges: DataFrame, fields: Sequence[str] | None = None,
                 keys: Sequence[str] = config.ITEM_KEY) -> DataFrame:
     """Collapse charge rows to one row per item with the requested fields.
 
     ``fields`` defaults to all of them. ``fuel_surcharge_usd`` is always 0.
     """
-    aggs = item_aggregates()
-    wanted = list(fields) if fields is not None else [*aggs, "fuel_surcharge_usd"]
-    exprs = [aggs[f]().alias(f) for f in wanted if f != "fuel_surcharge_usd"]
+    wanted = list(fields) if fields is not None else [*item_aggregates(), "fuel_surcharge_usd"]
+    exprs = [item_aggregate(f) for f in wanted if f != "fuel_surcharge_usd"]
     grouped = charges.groupBy(*keys)
     out = grouped.agg(*exprs) if exprs else charges.select(*keys).distinct()
     if "fuel_surcharge_usd" in wanted:

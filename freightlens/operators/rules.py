@@ -7,6 +7,8 @@ in dependency order to an item DataFrame.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,21 +115,37 @@ def store_pickup_units(units: str | Column = "units", spt: str | Column = "ship_
     return F.coalesce(F.when(picked, col(units)), F.lit(0).cast("long"))
 
 
+# The rule columns over the standard column names, built once per process:
+# a column is an unresolved expression that any DataFrame can use.
+
+@functools.cache
+def _ship_point_columns() -> dict[str, Column]:
+    return {"ship_point_type": ship_point_type(), "deployment": deployment()}
+
+
+@functools.cache
+def _route_columns() -> dict[str, Column]:
+    return {"shipment_mode": shipment_mode(), "channel": channel(), "transfer_type": transfer_type()}
+
+
+@functools.cache
+def _origin_columns() -> dict[str, Column]:
+    return {"origin": origin(), "bulk_parcel": bulk_parcel()}
+
+
+@functools.cache
+def _mix_columns() -> dict[str, Column]:
+    return {"deployment_mix": deployment_mix(), "store_pickup_units": store_pickup_units()}
+
+
 def classify_ship_points(items: DataFrame) -> DataFrame:
     """Add ship-point type and deployment (needs the raw type and the code)."""
-    return items.withColumns({
-        "ship_point_type": ship_point_type(),
-        "deployment": deployment(),
-    })
+    return items.withColumns(_ship_point_columns())
 
 
 def classify_routes(items: DataFrame) -> DataFrame:
     """Add shipment mode, channel and transfer type to items with deployment."""
-    return items.withColumns({
-        "shipment_mode": shipment_mode(),
-        "channel": channel(),
-        "transfer_type": transfer_type(),
-    })
+    return items.withColumns(_route_columns())
 
 
 def classify_mix(items: DataFrame) -> DataFrame:
@@ -135,7 +153,4 @@ def classify_mix(items: DataFrame) -> DataFrame:
 
     Needs ``forecast_origin`` from the origin lookup plus the earlier rules.
     """
-    return (items
-            .withColumns({"origin": origin(), "bulk_parcel": bulk_parcel()})
-            .withColumns({"deployment_mix": deployment_mix(),
-                          "store_pickup_units": store_pickup_units()}))
+    return items.withColumns(_origin_columns()).withColumns(_mix_columns())
