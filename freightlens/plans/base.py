@@ -19,11 +19,24 @@ from freightlens.operators.hierarchy import legacy_product_groups, product_group
 from freightlens.operators.pivot import pivot_items
 from freightlens.operators.rules import classify_mix, classify_routes, classify_ship_points
 from freightlens.operators.scope import in_scope
+from freightlens.schemas import CHARGES_NAMES, CHARGES_SCHEMA
 from freightlens.sources.tables import load_charges, read_table
 
 
+# Session setting naming a materialised current-charge table (as written by the
+# current_charges job). When set, jobs read it instead of merging the load log.
+CURRENT_TABLE_SETTING = "freightlens.current_charges_path"
+
+# Partition columns of the materialised current table: the scope filters on
+# them become partition pruning.
+CURRENT_PARTITIONS = ("direction", "rolling_quarter")
+
+
 def current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current charges of the source folder."""
+    """Current charges: the materialised table if the session names one, else merged now."""
+    path = spark.conf.get(CURRENT_TABLE_SETTING, None)
+    if path:
+        return spark.read.schema(CHARGES_SCHEMA).parquet(path).select(*CHARGES_NAMES)
     return current_charges(load_charges(spark, source_dir))
 
 

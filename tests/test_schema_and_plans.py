@@ -58,3 +58,20 @@ def test_as_of_bound_reaches_the_scan(spark):
     plan = plan_of(history.accrual_as_of(spark, data_dir("sf0.01")))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert any("PushedFilters" in s and "loaded_at" in s.split("PushedFilters")[1] for s in scans)
+
+
+def test_reports_read_a_materialised_current_table_with_partition_pruning(spark):
+    from freightlens.plans.base import CURRENT_TABLE_SETTING
+    from conftest import assert_same_rows, duck_connection
+
+    written = charge_jobs.current_charges(spark, data_dir("sf0.01"))
+    folder = written.inputFiles()[0].rsplit("/direction=", 1)[0]
+    spark.conf.set(CURRENT_TABLE_SETTING, folder)
+    try:
+        df = item_jobs.item_costs(spark, data_dir("sf0.01"))
+        plan = plan_of(df)
+        assert "PartitionFilters" in plan and "rolling_quarter" in plan.split("PartitionFilters")[1]
+        assert "Window" not in plan
+        assert_same_rows(df, duck_connection(data_dir("sf0.01")), item_jobs.ITEM_COSTS_SQL)
+    finally:
+        spark.conf.unset(CURRENT_TABLE_SETTING)
