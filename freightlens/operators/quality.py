@@ -79,12 +79,18 @@ def check_additive(df: DataFrame, parts: Sequence[str], total: str, tolerance: s
 
 def match_rate(df: DataFrame, dim: DataFrame, on: str,
                labels: tuple[str, str] = ("source_products", "matched_products")) -> DataFrame:
-    """Two rows: distinct non-NULL ``on`` values, and those present in ``dim``."""
+    """Two rows: distinct non-NULL ``on`` values, and those present in ``dim``.
+
+    One pass: each distinct value is flagged by a left join with the
+    distinct dim values, then both counts come from one aggregate.
+    """
     values = df.select(on).filter(F.col(on).isNotNull()).distinct()
-    matched = values.join(dim.select(on), on, "left_semi")
-    return (values.agg(F.count(F.lit(1)).alias("value")).select(F.lit(labels[0]).alias("metric"), "value")
-            .unionByName(matched.agg(F.count(F.lit(1)).alias("value"))
-                         .select(F.lit(labels[1]).alias("metric"), "value")))
+    listed = dim.select(on).distinct().withColumn("_hit", F.lit(True))
+    counts = values.join(listed, on, "left").agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if(F.col("_hit").isNotNull()).alias("_hits"))
+    pairs = F.array(F.struct(F.lit(labels[0]).alias("metric"), F.col("_all").alias("value")),
+                    F.struct(F.lit(labels[1]).alias("metric"), F.col("_hits").alias("value")))
+    return counts.select(F.explode(pairs).alias("_m")).select("_m.metric", "_m.value")
 
 
 def unmatched(df: DataFrame, dim: DataFrame, on: str) -> DataFrame:

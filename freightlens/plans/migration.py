@@ -18,6 +18,7 @@ from freightlens import config
 from freightlens.operators import rules
 from freightlens.operators.enrich import sized
 from freightlens.plans.base import classified, current
+from freightlens.sources.tables import load_charges
 
 # Calendar month in which a fiscal year starts; FY26 starts in October 2025.
 FISCAL_YEAR_START_MONTH = 10
@@ -85,7 +86,10 @@ def fiscal_calendar_attach(spark: SparkSession, source_dir: str,
     Stored labels are kept beside the derived ones for comparison.
     """
     charges = current(spark, source_dir).withColumn("ship_date", F.to_date("loaded_at"))
-    calendar = fiscal_calendar(charges, "ship_date")
+    # The month range comes from a one-column scan of the load log, which spans
+    # every current row, so the merge of versions runs once.
+    load_dates = load_charges(spark, source_dir).select(F.to_date("loaded_at").alias("ship_date"))
+    calendar = fiscal_calendar(load_dates, "ship_date")
     out = attach_calendar(charges, calendar, "ship_date", as_of)
     return out.select(*config.CHARGE_KEY, "ship_date", "cal_fiscal_year", "cal_fiscal_quarter",
                       "cal_fiscal_qtr_year", "relative_quarter", "fiscal_qtr_year", "rolling_quarter")

@@ -98,6 +98,8 @@ def unmapped_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     from ``programs`` (unclassified items aside) and (city, ship-point type)
     pairs missing from ``origins`` (NULL types equal ``'NULL'``; items with no
     city aside). ``key_value`` joins key parts with ``|``, NULL as ``'NULL'``.
+    One pass: each item row is flagged by three left joins with the distinct
+    lookup keys, then exploded into one entry per unmapped lookup.
     """
     lk = lookups(spark, source_dir)
     base = attach_product_group(classified(spark, source_dir), lk.groups, lk.fits["groups"])
@@ -105,23 +107,36 @@ def unmapped_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     def shown(c):
         return F.coalesce(F.col(c), F.lit("NULL"))
 
-    def missing(name, rows, on, dim, key_value):
-        gone = rows.join(sized(dim, lk.fits[name]), on, "left_anti")
-        return gone.groupBy(F.lit(name).alias("lookup"), key_value.alias("key_value")).agg(
-            F.count(F.lit(1)).alias("item_count"),
-            F.coalesce(F.sum("units"), F.lit(0).cast("long")).alias("units"))
-
-    countries = lk.tables["countries"].select(F.col("country").alias("dest_country")).distinct()
-    programs = lk.tables["programs"].select("product_group").distinct()
-    origins = lk.tables["origins"].select(
-        "source_city", F.coalesce("ship_point_type", F.lit("NULL")).alias("_spt")).distinct()
-    with_spt = base.withColumn("_spt", shown("ship_point_type"))
-    return (missing("countries", base, "dest_country", countries, shown("dest_country"))
-            .unionByName(missing("programs", base.filter(F.col("product_group").isNotNull()),
-                                 "product_group", programs, F.col("product_group")))
-            .unionByName(missing("origins", with_spt.filter(F.col("source_city").isNotNull()),
-                                 ["source_city", "_spt"], origins,
-                                 F.concat_ws("|", F.col("source_city"), F.col("_spt")))))
+    def flag(rows, name, dim, left_keys, dim_keys):
+        keyed = dim.select(*[F.col(k).alias(f"_{name}_{i}") for i, k in enumerate(dim_keys)]).distinct()
+        cond = None
+        for i, left in enumerate(left_keys):
+            c = left == F.col(f"_{name}_{i}")
+            cond = c if cond is None else cond & c
+        hit = keyed.withColumn(f"_{name}_hit", F.lit(True))
+        out = rows.join(sized(hit, lk.fits[name]), cond, "left")
+        return out.drop(*[f"_{name}_{i}" for i in range(len(dim_keys))])
+
+    origins = lk.tables["origins"].select("source_city",
+                                          F.coalesce("ship_point_type", F.lit("NULL")).alias("spt"))
+    flagged = flag(base, "countries", lk.tables["countries"], [F.col("dest_country")], ["country"])
+    flagged = flag(flagged, "programs", lk.tables["programs"], [F.col("product_group")], ["product_group"])
+    flagged = flag(flagged, "origins", origins, [F.col("source_city"), shown("ship_point_type")],
+                   ["source_city", "spt"])
+    entry = F.struct
+    entries = F.array(
+        F.when(F.col("_countries_hit").isNull(),
+               entry(F.lit("countries").alias("lookup"), shown("dest_country").alias("key_value"))),
+        F.when(F.col("_programs_hit").isNull() & F.col("product_group").isNotNull(),
+               entry(F.lit("programs").alias("lookup"), F.col("product_group").alias("key_value"))),
+        F.when(F.col("_origins_hit").isNull() & F.col("source_city").isNotNull(),
+               entry(F.lit("origins").alias("lookup"),
+                     F.concat_ws("|", F.col("source_city"), shown("ship_point_type")).alias("key_value"))),
+    )
+    missing = flagged.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"), "units")
+    return missing.groupBy("_e.lookup", "_e.key_value").agg(
+        F.count(F.lit(1)).alias("item_count"),
+        F.coalesce(F.sum("units"), F.lit(0).cast("long")).alias("units"))
 
 
 # Ship-point code patterns, first match wins (codes compared as stored).
