@@ -14,7 +14,7 @@ from freightlens.plans.base import (
 from freightlens.schemas import CHARGES_NAMES, CHARGES_SCHEMA
 from freightlens.session import run_dir
 from freightlens.sources.schema_check import schema_drift
-from freightlens.sources.tables import read_stored
+from freightlens.sources.tables import load_charges, read_stored
 
 # Last two quarters of outbound charges, the window of the source checks.
 RECENT_QUARTERS = (-1, 0)
@@ -86,9 +86,9 @@ def charge_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                                 ["charge_name", "charge_category"])
 
 
-def busiest_item(current_df: DataFrame) -> DataFrame:
-    """The delivery item with the most current charge rows (ties: lowest key), as one row."""
-    counts = current_df.groupBy("delivery_id", "item_nr").agg(F.count(F.lit(1)).alias("_rows"))
+def busiest_item(charges: DataFrame) -> DataFrame:
+    """The delivery item with the most rows (ties: lowest key), as one row."""
+    counts = charges.groupBy("delivery_id", "item_nr").agg(F.count(F.lit(1)).alias("_rows"))
     return counts.orderBy(F.desc("_rows"), "delivery_id", "item_nr").limit(1).drop("_rows")
 
 
@@ -96,13 +96,14 @@ def item_inspection(spark: SparkSession, source_dir: str, delivery_id: str | Non
                     item_nr: int | None = None) -> DataFrame:
     """Every current charge row of one delivery item, for a spot check.
 
-    Without an explicit item, the item with the most charge rows is shown.
+    Without an explicit item, the item with the most loaded charge rows is
+    shown; it is found by a partial aggregate over the load log.
     """
     cur = current(spark, source_dir)
     if delivery_id is not None:
         return quality.inspect_item(cur, {"delivery_id": delivery_id, "item_nr": item_nr},
                                     INSPECTION_COLUMNS)
-    chosen = F.broadcast(busiest_item(cur))
+    chosen = F.broadcast(busiest_item(load_charges(spark, source_dir)))
     return cur.join(chosen, ["delivery_id", "item_nr"], "left_semi").select(*INSPECTION_COLUMNS)
 
 
@@ -137,7 +138,7 @@ GROUP BY charge_name, charge_category"""
 
 ITEM_INSPECTION_SQL = with_ctes(CURRENT_CTE.rstrip() + """,
 chosen AS (
-    SELECT delivery_id, item_nr FROM current_charges GROUP BY delivery_id, item_nr
+    SELECT delivery_id, item_nr FROM charges GROUP BY delivery_id, item_nr
     ORDER BY count(*) DESC, delivery_id, item_nr LIMIT 1)""") + f"""
 SELECT {', '.join(INSPECTION_COLUMNS)} FROM current_charges
 WHERE (delivery_id, item_nr) IN (SELECT (delivery_id, item_nr) FROM chosen)"""

@@ -95,14 +95,14 @@ def fiscal_calendar_attach(spark: SparkSession, source_dir: str,
                       "cal_fiscal_qtr_year", "relative_quarter", "fiscal_qtr_year", "rolling_quarter")
 
 
-def ship_point_master(current_df: DataFrame) -> DataFrame:
-    """Ship-point master derived from the charges: each code's most frequent stored type.
+def ship_point_master(charges: DataFrame) -> DataFrame:
+    """Ship-point master derived from charge rows: each code's most frequent stored type.
 
     Ties go to the greatest type. The ``origin`` attribute that drives the
     direct-to-retail override is not in the charges, so it is NULL here; a
     real master table with the same columns can be passed instead.
     """
-    typed = (current_df.filter(F.col("raw_ship_point_type").isNotNull())
+    typed = (charges.filter(F.col("raw_ship_point_type").isNotNull())
              .groupBy("ship_point", F.upper("raw_ship_point_type").alias("ship_point_type"))
              .agg(F.count(F.lit(1)).alias("_n")))
     w = Window.partitionBy("ship_point").orderBy(F.desc("_n"), F.desc("ship_point_type"))
@@ -134,10 +134,11 @@ def backfill(items: DataFrame, master: DataFrame,
 def ship_point_type_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items with their ship-point type, the backfilled type and where it came from.
 
-    The master is derived from the current charges themselves (the tables
-    hold no ship-point master); deployment is re-derived from the filled type.
+    The master is derived from the charge load log itself (the tables hold no
+    ship-point master) with one partial aggregate; deployment is re-derived
+    from the filled type.
     """
-    master = ship_point_master(current(spark, source_dir))
+    master = ship_point_master(load_charges(spark, source_dir))
     filled = backfill(classified(spark, source_dir), master)
     return filled.select(*config.ITEM_KEY, "ship_point", "ship_point_type", "backfilled_type",
                          "fill_source",
