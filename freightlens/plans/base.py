@@ -27,16 +27,25 @@ from freightlens.sources.tables import load_charges, read_table
 # current_charges job). When set, jobs read it instead of merging the load log.
 CURRENT_TABLE_SETTING = "freightlens.current_charges_path"
 
+# Session setting naming the folder of a streaming job that keeps the current
+# table up to date by upsert (as stream_current_charges does).
+CURRENT_STREAM_SETTING = "freightlens.current_stream_path"
+
 # Partition columns of the materialised current table: the scope filters on
 # them become partition pruning.
 CURRENT_PARTITIONS = ("direction", "rolling_quarter")
 
 
 def current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current charges: the materialised table if the session names one, else merged now."""
+    """Current charges: a maintained current table if the session names one, else merged now."""
     path = spark.conf.get(CURRENT_TABLE_SETTING, None)
     if path:
         return spark.read.schema(CHARGES_SCHEMA).parquet(path).select(*CHARGES_NAMES)
+    stream_root = spark.conf.get(CURRENT_STREAM_SETTING, None)
+    if stream_root:
+        from freightlens.streaming.current import current_table
+
+        return current_table(spark, stream_root).read_rows().select(*CHARGES_NAMES)
     return current_charges(load_charges(spark, source_dir))
 
 

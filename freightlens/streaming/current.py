@@ -29,7 +29,11 @@ def upsert_charges(spark: SparkSession, source: str, root: str, buckets: int = 6
 
 
 def stream_current_charges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the folder's charges into a fresh current table and return it."""
+    """Stream the folder's charges into a fresh current table and return it.
+
+    Reports read such a table when the session setting
+    ``freightlens.current_stream_path`` names the job's folder.
+    """
     return upsert_charges(spark, stream_path(source_dir, "charges"),
                           run_dir(spark, "stream_current_charges"))
 

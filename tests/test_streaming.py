@@ -102,3 +102,23 @@ def test_batch_that_failed_before_commit_is_redone_cleanly(spark):
     assert table.commits().count() == committed_before
     table.merge_batch(second, 1)
     assert spark_rows(table.read_rows()) == spark_rows(current_charges(source))
+
+
+def test_reports_read_the_streamed_current_table(spark):
+    from freightlens.plans.base import CURRENT_STREAM_SETTING
+    from freightlens.plans.items import item_costs
+
+    scratch = tempfile.mkdtemp(prefix="freightlens-streamed-")
+    source = load_charges(spark, data_dir("sf0.001"))
+    paths = split_by_load_time(spark, source, os.path.join(scratch, "parts"), 3)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    stage(paths, landing, 3)
+    root = os.path.join(scratch, "job")
+    upsert_charges(spark, landing, root, max_files_per_trigger=1)
+    want = spark_rows(item_costs(spark, data_dir("sf0.001")))
+    spark.conf.set(CURRENT_STREAM_SETTING, root)
+    try:
+        assert spark_rows(item_costs(spark, data_dir("sf0.001"))) == want
+    finally:
+        spark.conf.unset(CURRENT_STREAM_SETTING)
