@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens import config
-from freightlens.functions.columns import sum_or_zero
+from freightlens.functions.columns import clean_city, fiscal_label, sum_or_zero
+from freightlens.operators import rules
+from freightlens.operators.summary import summarize
 from freightlens.plans.base import IN_SCOPE_CTE, items, with_ctes
 from freightlens.schemas import TOTAL
 from freightlens.sources.tables import read_table
@@ -46,6 +48,61 @@ def reconcile(new: DataFrame, old: DataFrame, key: str, measures: Sequence[tuple
     return joined.withColumn(key, F.coalesce("_key_new", "_key_old")).drop("_key_new", "_key_old")
 
 
+# Report columns of the legacy model: report name -> legacy item column.
+LEGACY_REPORT_MAPPING = {
+    "costed_flag": "costed_flag", "fiscal_qtr_year": "fiscal_qtr_year",
+    "delivery_type": "delivery_type", "dest_country": "dest_country",
+    "source_country": "source_country", "ship_point": "ship_point",
+    "ship_point_type": "ship_point_type", "pickup_category": "pickup_category",
+    "carrier_sg": "seg1_carrier", "carrier_lh": "lh_carrier", "carrier_fl": "fl_carrier",
+    "units": "delivery_qty", "billed_kg_sg": "seg1_billed_kg", "billed_kg_lh": "lh_billed_kg",
+    "billed_kg_fl": "fl_billed_kg", "accrual_kg": "accrual_kg",
+    "accrual_usd_sg": "seg1_accrual_usd", "accrual_usd_lh": "lh_accrual_usd",
+    "accrual_usd_fl": "fl_accrual_usd", "accrual_usd_total": "accrual_total_usd",
+    "rated_kg_sg": "seg1_rated_kg", "rated_kg_lh": "lh_rated_kg", "rated_kg_fl": "fl_rated_kg",
+    "rated_usd_sg": "seg1_std_usd", "rated_usd_lh": "lh_std_usd", "rated_usd_fl": "fl_std_usd",
+    "fuel_surcharge_usd": "fuel_surcharge_usd",
+}
+
+LEGACY_REPORT_DIMENSIONS = (
+    "costed_flag", "fiscal_qtr_year", "fiscal_quarter", "delivery_type", "dest_region",
+    "dest_country", "source_country", "source_city", "ship_point", "ship_point_type",
+    "channel_detail", "channel", "carrier_sg", "carrier_lh", "carrier_fl",
+    "carrier_type_sg", "carrier_type_lh", "carrier_type_fl", "pickup_category",
+)
+
+LEGACY_REPORT_MEASURES = (
+    "units", "billed_kg_sg", "billed_kg_lh", "billed_kg_fl", "accrual_kg",
+    "accrual_usd_sg", "accrual_usd_lh", "accrual_usd_fl", "accrual_usd_total",
+    "rated_kg_sg", "rated_kg_lh", "rated_kg_fl", "rated_usd_sg", "rated_usd_lh", "rated_usd_fl",
+    "fuel_surcharge_usd",
+)
+
+
+def legacy_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The legacy model rolled up to the report's columns, for reconciliation at any grain.
+
+    Legacy item rows of the reporting window (exact repeats once) are
+    projected onto report names, cleaned the way the new pivot cleans its
+    fields, classified to a sales channel, and summed by the dimensions the
+    legacy model carries.
+    """
+    rows = legacy_items_in_window(read_table(spark, source_dir, "legacy_items"))
+    conformed = rows.select(
+        *[F.col(src).alias(dst) for dst, src in LEGACY_REPORT_MAPPING.items()],
+        fiscal_label("fiscal_year", "fiscal_quarter").alias("fiscal_quarter"),
+        F.trim("region_cd").alias("dest_region"),
+        clean_city("source_city_name").alias("source_city"),
+        F.upper("channel_detail").alias("channel_detail"),
+        F.upper("seg1_carrier_type").alias("carrier_type_sg"),
+        F.upper("lh_carrier_type").alias("carrier_type_lh"),
+        F.upper("fl_carrier_type").alias("carrier_type_fl"),
+    )
+    classified = conformed.withColumn("channel", rules.channel())
+    return summarize(classified, LEGACY_REPORT_DIMENSIONS, LEGACY_REPORT_MEASURES,
+                     count_measures=("units",))
+
+
 def legacy_quarter_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The legacy model's quarterly totals, the old side of every reconciliation."""
     return legacy_totals(read_table(spark, source_dir, "legacy_items"))
@@ -155,3 +212,44 @@ matched AS (
     FROM new_side n FULL JOIN old_side o
       ON n.delivery_id = o.delivery_id AND n.item_nr = o.item_nr AND n.product_id = o.product_id)
 SELECT * FROM matched WHERE status IS NOT NULL"""
+
+LEGACY_REPORT_SQL = """
+WITH rows AS (
+    SELECT costed_flag, fiscal_qtr_year,
+        trim(fiscal_year, ' ') || trim(fiscal_quarter, ' ') AS fiscal_quarter,
+        delivery_type, trim(region_cd, ' ') AS dest_region, dest_country, source_country,
+        upper(trim(trim(source_city_name, chr(160)), ' ')) AS source_city, ship_point, ship_point_type,
+        upper(channel_detail) AS channel_detail,
+        seg1_carrier AS carrier_sg, lh_carrier AS carrier_lh, fl_carrier AS carrier_fl,
+        upper(seg1_carrier_type) AS carrier_type_sg, upper(lh_carrier_type) AS carrier_type_lh,
+        upper(fl_carrier_type) AS carrier_type_fl, pickup_category,
+        delivery_qty, seg1_billed_kg, lh_billed_kg, fl_billed_kg, accrual_kg, seg1_accrual_usd,
+        lh_accrual_usd, fl_accrual_usd, accrual_total_usd, seg1_rated_kg, lh_rated_kg, fl_rated_kg,
+        seg1_std_usd, lh_std_usd, fl_std_usd, fuel_surcharge_usd
+    FROM (SELECT DISTINCT * FROM legacy_items WHERE rolling_quarter BETWEEN -5 AND 0))
+SELECT costed_flag, fiscal_qtr_year, fiscal_quarter, delivery_type, dest_region, dest_country,
+    source_country, source_city, ship_point, ship_point_type, channel_detail,
+    CASE WHEN upper(channel_detail) = 'ONLINE:ONLINE' THEN 'ONLINE'
+         WHEN upper(channel_detail) IN ('RETAIL:RETAIL', 'RETAIL RPLN:RETAIL REPLENISH') THEN 'RETAIL'
+         WHEN upper(channel_detail) IN ('INTRCO:INTERCOMPANY', 'RSLR:RESELLER') THEN 'RESELLER'
+         WHEN upper(channel_detail) = 'EDU:EDUCATION' THEN 'EDUCATION' END AS channel,
+    carrier_sg, carrier_lh, carrier_fl, carrier_type_sg, carrier_type_lh, carrier_type_fl,
+    pickup_category,
+    coalesce(sum(delivery_qty), 0) AS units,
+    coalesce(sum(seg1_billed_kg), 0)::DECIMAL(38,6) AS billed_kg_sg,
+    coalesce(sum(lh_billed_kg), 0)::DECIMAL(38,6) AS billed_kg_lh,
+    coalesce(sum(fl_billed_kg), 0)::DECIMAL(38,6) AS billed_kg_fl,
+    coalesce(sum(accrual_kg), 0)::DECIMAL(38,6) AS accrual_kg,
+    coalesce(sum(seg1_accrual_usd), 0)::DECIMAL(38,6) AS accrual_usd_sg,
+    coalesce(sum(lh_accrual_usd), 0)::DECIMAL(38,6) AS accrual_usd_lh,
+    coalesce(sum(fl_accrual_usd), 0)::DECIMAL(38,6) AS accrual_usd_fl,
+    coalesce(sum(accrual_total_usd), 0)::DECIMAL(38,6) AS accrual_usd_total,
+    coalesce(sum(seg1_rated_kg), 0)::DECIMAL(38,6) AS rated_kg_sg,
+    coalesce(sum(lh_rated_kg), 0)::DECIMAL(38,6) AS rated_kg_lh,
+    coalesce(sum(fl_rated_kg), 0)::DECIMAL(38,6) AS rated_kg_fl,
+    coalesce(sum(seg1_std_usd), 0)::DECIMAL(38,6) AS rated_usd_sg,
+    coalesce(sum(lh_std_usd), 0)::DECIMAL(38,6) AS rated_usd_lh,
+    coalesce(sum(fl_std_usd), 0)::DECIMAL(38,6) AS rated_usd_fl,
+    coalesce(sum(fuel_surcharge_usd), 0)::DECIMAL(38,6) AS fuel_surcharge_usd
+FROM rows
+GROUP BY ALL"""
