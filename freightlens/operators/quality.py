@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.columns import col, list_distinct
+from freightlens.operators.enrich import sized
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -93,9 +94,12 @@ def match_rate(df: DataFrame, dim: DataFrame, on: str,
     return counts.select(F.explode(pairs).alias("_m")).select("_m.metric", "_m.value")
 
 
-def unmatched(df: DataFrame, dim: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose ``on`` value ``dim`` does not list."""
-    return df.join(dim.select(on).distinct(), on, "left_anti")
+def unmatched(df: DataFrame, dim: DataFrame, on: str, fits: bool | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value ``dim`` does not list.
+
+    The distinct dim values are broadcast when their size is proven small.
+    """
+    return df.join(sized(dim.select(on).distinct(), fits), on, "left_anti")
 
 
 def audit_quantity(df: DataFrame, keys: Sequence[str], flag: str = "reporting_flag",

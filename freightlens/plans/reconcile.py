@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from freightlens import config
 from freightlens.functions.columns import clean_city, fiscal_label, sum_or_zero
 from freightlens.operators import rules
-from freightlens.operators.summary import summarize
+from freightlens.operators.summary import conform, summarize
 from freightlens.plans.base import IN_SCOPE_CTE, items, with_ctes
 from freightlens.schemas import TOTAL
 from freightlens.sources.tables import read_table
@@ -88,16 +88,16 @@ def legacy_report(spark: SparkSession, source_dir: str) -> DataFrame:
     legacy model carries.
     """
     rows = legacy_items_in_window(read_table(spark, source_dir, "legacy_items"))
-    conformed = rows.select(
-        *[F.col(src).alias(dst) for dst, src in LEGACY_REPORT_MAPPING.items()],
-        fiscal_label("fiscal_year", "fiscal_quarter").alias("fiscal_quarter"),
-        F.trim("region_cd").alias("dest_region"),
-        clean_city("source_city_name").alias("source_city"),
-        F.upper("channel_detail").alias("channel_detail"),
-        F.upper("seg1_carrier_type").alias("carrier_type_sg"),
-        F.upper("lh_carrier_type").alias("carrier_type_lh"),
-        F.upper("fl_carrier_type").alias("carrier_type_fl"),
-    )
+    conformed = conform(rows, {
+        **LEGACY_REPORT_MAPPING,
+        "fiscal_quarter": fiscal_label("fiscal_year", "fiscal_quarter"),
+        "dest_region": F.trim("region_cd"),
+        "source_city": clean_city("source_city_name"),
+        "channel_detail": F.upper("channel_detail"),
+        "carrier_type_sg": F.upper("seg1_carrier_type"),
+        "carrier_type_lh": F.upper("lh_carrier_type"),
+        "carrier_type_fl": F.upper("fl_carrier_type"),
+    })
     classified = conformed.withColumn("channel", rules.channel())
     return summarize(classified, LEGACY_REPORT_DIMENSIONS, LEGACY_REPORT_MEASURES,
                      count_measures=("units",))
