@@ -16,6 +16,22 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
+               max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle settings sized for an input of ``input_bytes``.
+
+    The initial shuffle partition count gives each partition about
+    ``partition_bytes`` of input; adaptive execution then coalesces small
+    partitions towards the same advisory size and splits skewed ones.
+    """
+    partitions = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 * 1024 ** 2)),
+    }
+
+
 def get_spark(master: str | None = None, app_name: str = "freightlens",
               conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the freight defaults applied on top of ``conf``."""

@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from freightlens import config
@@ -132,19 +133,30 @@ class BucketedTable:
              .write.mode("append").parquet(self.commits_path))
 
 
-def run_stream(spark: SparkSession, source: str, table: BucketedTable, checkpoint: str,
-               max_files_per_trigger: int | None = None) -> None:
-    """Process every file now present under ``source`` into ``table``, then stop.
+def start_stream(spark: SparkSession, source: str, table: BucketedTable, checkpoint: str,
+                 max_files_per_trigger: int | None = None,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start upserting the files arriving under ``source`` into ``table``.
 
-    Progress is kept in ``checkpoint``: a restarted run continues after the
-    last batch whose upsert completed.
+    With ``processing_time`` (for example ``"5 minutes"``) the query keeps
+    running and picks up new files on that schedule; without it, it processes
+    the files present now and stops. Progress is kept in ``checkpoint``: a
+    restarted query continues after the last batch whose upsert completed.
     """
     reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source).writeStream
-             .foreachBatch(lambda df, batch_id: table.merge_batch(df, batch_id))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (reader.parquet(source).writeStream
+              .foreachBatch(lambda df, batch_id: table.merge_batch(df, batch_id))
+              .option("checkpointLocation", checkpoint))
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_stream(spark: SparkSession, source: str, table: BucketedTable, checkpoint: str,
+               max_files_per_trigger: int | None = None) -> None:
+    """Process every file now present under ``source`` into ``table``, then stop."""
+    start_stream(spark, source, table, checkpoint, max_files_per_trigger).awaitTermination()
