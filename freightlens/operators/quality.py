@@ -26,6 +26,19 @@ def value_counts(df: DataFrame, columns: Sequence[str], name: str = "row_count")
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
 
 
+def by_count(df: DataFrame, count: str, keys: Sequence[str]) -> DataFrame:
+    """Largest counts first, then the keys ascending with NULLs last."""
+    return df.orderBy(F.desc(count), *[F.asc_nulls_last(k) for k in keys])
+
+
+def in_leg_order(df: DataFrame, legs: Sequence[str], leg: str = "leg_type",
+                 then: Sequence[str] = ()) -> DataFrame:
+    """Rows in transport order of their leg (unknown and NULL legs last), then ``then``."""
+    position = F.array_position(F.array(*[F.lit(x) for x in legs]), F.col(leg))
+    rank = F.when(position > 0, position).otherwise(F.lit(len(legs) + 1))
+    return df.orderBy(rank, F.asc_nulls_last(leg), *[F.asc_nulls_last(c) for c in then])
+
+
 def inspect_item(df: DataFrame, keys: dict[str, object], columns: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` equal the given values, with ``columns``."""
     cond = F.lit(True)

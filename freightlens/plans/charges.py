@@ -76,14 +76,16 @@ def _recent_outbound(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def leg_type_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct leg types of recent outbound charges, as stored."""
-    return quality.distinct_values(_recent_outbound(spark, source_dir), ["leg_type"])
+    """Distinct leg types of recent outbound charges, as stored, in transport order."""
+    values = quality.distinct_values(_recent_outbound(spark, source_dir), ["leg_type"])
+    return quality.in_leg_order(values, config.KNOWN_LEGS)
 
 
 def charge_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Charge rows per charge name and category, recent outbound charges."""
-    return quality.value_counts(_recent_outbound(spark, source_dir),
-                                ["charge_name", "charge_category"])
+    """Charge rows per charge name and category, recent outbound charges, largest first."""
+    counts = quality.value_counts(_recent_outbound(spark, source_dir),
+                                  ["charge_name", "charge_category"])
+    return quality.by_count(counts, "row_count", ["charge_name", "charge_category"])
 
 
 def busiest_item(charges: DataFrame) -> DataFrame:
@@ -101,15 +103,18 @@ def item_inspection(spark: SparkSession, source_dir: str, delivery_id: str | Non
     """
     cur = current(spark, source_dir)
     if delivery_id is not None:
-        return quality.inspect_item(cur, {"delivery_id": delivery_id, "item_nr": item_nr},
+        rows = quality.inspect_item(cur, {"delivery_id": delivery_id, "item_nr": item_nr},
                                     INSPECTION_COLUMNS)
-    chosen = F.broadcast(busiest_item(load_charges(spark, source_dir)))
-    return cur.join(chosen, ["delivery_id", "item_nr"], "left_semi").select(*INSPECTION_COLUMNS)
+    else:
+        chosen = F.broadcast(busiest_item(load_charges(spark, source_dir)))
+        rows = cur.join(chosen, ["delivery_id", "item_nr"], "left_semi").select(*INSPECTION_COLUMNS)
+    return quality.in_leg_order(rows, config.KNOWN_LEGS, then=["product_id", "charge_name"])
 
 
 def charge_domain_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every charge name in scope with its count and whether it is the base charge."""
-    return quality.check_domain(scoped(spark, source_dir), "charge_name", [config.BASE_CHARGE])
+    """Every charge name in scope with its count and whether it is the base charge, largest first."""
+    checked = quality.check_domain(scoped(spark, source_dir), "charge_name", [config.BASE_CHARGE])
+    return quality.by_count(checked, "row_count", ["charge_name"])
 
 
 _COLUMNS = ", ".join(CHARGES_NAMES)

@@ -116,8 +116,9 @@ def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     old = legacy_quarter_totals(spark, source_dir)
     out = reconcile(new, old, "fiscal_qtr_year",
                     [("units", "units", "units"), ("accrual_usd", "accrual_usd", "accrual_total_usd")])
-    return out.select("fiscal_qtr_year", "new_units", "old_units", "new_accrual_usd",
-                      "old_accrual_usd", (F.col("new_units") - F.col("old_units")).alias("unit_diff"))
+    return (out.select("fiscal_qtr_year", "new_units", "old_units", "new_accrual_usd",
+                       "old_accrual_usd", (F.col("new_units") - F.col("old_units")).alias("unit_diff"))
+               .orderBy(F.asc_nulls_last("fiscal_qtr_year")))
 
 
 def report_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -93,3 +93,12 @@ def test_carrier_type_is_upper_cased_and_blank_kept(spark):
                  row(leg_type="SEG1", carrier_type=" "), row(leg_type="LH1", carrier_type=""))
     (r,) = pivot_items(df, ["carrier_type_sg", "carrier_type_lh", "carrier_type_fl"]).collect()
     assert (r.carrier_type_sg, r.carrier_type_lh, r.carrier_type_fl) == (" ", "", "PARCEL")
+
+
+def test_checks_come_back_in_reading_order(spark):
+    df = charges(spark, row(leg_type="FL"), row(leg_type=None), row(leg_type="SEG1"),
+                 row(leg_type="XD"), row(leg_type="LH2"), row(leg_type="LH1"))
+    ordered = quality.in_leg_order(df.select("leg_type"), ["SEG1", "LH1", "LH2", "LH3", "FL"])
+    assert [r.leg_type for r in ordered.collect()] == ["SEG1", "LH1", "LH2", "FL", "XD", None]
+    counts = quality.by_count(quality.value_counts(df, ["leg_type"]), "row_count", ["leg_type"])
+    assert [r.row_count for r in counts.collect()] == [1] * 6
