@@ -86,3 +86,11 @@ def test_quarantine_reasons_in_order(spark):
     reasons = {r.leg_type: r.reason for r in quarantined.collect()}
     assert reasons == {None: "leg_type", "fl": "leg_type", "SEG1": "rolling_quarter", "LH1": "quantity"}
     assert [r.leg_type for r in passing.collect()] == ["FL"]
+
+
+def test_hot_key_with_many_versions(spark):
+    hot = [row(leg_type="FL", accrual_usd=i, loaded_at=T0 + timedelta(minutes=i)) for i in range(400)]
+    cold = [row(delivery_id=f"C{i}", leg_type="FL", accrual_usd=1) for i in range(50)]
+    df = charges(spark, *hot, *hot[:100], *cold).repartition(8)
+    got = {r.delivery_id: float(r.accrual_usd) for r in current_charges(df).collect()}
+    assert got["D1"] == 399.0 and len(got) == 51

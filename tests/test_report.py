@@ -131,3 +131,16 @@ def test_rollup_sums_are_never_null(spark):
         "dataset_tag", F.lit("T"))
     (r,) = summarize(rows_, REPORT_DIMENSIONS, REPORT_MEASURES).collect()
     assert r.units == 0 and r.accrual_usd_total == Decimal("0E-6") and r.store_pickup_units == 0
+
+
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark):
+    from freightlens.plans import base
+    from conftest import data_dir, spark_rows
+
+    folder = data_dir("sf0.001")
+    lk = base.lookups(spark, folder)
+    small = base.enriched(spark, folder, lk=lk)
+    assert all(lk.fits.values())
+    shuffled = base.enriched(spark, folder, lk=base.Lookups(lk.groups, lk.tables,
+                                                             {k: False for k in lk.fits}))
+    assert spark_rows(small) == spark_rows(shuffled)
