@@ -75,3 +75,14 @@ def test_reports_read_a_materialised_current_table_with_partition_pruning(spark)
         assert_same_rows(df, duck_connection(data_dir("sf0.01")), item_jobs.ITEM_COSTS_SQL)
     finally:
         spark.conf.unset(CURRENT_TABLE_SETTING)
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from freightlens.__main__ import main
+    from freightlens.jobs import JOBS
+
+    assert len(JOBS) == 61 and all(callable(j) for j in JOBS.values())
+    out = str(tmp_path / "lanes")
+    assert main(["run", "top_lanes_by_cost", "--tables", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["dest_region", "rank", "source_country", "dest_country",
+                                               "accrual_usd"]
