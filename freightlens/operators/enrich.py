@@ -60,7 +60,8 @@ def lookup(items: DataFrame, dim: DataFrame, on: Sequence[tuple[Column | str, st
 
     ``on`` pairs an item-side key (name or expression) with a dim column.
     """
-    renamed = {k: f"_dim_key_{i}" for i, (_, k) in enumerate(on)}
+    tag = "_".join(columns)
+    renamed = {k: f"_{tag}_key_{i}" for i, (_, k) in enumerate(on)}
     picked = dim.select(*[F.col(k).alias(v) for k, v in renamed.items()],
                         *[F.col(src).alias(dst) for src, dst in columns.items()])
     cond = None
@@ -68,8 +69,9 @@ def lookup(items: DataFrame, dim: DataFrame, on: Sequence[tuple[Column | str, st
         left_col = F.col(left) if isinstance(left, str) else left
         c = left_col == F.col(renamed[right])
         cond = c if cond is None else cond & c
-    joined = items.join(sized(picked, fits), cond, "left")
-    return joined.drop(*renamed.values())
+    # The dim's key columns stay as uniquely named extras; callers select what
+    # they need and Catalyst prunes the rest.
+    return items.join(sized(picked, fits), cond, "left")
 
 
 def flag_membership(items: DataFrame, dim: DataFrame, item_col: str, dim_col: str,
@@ -78,9 +80,9 @@ def flag_membership(items: DataFrame, dim: DataFrame, item_col: str, dim_col: st
 
     A value listed twice gives the item twice, as a left join does.
     """
-    picked = dim.select(F.col(dim_col).alias("_member"))
-    joined = items.join(sized(picked, fits), F.col(item_col) == F.col("_member"), "left")
-    return joined.withColumn(name, F.col("_member").isNotNull().cast("int")).drop("_member")
+    picked = dim.select(F.col(dim_col).alias(f"_{name}_member"), F.lit(1).alias(name))
+    joined = items.join(sized(picked, fits), F.col(item_col) == F.col(f"_{name}_member"), "left")
+    return joined.fillna(0, subset=[name])
 
 
 def is_listed(items: DataFrame, dim: DataFrame, item_col: str, dim_col: str,
