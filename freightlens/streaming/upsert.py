@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,9 +108,20 @@ class BucketedTable:
         return self.spark.read.schema(self.aggregate_schema).parquet(*paths)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of source rows; safe to run again for the same id."""
+        """Merge one micro-batch of source rows; safe to run again for the same id.
+
+        The batch is read twice (its bucket list, then the merge), so it is
+        kept for the duration of the merge; a lost block is recomputed from
+        the replayable source.
+        """
         batch = batch.select(*self.schema.names).withColumn(
-            BUCKET, bucket_of(self.bucket_columns, self.buckets))
+            BUCKET, bucket_of(self.bucket_columns, self.buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
         if not touched:
             return
