@@ -71,8 +71,13 @@ def duck_rows(con, sql: str) -> Counter:
     return Counter(tuple(normalise(v) for v in row) for row in con.execute(sql).fetchall())
 
 
+def duck_columns(con, sql: str) -> list[str]:
+    return [d[0] for d in con.execute(sql).description]
+
+
 def assert_same_rows(df, con, sql: str) -> int:
-    """Both engines return the same bag of rows; returns the row count."""
+    """Both engines return the same columns, in order, and the same bag of rows."""
+    assert list(df.columns) == duck_columns(con, sql)
     got, want = spark_rows(df), duck_rows(con, sql)
     missing, extra = want - got, got - want
     assert not missing and not extra, (
