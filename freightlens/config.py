@@ -22,11 +22,10 @@ DIRECTIONS = ("OB",)
 QUARTERS = (-5, 0)
 EXCLUDED_DELIVERY_TYPES = ("NL", "NLCC", "LR")
 
-# Leg types and the three leg buckets the pivot fills.
-LEG_FIRST = "SEG1"
+# Leg types and the three leg buckets the pivot fills; carriers of the line
+# haul come from its first leg.
 LEG_LINE_HAUL = ("LH1", "LH2", "LH3")
 LEG_LINE_HAUL_PRIMARY = "LH1"
-LEG_FINAL = "FL"
 KNOWN_LEGS = ("SEG1", "LH1", "LH2", "LH3", "FL")
 LEG_BUCKETS = {
     "sg": ("SEG1",),

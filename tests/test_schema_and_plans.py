@@ -86,3 +86,21 @@ def test_command_line_runs_a_job(spark, tmp_path):
     assert main(["run", "top_lanes_by_cost", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["dest_region", "rank", "source_country", "dest_country",
                                                "accrual_usd"]
+
+
+def test_readers_use_declared_schemas(spark):
+    from freightlens.schemas import TABLE_SCHEMAS
+    from freightlens.sources.tables import load_legacy, load_lookups
+
+    for name, df in {**load_lookups(spark, data_dir("sf0.001")),
+                     **load_legacy(spark, data_dir("sf0.001"))}.items():
+        assert df.schema == TABLE_SCHEMAS[name]
+        assert df.count() > 0
+
+
+def test_scale_conf_sizes_partitions_by_input():
+    from freightlens.session import scale_conf
+
+    assert scale_conf(10 * 1024 ** 2)["spark.sql.shuffle.partitions"] == "8"
+    assert scale_conf(100 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "400"
+    assert scale_conf(10 ** 18)["spark.sql.shuffle.partitions"] == "100000"
