@@ -31,6 +31,10 @@ CURRENT_TABLE_SETTING = "freightlens.current_charges_path"
 # table up to date by upsert (as stream_current_charges does).
 CURRENT_STREAM_SETTING = "freightlens.current_stream_path"
 
+# Session setting that makes the merge keep the same row among rows loaded at
+# the same time on every run ("true"), at the cost of reading every column.
+DETERMINISTIC_SETTING = "freightlens.deterministic_ties"
+
 # Partition columns of the materialised current table: the scope filters on
 # them become partition pruning.
 CURRENT_PARTITIONS = ("direction", "rolling_quarter")
@@ -46,7 +50,8 @@ def current(spark: SparkSession, source_dir: str) -> DataFrame:
         from freightlens.streaming.current import current_table
 
         return current_table(spark, stream_root).read_rows().select(*CHARGES_NAMES)
-    return current_charges(load_charges(spark, source_dir))
+    deterministic = spark.conf.get(DETERMINISTIC_SETTING, "false").lower() == "true"
+    return current_charges(load_charges(spark, source_dir), deterministic=deterministic)
 
 
 def scoped(spark: SparkSession, source_dir: str, directions: Sequence[str] | None = config.DIRECTIONS,

@@ -94,3 +94,19 @@ def test_hot_key_with_many_versions(spark):
     df = charges(spark, *hot, *hot[:100], *cold).repartition(8)
     got = {r.delivery_id: float(r.accrual_usd) for r in current_charges(df).collect()}
     assert got["D1"] == 399.0 and len(got) == 51
+
+
+def test_deterministic_ties_keep_the_same_row_whatever_the_order(spark):
+    src = load_charges(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    from conftest import spark_rows
+
+    first = spark_rows(current_charges(src, deterministic=True))
+    again = spark_rows(current_charges(src.repartition(5).orderBy(F.rand(9)), deterministic=True))
+    assert first == again
+
+
+def test_ties_are_broken_by_the_other_columns(spark):
+    df = charges(spark, row(leg_type="FL", accrual_usd=5), row(leg_type="FL", accrual_usd=3),
+                 row(leg_type="FL", accrual_usd=None))
+    (r,) = current_charges(df, deterministic=True).collect()
+    assert r.accrual_usd is None
