@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
         reconcile.legacy_quarter_totals, reconcile.report_reconciliation, reconcile.report_row_counts,
         reconcile.legacy_item_diff, reconcile.legacy_report,
         history.pending_accruals, history.accrual_restatement, history.accrual_as_of,
+        history.accrual_load_lag,
         analytics.lane_cost_per_kg, analytics.top_lanes_by_cost, analytics.carrier_quarter_trend,
         analytics.known_carrier_share, analytics.carrier_rate_outliers,
         report.proxy_expansion, report.quarter_region_leg_costs, report.main_branch_totals,

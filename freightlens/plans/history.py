@@ -50,6 +50,33 @@ def accrual_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("versions") > 1).alias("restated_charges"))
 
 
+def accrual_load_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late accruals arrive: per quarter, charges accrued after their first load and the lag.
+
+    Per charge key of the load log (exact repeats dropped): the first load
+    time and the first load carrying an accrual. Keys whose current version
+    is in scope are kept and grouped by its fiscal quarter label:
+    ``accrued_charges`` have an accrual by now, ``late_charges`` got it in a
+    later load, ``avg_lag_days`` averages first-load-to-accrual days over
+    the late ones. One aggregation per key, then one per quarter.
+    """
+    charges = load_charges(spark, source_dir).distinct()
+    latest_fields = ["fiscal_qtr_year", "delete_flag", "costed_flag", "delivery_type", "direction",
+                     "rolling_quarter"]
+    per_key = charges.groupBy(*config.CHARGE_KEY).agg(
+        F.min("loaded_at").alias("first_load"),
+        F.min(F.when(F.col("accrual_usd").isNotNull(), F.col("loaded_at"))).alias("accrued_load"),
+        F.max_by(F.struct(*latest_fields), "loaded_at").alias("latest"))
+    kept = per_key.select("first_load", "accrued_load", "latest.*").filter(
+        not_deleted("delete_flag") & scope_condition())
+    lag_days = (F.col("accrued_load").cast("double") - F.col("first_load").cast("double")) / 86400.0
+    late = F.col("accrued_load") > F.col("first_load")
+    return kept.groupBy("fiscal_qtr_year").agg(
+        F.count_if(F.col("accrued_load").isNotNull()).alias("accrued_charges"),
+        F.count_if(late).alias("late_charges"),
+        F.avg(F.when(late, lag_days)).alias("avg_lag_days"))
+
+
 def accrual_as_of(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Quarterly units and accrued cost from the charges loaded up to ``as_of``.
 
@@ -100,3 +127,20 @@ ACCRUAL_AS_OF_SQL = with_ctes(
 SELECT fiscal_qtr_year, coalesce(sum(units), 0) AS units,
        coalesce(sum(accrual_usd_total), 0)::DECIMAL(38,6) AS accrual_usd_total
 FROM items GROUP BY fiscal_qtr_year"""
+
+ACCRUAL_LOAD_LAG_SQL = with_ctes(IN_SCOPE_CTE) + """,
+stored AS (SELECT DISTINCT * FROM charges),
+loads AS (
+    SELECT delivery_id, item_nr, product_id, leg_type, charge_name, min(loaded_at) AS first_load,
+           min(loaded_at) FILTER (WHERE accrual_usd IS NOT NULL) AS accrued_load
+    FROM stored GROUP BY ALL)
+SELECT c.fiscal_qtr_year,
+       count(*) FILTER (WHERE l.accrued_load IS NOT NULL) AS accrued_charges,
+       count(*) FILTER (WHERE l.accrued_load > l.first_load) AS late_charges,
+       avg((epoch(l.accrued_load) - epoch(l.first_load)) / 86400.0)
+           FILTER (WHERE l.accrued_load > l.first_load) AS avg_lag_days
+FROM in_scope c
+JOIN loads l ON l.delivery_id = c.delivery_id AND l.item_nr = c.item_nr
+    AND l.product_id = c.product_id AND l.leg_type IS NOT DISTINCT FROM c.leg_type
+    AND l.charge_name IS NOT DISTINCT FROM c.charge_name
+GROUP BY c.fiscal_qtr_year"""
