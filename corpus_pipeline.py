@@ -9,15 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.llm import mixing, packing, simhash
+from freightlens.llm import mixing, packing, secret_scan, simhash, toxicity
 from freightlens.llm.common import read_table, written
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that the toxicity machine rejects."""
+    return toxicity.drop_toxic(docs, read_table(spark, folder, "labels"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
     return simhash.keep_one_of_each(docs)
 
 
+def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace secrets in the texts by a mask."""
+    return secret_scan.mask_secrets(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or sample documents until each source meets its target share."""
     return mixing.repeat_mixed(docs)
@@ -29,7 +39,9 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
+    ("secrets", mask_secrets),
     ("mixing", mix_sources),
     ("packing", pack),
 ]
