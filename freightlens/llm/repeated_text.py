@@ -31,8 +31,8 @@ BESIDE = (WINDOW - ANCHOR) // 2
 PLACE_BITS = 20
 # Text that a task gathers before it deals out chunks, and text per bucket.
 TASK_BYTES = 16 << 20
-BUCKET_BYTES = 4 << 20
-REFS_AT_ONCE = 50_000
+BUCKET_BYTES = 2 << 20
+REFS_AT_ONCE = 20_000
 SEPARATOR = b"\xff"  # does not occur in UTF-8
 
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -165,7 +165,8 @@ def first_documents(data: np.ndarray, start: np.ndarray, length: np.ndarray, fir
     begin = np.cumsum(count) - count
     chunk = np.repeat(np.arange(len(start)), count)
     at = start[chunk] + np.arange(len(chunk)) - begin[chunk]
-    order = np.argsort(suffix_ranks(data[:len(data) - 8].astype(np.int64) + 1, WINDOW)[at], kind="stable")
+    names = np.cumsum(np.bincount(data, minlength=256) > 0)[data[:-8]]
+    order = np.argsort(suffix_ranks(names, WINDOW)[at], kind="stable")
     words, new = words_at(data), np.zeros(len(order), dtype=bool)
     new[:1] = True
     for n in (*range(0, WINDOW - 8, 8), WINDOW - 8):

@@ -5,9 +5,18 @@ from __future__ import annotations
 import numpy as np
 
 
+# Up to this many names, triples are numbered by a table instead of by sorting.
+DIRECT_NAMES = 300
+
+
 def triple_names(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
     """Numbers from 1 that order triples of names as the triples themselves."""
     base = int(max(first.max(initial=0), second.max(initial=0), third.max(initial=0))) + 1
+    if base <= DIRECT_NAMES:
+        key = (first * base + second) * base + third
+        used = np.zeros(base ** 3, dtype=bool)
+        used[key] = True
+        return np.cumsum(used)[key]
     if base ** 3 < 1 << 63:
         key = (first * base + second) * base + third
     else:
@@ -15,12 +24,18 @@ def triple_names(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np
     return np.unique(key, return_inverse=True)[1] + 1
 
 
-def count_lower(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """How many ``keys`` are below each query."""
-    order = np.argsort(queries)
-    counts = np.empty(len(queries), dtype=np.int64)
-    counts[order] = np.searchsorted(np.sort(keys), queries[order])
-    return counts
+class Sorted:
+    """Keys with their order, to count how many of them are below others."""
+
+    def __init__(self, keys: np.ndarray):
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def lower_than(self, other: Sorted) -> np.ndarray:
+        """How many of these keys are below each key of ``other``."""
+        counts = np.empty(len(other.keys), dtype=np.int64)
+        counts[other.order] = np.searchsorted(self.keys, other.keys)
+        return counts
 
 
 def suffix_ranks(names: np.ndarray, depth: int) -> np.ndarray:
@@ -54,10 +69,13 @@ def suffix_ranks(names: np.ndarray, depth: int) -> np.ndarray:
     second = np.unique(np.concatenate([pair[twos + 1], pair[rest + 1]]), return_inverse=True)[1]
     base = len(second) + 1
     from_two, from_rest = text[twos] * base + second[:len(twos)], text[rest] * base + second[len(twos):]
+    lower = np.cumsum(np.bincount(named))
     place = np.empty(n, dtype=np.int64)
-    place[sample] = count_lower(named, named)
-    place[ones] += count_lower(pair[rest], pair[ones])
-    place[twos] += count_lower(from_rest, from_two)
-    place[rest] = (count_lower(pair[rest], pair[rest]) + count_lower(pair[ones], pair[rest])
-                   + count_lower(from_two, from_rest))
+    place[sample] = lower[named - 1]
+    by_pair, of_ones = Sorted(pair[rest]), Sorted(pair[ones])
+    place[ones] += by_pair.lower_than(of_ones)
+    place[rest] = by_pair.lower_than(by_pair) + of_ones.lower_than(by_pair)
+    by_three, of_twos = Sorted(from_rest), Sorted(from_two)
+    place[twos] += by_three.lower_than(of_twos)
+    place[rest] += of_twos.lower_than(by_three)
     return place
