@@ -19,12 +19,15 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.llm.common import written
+
 # Letters are coded in five bits: 1 to 26 for a to z, 27 to 29 shared by others,
 # 30 and 31 for the start and the end of a word.
 SYMBOLS = 32
@@ -32,8 +35,9 @@ WORD_LETTERS = 24
 WIDEST = 7
 DECAY = 0.6
 
-# Most sentences of toxic documents the machine is fitted on, how many of clean
-# ones for each, and their longest length.
+# Most toxic documents the machine is fitted on, most sentences of them, how many
+# of clean documents for each of either, and the longest length of a sentence.
+TRAINING_DOCUMENTS = 2_000
 TRAINING_SENTENCES = 20_000
 CLEAN_SHARE = 3
 SENTENCE_CHARS = 400
@@ -218,18 +222,30 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def labelled_sentences(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Distinct ``sentence`` and whether a ``toxic`` document has it, without held-out documents."""
-    marked = labels.where("toxic is not null").where(~F.coalesce(held_out(F.col("doc_id")), F.lit(True)))
-    texts = docs.select("doc_id", "text").join(marked.select("doc_id", "toxic"), "doc_id")
+def training_documents(labels: DataFrame, documents: int) -> DataFrame:
+    """``doc_id`` and ``toxic`` of labelled documents drawn by hash, none of them held out."""
+    known = labels.where(~F.coalesce(held_out(F.col("doc_id")), F.lit(True))).select("doc_id", "toxic")
+    return reduce(DataFrame.unionByName, [
+        known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        for kind, most in ((1, documents), (0, CLEAN_SHARE * documents))])
+
+
+def labelled_sentences(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Distinct ``sentence`` and whether a ``toxic`` document has it; ``marked`` is small."""
+    texts = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")
     ends = F.lit(r"(?<=[.!?\n])\s+|(?<=\G.{%d})" % SENTENCE_CHARS)
     return (texts.select("toxic", F.explode(F.split("text", ends)).alias("sentence"))
             .groupBy("sentence").agg(F.max("toxic").alias("toxic")))
 
 
-def train(docs: DataFrame, labels: DataFrame, sentences: int = TRAINING_SENTENCES) -> ToxicityModel:
-    """Fit on labelled sentences drawn by hash: ``sentences`` toxic and ``CLEAN_SHARE`` times as many clean ones at most."""
-    rows = labelled_sentences(docs, labels)
+def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS,
+          sentences: int = TRAINING_SENTENCES) -> ToxicityModel:
+    """Fit on sentences of labelled documents, both drawn by hash.
+
+    At most ``documents`` toxic documents and ``sentences`` of their sentences
+    count, and ``CLEAN_SHARE`` times as many clean ones.
+    """
+    rows = written(labelled_sentences(docs, training_documents(labels, documents)), "toxicity-sentences")
     drawn = [[r[0] for r in rows.where(F.col("toxic") == kind).orderBy(F.xxhash64("sentence"), "sentence")
               .select("sentence").limit(most).collect()] for kind, most in ((1, sentences), (0, CLEAN_SHARE * sentences))]
     return fit(*drawn)
