@@ -185,46 +185,6 @@ items AS (
 )"""
 
 
-# Classification rules over ``items``, as a CTE named ``classified``.
-CLASSIFIED_CTE = """
-ship_points AS (
-    SELECT *,
-        CASE WHEN raw_ship_point_type IS NULL AND regexp_full_match(ship_point, 'R[0-9]{1,4}')
-                 THEN 'RETAIL STORE'
-             WHEN upper(raw_ship_point_type) = 'DIRECT' THEN 'OEM'
-             ELSE upper(raw_ship_point_type) END AS ship_point_type,
-        CASE WHEN starts_with(raw_ship_point_type, 'HUB') THEN 'FD'
-             WHEN starts_with(raw_ship_point_type, 'OEM') THEN 'DS'
-             WHEN starts_with(ship_point, 'V') THEN 'DS'
-             WHEN upper(raw_ship_point_type) = 'DIRECT' THEN 'DS'
-             ELSE 'FD' END AS deployment
-    FROM items
-),
-classified AS (
-    SELECT *,
-        CASE dest_region
-            WHEN 'PAC' THEN CASE WHEN deployment = 'FD' THEN 'DC_Outbound'
-                                 WHEN source_country = dest_country THEN 'LOCAL'
-                                 WHEN dest_country = 'HK' AND source_city = 'SHENZHEN' THEN 'LOCAL'
-                                 ELSE 'AIR' END
-            WHEN 'AMR' THEN CASE WHEN deployment = 'FD' THEN 'DC_Outbound'
-                                 WHEN source_country = dest_country THEN 'LOCAL'
-                                 WHEN dest_country = 'US' AND source_country = 'BR' THEN 'LOCAL'
-                                 ELSE 'AIR' END
-            WHEN 'EURO' THEN CASE WHEN source_country = 'IE' THEN 'LOCAL'
-                                  WHEN deployment = 'FD' THEN 'DC_Outbound'
-                                  WHEN source_country = dest_country THEN 'LOCAL'
-                                  ELSE 'AIR' END
-        END AS shipment_mode,
-        CASE WHEN channel_detail = 'ONLINE:ONLINE' THEN 'ONLINE'
-             WHEN channel_detail IN ('RETAIL:RETAIL', 'RETAIL RPLN:RETAIL REPLENISH') THEN 'RETAIL'
-             WHEN channel_detail IN ('INTRCO:INTERCOMPANY', 'RSLR:RESELLER') THEN 'RESELLER'
-             WHEN channel_detail = 'EDU:EDUCATION' THEN 'EDUCATION' END AS channel,
-        CASE WHEN ship_point_type = 'HUB' AND direction = 'IB' THEN 'STO' ELSE 'NON-STO' END
-            AS transfer_type
-    FROM ship_points
-)"""
-
 # The current product hierarchy, as a CTE named ``product_groups``.
 PRODUCT_GROUPS_CTE = """
 product_groups AS (
@@ -235,53 +195,7 @@ product_groups AS (
     WHERE s.scope_type = 'OPH' AND d.owner = 'Ops Finance' AND starts_with(d.group_name, 'OPH')
 )"""
 
-# Lookups and mix rules over ``classified``, as a CTE named ``enriched``.
-ENRICHED_CTE = PRODUCT_GROUPS_CTE + """,
-joined AS (
-    SELECT c.*, g.product_group, p.program_code, k.forecast_country, k.forecast_dc,
-           o.forecast_origin,
-           CASE WHEN r.carrier IS NOT NULL THEN 1 ELSE 0 END AS known_carrier_flag
-    FROM classified c
-    LEFT JOIN product_groups g ON g.product_id = c.product_id
-    LEFT JOIN programs p ON p.product_group = g.product_group
-    LEFT JOIN countries k ON k.country = c.dest_country
-    LEFT JOIN origins o ON o.source_city = c.source_city
-        AND coalesce(o.ship_point_type, 'NULL') = coalesce(c.ship_point_type, 'NULL')
-    LEFT JOIN carriers r ON r.carrier = c.carrier_sg
-),
-with_origin AS (
-    SELECT *,
-        coalesce(forecast_origin, CASE WHEN ship_point_type IN ('RETAIL STORE', 'HUB', 'HUB-RETURN')
-                                       THEN 'DC_OUTBOUND' END) AS origin,
-        CASE WHEN dest_region = 'AMR'
-                 THEN CASE WHEN carrier_type_fl IN ('PARCEL', 'POSTAL') THEN 'PARCEL' ELSE 'BULK' END
-             ELSE CASE WHEN channel = 'ONLINE' THEN 'PARCEL' ELSE 'BULK' END END AS bulk_parcel
-    FROM joined
-),
-enriched AS (
-    SELECT *,
-        CASE WHEN costed_flag = 'Y' THEN
-            CASE WHEN origin = 'DC_OUTBOUND' THEN 'OUTBOUND_' || bulk_parcel || '_' || channel
-                 WHEN shipment_mode = 'LOCAL'
-                     THEN 'LOCAL_' || deployment || '_' || bulk_parcel || '_' || channel
-                 WHEN source_country <> dest_country
-                     THEN 'INTERNATIONAL_' || deployment || '_' || bulk_parcel || '_' || channel
-                 WHEN source_country = dest_country
-                     THEN 'LOCAL_' || deployment || '_' || bulk_parcel || '_' || channel
-            END END AS deployment_mix,
-        CASE WHEN ship_point_type = 'RETAIL STORE' AND pickup_category NOT IN ('$NA')
-             THEN coalesce(units, 0) ELSE 0 END AS store_pickup_units
-    FROM with_origin
-)"""
-
 
 def with_ctes(*ctes: str) -> str:
     """``WITH`` clause joining CTE fragments."""
     return "WITH " + ",".join(ctes) + "\n"
-
-
-# Classified items of the in-scope charges.
-CLASSIFIED_WITH = with_ctes(IN_SCOPE_CTE, items_cte(), CLASSIFIED_CTE)
-
-# Enriched items of the in-scope charges.
-ENRICHED_WITH = with_ctes(IN_SCOPE_CTE, items_cte(), CLASSIFIED_CTE, ENRICHED_CTE)

@@ -14,7 +14,7 @@ from freightlens.plans.base import (
 from freightlens.schemas import CHARGES_NAMES, CHARGES_SCHEMA
 from freightlens.session import run_dir
 from freightlens.sources.schema_check import schema_drift
-from freightlens.sources.tables import load_charges, read_stored
+from freightlens.sources.tables import load_charges, stored_schemas
 
 # Last two quarters of outbound charges, the window of the source checks.
 RECENT_QUARTERS = (-1, 0)
@@ -55,19 +55,19 @@ def in_scope_charges(spark: SparkSession, source_dir: str) -> DataFrame:
 def charge_row_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write current charges with unusable keys or leg types to a quarantine table.
 
-    Passing rows stay available to the report as the temporary view
-    ``report_charges``. Returns the quarantine table.
+    Passing rows go to the table ``passing`` beside it, for the report. Returns
+    the quarantine table.
     """
     passing, quarantined = split_quarantine(current(spark, source_dir))
-    passing.createOrReplaceTempView("report_charges")
     path = run_dir(spark, "charge_quarantine")
-    write_table(quarantined.select(*config.CHARGE_KEY, "reason"), path)
-    return spark.read.parquet(path)
+    write_table(passing.select(*CHARGES_NAMES), f"{path}/passing")
+    write_table(quarantined.select(*config.CHARGE_KEY, "reason"), f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def charge_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, added and retyped columns of the charge source against the documented 40."""
-    return schema_drift(spark, read_stored(spark, source_dir, "charges"))
+    return schema_drift(spark, stored_schemas(spark, source_dir, "charges"))
 
 
 def _recent_outbound(spark: SparkSession, source_dir: str) -> DataFrame:

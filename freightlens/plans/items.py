@@ -13,10 +13,7 @@ from freightlens.config import ITEM_KEY
 from freightlens.operators import rules
 from freightlens.operators.enrich import attach_origin
 from freightlens.operators.pivot import CARRIER_FIELDS, COST_FIELDS, DIMENSION_FIELDS, UNIT_WEIGHT_FIELDS
-from freightlens.plans.base import (
-    CLASSIFIED_WITH, ENRICHED_WITH, IN_SCOPE_CTE, classified, enriched, items,
-    items_cte, with_ctes,
-)
+from freightlens.plans.base import IN_SCOPE_CTE, classified, enriched, items, items_cte, with_ctes
 from freightlens.sources.tables import read_table
 
 KEY = list(ITEM_KEY)
@@ -114,63 +111,3 @@ SELECT {', '.join(KEY + list(CARRIER_FIELDS))} FROM items"""
 
 ITEM_DIMENSIONS_SQL = with_ctes(IN_SCOPE_CTE, items_cte()) + f"""
 SELECT {', '.join(KEY + list(DIMENSION_FIELDS))} FROM items"""
-
-SHIP_POINT_CLASSIFICATION_SQL = CLASSIFIED_WITH + """
-SELECT delivery_id, item_nr, product_id, ship_point_type, deployment FROM classified"""
-
-SHIPMENT_MODE_SQL = CLASSIFIED_WITH + """
-SELECT delivery_id, item_nr, product_id, shipment_mode FROM classified"""
-
-CHANNEL_MAPPING_SQL = CLASSIFIED_WITH + """
-SELECT delivery_id, item_nr, product_id, channel FROM classified"""
-
-TRANSFER_TYPE_SQL = CLASSIFIED_WITH.replace("AND direction IN ('OB') ", "") + """
-SELECT delivery_id, item_nr, product_id, direction, transfer_type FROM classified"""
-
-BULK_PARCEL_SQL = CLASSIFIED_WITH + """
-SELECT delivery_id, item_nr, product_id,
-    CASE WHEN dest_region = 'AMR'
-             THEN CASE WHEN carrier_type_fl IN ('PARCEL', 'POSTAL') THEN 'PARCEL' ELSE 'BULK' END
-         ELSE CASE WHEN channel = 'ONLINE' THEN 'PARCEL' ELSE 'BULK' END END AS bulk_parcel
-FROM classified"""
-
-STORE_PICKUP_UNITS_SQL = CLASSIFIED_WITH + """
-SELECT delivery_id, item_nr, product_id,
-    CASE WHEN ship_point_type = 'RETAIL STORE' AND pickup_category NOT IN ('$NA')
-         THEN coalesce(units, 0) ELSE 0 END AS store_pickup_units
-FROM classified"""
-
-# Origin and mix keep one row per origin match, and no other lookup.
-_ORIGIN_ROWS_SQL = CLASSIFIED_WITH.rstrip("\n") + """,
-origin_rows AS (
-    SELECT c.*, coalesce(o.forecast_origin,
-        CASE WHEN c.ship_point_type IN ('RETAIL STORE', 'HUB', 'HUB-RETURN') THEN 'DC_OUTBOUND' END)
-        AS origin,
-        CASE WHEN c.dest_region = 'AMR'
-                 THEN CASE WHEN c.carrier_type_fl IN ('PARCEL', 'POSTAL') THEN 'PARCEL' ELSE 'BULK' END
-             ELSE CASE WHEN c.channel = 'ONLINE' THEN 'PARCEL' ELSE 'BULK' END END AS bulk_parcel
-    FROM classified c
-    LEFT JOIN origins o ON o.source_city = c.source_city
-        AND coalesce(o.ship_point_type, 'NULL') = coalesce(c.ship_point_type, 'NULL')
-)
-"""
-
-ORIGIN_FALLBACK_SQL = _ORIGIN_ROWS_SQL + """
-SELECT delivery_id, item_nr, product_id, origin FROM origin_rows"""
-
-DEPLOYMENT_MIX_SQL = _ORIGIN_ROWS_SQL + """
-SELECT delivery_id, item_nr, product_id,
-    CASE WHEN costed_flag = 'Y' THEN
-        CASE WHEN origin = 'DC_OUTBOUND' THEN 'OUTBOUND_' || bulk_parcel || '_' || channel
-             WHEN shipment_mode = 'LOCAL' THEN 'LOCAL_' || deployment || '_' || bulk_parcel || '_' || channel
-             WHEN source_country <> dest_country
-                 THEN 'INTERNATIONAL_' || deployment || '_' || bulk_parcel || '_' || channel
-             WHEN source_country = dest_country
-                 THEN 'LOCAL_' || deployment || '_' || bulk_parcel || '_' || channel
-        END END AS deployment_mix
-FROM origin_rows"""
-
-ITEM_ENRICHMENT_SQL = ENRICHED_WITH + """
-SELECT delivery_id, item_nr, product_id, product_group, program_code, forecast_country,
-       forecast_dc, forecast_origin, known_carrier_flag
-FROM enriched"""

@@ -18,7 +18,7 @@ from freightlens import config
 from freightlens.operators import rules
 from freightlens.operators.enrich import sized
 from freightlens.plans.base import classified, current
-from freightlens.sources.tables import load_charges
+from freightlens.sources.tables import load_charges, read_table
 
 # Calendar month in which a fiscal year starts; FY26 starts in October 2025.
 FISCAL_YEAR_START_MONTH = 10
@@ -82,13 +82,16 @@ def fiscal_calendar_attach(spark: SparkSession, source_dir: str,
                            as_of: date = DEFAULT_CALENDAR_AS_OF) -> DataFrame:
     """Current charges with the fiscal period of their date and the relative quarter.
 
-    The charge source carries no ship date, so the load date stands in for it.
-    Stored labels are kept beside the derived ones for comparison.
+    The ship date comes from the deliveries; where it is unknown, the day the
+    delivery's first charge was loaded stands in for it, which late loads do not
+    move. Stored labels are kept beside the derived ones for comparison.
     """
-    charges = current(spark, source_dir).withColumn("ship_date", F.to_date("loaded_at"))
-    # The month range comes from a one-column scan of the load log, which spans
-    # every current row, so the merge of versions runs once.
-    load_dates = load_charges(spark, source_dir).select(F.to_date("loaded_at").alias("ship_date"))
+    first_loads = (load_charges(spark, source_dir).groupBy("delivery_id")
+                   .agg(F.to_date(F.min("loaded_at")).alias("first_load")))
+    shipped = read_table(spark, source_dir, "deliveries").select("delivery_id", "ship_date")
+    load_dates = (first_loads.join(shipped, "delivery_id", "left")
+                  .select("delivery_id", F.coalesce("ship_date", "first_load").alias("ship_date")))
+    charges = current(spark, source_dir).join(load_dates, "delivery_id", "left")
     calendar = fiscal_calendar(load_dates, "ship_date")
     out = attach_calendar(charges, calendar, "ship_date", as_of)
     return out.select(*config.CHARGE_KEY, "ship_date", "cal_fiscal_year", "cal_fiscal_quarter",
@@ -134,12 +137,17 @@ def backfill(items: DataFrame, master: DataFrame,
 def ship_point_type_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items with their ship-point type, the backfilled type and where it came from.
 
-    The master is derived from the charge load log itself (the tables hold no
-    ship-point master) with one partial aggregate; deployment is re-derived
-    from the filled type.
+    Codes that the ship-point master lacks take their most frequent stored type.
+    Deployment is derived again only where a type was filled.
     """
-    master = ship_point_master(load_charges(spark, source_dir))
+    listed = read_table(spark, source_dir, "ship_points").select(
+        "ship_point", F.upper("ship_point_type").alias("listed_type"), F.col("origin").alias("listed_origin"))
+    master = ship_point_master(load_charges(spark, source_dir)).join(listed, "ship_point", "full").select(
+        "ship_point", F.coalesce("listed_type", "ship_point_type").alias("ship_point_type"),
+        F.upper("listed_origin").alias("origin"))
     filled = backfill(classified(spark, source_dir), master)
     return filled.select(*config.ITEM_KEY, "ship_point", "ship_point_type", "backfilled_type",
                          "fill_source",
-                         rules.deployment("backfilled_type", "ship_point").alias("backfilled_deployment"))
+                         F.when(F.col("fill_source").isin("master", "override"),
+                                rules.deployment("backfilled_type", "ship_point"))
+                         .otherwise(F.col("deployment")).alias("backfilled_deployment"))

@@ -13,8 +13,7 @@ from freightlens import config
 from freightlens.operators import quality
 from freightlens.operators.enrich import attach_product_group, sized
 from freightlens.plans.base import (
-    CLASSIFIED_WITH, CURRENT_CTE, IN_SCOPE_CTE, PRODUCT_GROUPS_CTE, classified, current, items,
-    items_cte, lookups, scoped, with_ctes,
+    CURRENT_CTE, IN_SCOPE_CTE, classified, current, items, items_cte, lookups, scoped, with_ctes,
 )
 from freightlens.sources.tables import read_table
 
@@ -133,7 +132,9 @@ def unmapped_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
                entry(F.lit("origins").alias("lookup"),
                      F.concat_ws("|", F.col("source_city"), shown("ship_point_type")).alias("key_value"))),
     )
-    missing = flagged.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"), "units")
+    # An item in several product groups has a row for each, but counts once per key.
+    missing = flagged.select(*config.ITEM_KEY, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e"),
+                             "units").distinct()
     return missing.groupBy("_e.lookup", "_e.key_value").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.coalesce(F.sum("units"), F.lit(0).cast("long")).alias("units"))
@@ -170,12 +171,6 @@ ACCRUAL_WEIGHT_CONFLICTS_SQL = with_ctes(_COSTED_OUTBOUND_CTE) + """
 SELECT delivery_id, item_nr, count(DISTINCT accrual_kg) AS weight_count
 FROM costed_outbound GROUP BY delivery_id, item_nr HAVING count(DISTINCT accrual_kg) > 1"""
 
-NULL_AUDIT_SQL = CLASSIFIED_WITH + """
-SELECT count(*) AS total_items,
-       count(*) FILTER (WHERE ship_point_type IS NULL) AS null_ship_point_type,
-       count(*) FILTER (WHERE shipment_mode IS NULL) AS null_shipment_mode,
-       count(*) FILTER (WHERE channel IS NULL) AS null_channel
-FROM classified"""
 
 COST_ADDITIVITY_CHECK_SQL = with_ctes(IN_SCOPE_CTE, items_cte()) + """
 SELECT count(*) AS total_items,
@@ -206,35 +201,3 @@ SELECT lookup, key_value, count(*) AS row_count FROM (
     UNION ALL SELECT 'proxies', coalesce(from_country, 'NULL') || '|' || coalesce(to_country, 'NULL')
               FROM proxies)
 GROUP BY lookup, key_value HAVING count(*) > 1"""
-
-UNCLASSIFIED_SHIP_POINTS_SQL = CLASSIFIED_WITH + """
-SELECT pattern, ship_point, count(*) AS item_count, coalesce(sum(units), 0) AS units FROM (
-    SELECT ship_point, units,
-        CASE WHEN ship_point IS NULL THEN NULL
-             WHEN starts_with(ship_point, 'V') THEN 'V_PREFIX'
-             WHEN regexp_full_match(ship_point, '[A-Za-z]{2}[0-9]{2}') THEN 'HUB_CODE'
-             WHEN regexp_full_match(ship_point, '[0-9]+') THEN 'NUMERIC'
-             WHEN starts_with(ship_point, 'MIT') THEN 'MIT'
-             ELSE 'OTHER' END AS pattern
-    FROM classified WHERE ship_point_type IS NULL)
-GROUP BY pattern, ship_point"""
-
-UNMAPPED_LOOKUP_KEYS_SQL = CLASSIFIED_WITH.rstrip("\n") + "," + PRODUCT_GROUPS_CTE + """,
-grouped AS (
-    SELECT c.*, g.product_group FROM classified c
-    LEFT JOIN product_groups g ON g.product_id = c.product_id)
-SELECT 'countries' AS lookup, coalesce(dest_country, 'NULL') AS key_value, count(*) AS item_count,
-       coalesce(sum(units), 0) AS units
-FROM grouped WHERE dest_country IS NULL OR dest_country NOT IN (SELECT country FROM countries)
-GROUP BY ALL
-UNION ALL
-SELECT 'programs', product_group, count(*), coalesce(sum(units), 0)
-FROM grouped WHERE product_group IS NOT NULL
-  AND product_group NOT IN (SELECT product_group FROM programs)
-GROUP BY ALL
-UNION ALL
-SELECT 'origins', source_city || '|' || coalesce(ship_point_type, 'NULL'), count(*), coalesce(sum(units), 0)
-FROM grouped g WHERE source_city IS NOT NULL AND NOT EXISTS (
-    SELECT 1 FROM origins o WHERE o.source_city = g.source_city
-      AND coalesce(o.ship_point_type, 'NULL') = coalesce(g.ship_point_type, 'NULL'))
-GROUP BY ALL"""

@@ -43,15 +43,17 @@ def drift_rows(actual: T.StructType,
     return rows
 
 
-def schema_drift(spark: SparkSession, source: DataFrame,
+def schema_drift(spark: SparkSession, schemas: Sequence[T.StructType],
                  expected: Sequence[tuple[str, T.DataType]] = CHARGES_COLUMNS) -> DataFrame:
-    """One row per missing, added or retyped column; none when the source matches."""
-    return spark.createDataFrame(drift_rows(source.schema, expected), DRIFT_SCHEMA)
+    """One row per column that is missing, added or retyped in any of a table's ``schemas``."""
+    rows = dict.fromkeys(row for schema in schemas for row in drift_rows(schema, expected))
+    return spark.createDataFrame(list(rows), DRIFT_SCHEMA)
 
 
-def require_columns(source: DataFrame, required: Sequence[str] = REQUIRED_CHARGE_COLUMNS) -> DataFrame:
+def require_columns(source: DataFrame | T.StructType,
+                    required: Sequence[str] = REQUIRED_CHARGE_COLUMNS) -> DataFrame | T.StructType:
     """Return ``source`` unchanged, or raise when a required column is missing."""
-    have = {f.name.lower() for f in source.schema.fields}
+    have = {f.name.lower() for f in (source if isinstance(source, T.StructType) else source.schema).fields}
     missing = [c for c in required if c.lower() not in have]
     if missing:
         raise ValueError(f"charge source lacks required columns: {', '.join(missing)}")

@@ -8,8 +8,10 @@ job does not use and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from freightlens.schemas import CHARGES_NAMES, TABLE_SCHEMAS
+from freightlens.sources.schema_check import require_columns
 
 LOOKUPS = ("group_members", "group_scopes", "group_defs", "carriers",
            "programs", "countries", "origins", "proxies")
@@ -43,13 +45,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(source_dir, name))
 
 
-def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a table with the schema stored in its files, for drift checks."""
-    return spark.read.parquet(table_path(source_dir, name))
+def stored_schemas(spark: SparkSession, source_dir: str, name: str) -> list[StructType]:
+    """The different schemas stored in a table's files; reads footers only."""
+    found: list[StructType] = []
+    for file in sorted(spark.read.parquet(table_path(source_dir, name)).inputFiles()):
+        schema = spark.read.parquet(file).schema
+        if schema not in found:
+            found.append(schema)
+    return found
 
 
 def load_charges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The charge fact with its 40 documented columns."""
+    """The charge fact with its 40 documented columns.
+
+    Raises when any file lacks one of them: a declared schema would read it as
+    NULL, and a report would publish zeros.
+    """
+    for schema in stored_schemas(spark, source_dir, "charges"):
+        require_columns(schema, CHARGES_NAMES)
     return read_table(spark, source_dir, "charges").select(*CHARGES_NAMES)
 
 

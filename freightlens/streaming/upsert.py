@@ -136,7 +136,9 @@ class BucketedTable:
             agg_root = f"{self.root}/aggregates/batch={batch_id}/attempt={uuid.uuid4().hex}"
             rows = self.aggregate(written.filter(not_deleted("delete_flag")))
             rows.write.partitionBy(BUCKET).mode("errorifexists").parquet(agg_root)
-            have = [r[BUCKET] for r in self.spark.read.parquet(agg_root)
+            # A batch without rows in scope leaves no file to infer a schema from.
+            stored = T.StructType([*self.aggregate_schema.fields, T.StructField(BUCKET, T.IntegerType())])
+            have = [r[BUCKET] for r in self.spark.read.schema(stored).parquet(agg_root)
                     .select(BUCKET).distinct().collect()]
             aggregate_paths = {b: f"{agg_root}/{BUCKET}={b}" for b in have}
         commits = [(b, int(batch_id), f"{attempt}/{BUCKET}={b}", aggregate_paths.get(b))

@@ -109,11 +109,11 @@ def test_product_groups_filters_scope_owner_and_prefix(spark):
         "product_id string, group_code string, scope_id string")
     scopes = spark.createDataFrame([("G1", "S1", "OPH"), ("G2", "S1", "OPH"), ("G3", "S2", "MKT"),
                                     ("G4", "S1", "OPH")], "group_code string, scope_id string, scope_type string")
-    defs = spark.createDataFrame([("G1", "OPH_Mac", "Ops Finance"), ("G2", "oph_ipad", "Ops Finance"),
+    defs = spark.createDataFrame([("G1", "OPH_Desk", "Ops Finance"), ("G2", "oph_lamp", "Ops Finance"),
                                   ("G3", "OPH_X", "Ops Finance"), ("G4", "OPH_Y", "Other")],
                                  "group_code string, group_name string, owner string")
     got = sorted(tuple(r) for r in product_groups(members, scopes, defs).collect())
-    assert got == [("P1", "OPH_MAC"), ("P1", "OPH_MAC")]
+    assert got == [("P1", "OPH_DESK"), ("P1", "OPH_DESK")]
 
 
 def test_reconcile_aggregates_each_side_first(spark):
