@@ -43,8 +43,9 @@ IDENTIFIERS = (
     "undefined update username utf-8 value variable version virtual window www.example.com 0123456789 "
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 CONTEXT_CHARS = 400
-# Marginal bytes per byte from which a string counts as incompressible.
-NOVELTY = 0.9
+# Marginal bytes per byte from which a string counts as incompressible: random
+# letters and digits measure 0.75 to 1.1, identifiers mostly under 0.7.
+NOVELTY = 0.75
 
 Span = tuple[int, int, str]
 
