@@ -28,7 +28,8 @@ FL = config.LEG_BUCKETS["fl"]
 
 # Descriptive fields taken as their greatest value per item, unchanged.
 PLAIN_FIELDS = ("direction", "costed_flag", "fiscal_qtr_year", "po_type", "delivery_type",
-                "dest_country", "source_country", "ship_point", "pickup_category", "rate_type")
+                "dest_country", "source_country", "ship_point", "pickup_category", "rate_type",
+                "rolling_quarter")
 
 DIMENSION_FIELDS = ("direction", "costed_flag", "fiscal_qtr_year", "fiscal_quarter",
                     "po_type", "delivery_type", "dest_region", "dest_country",
