@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.plans import (
-    analytics, charges, hierarchy, history, items, migration, quality, reconcile, report,
+    analytics, charges, hierarchy, history, items, migration, planning, quality, reconcile, release, report,
 )
 from freightlens.streaming import current as stream_current
 from freightlens.streaming import totals as stream_totals
@@ -39,6 +39,8 @@ JOBS: dict[str, Job] = {
         history.accrual_load_lag,
         analytics.lane_cost_per_kg, analytics.top_lanes_by_cost, analytics.carrier_quarter_trend,
         analytics.known_carrier_share, analytics.carrier_rate_outliers,
+        planning.carrier_switch_savings, planning.embedded_fuel_estimate, planning.freight_forecast,
+        planning.quarter_close_estimate, planning.quarter_cost_bridge, release.report_release,
         report.proxy_expansion, report.quarter_region_leg_costs, report.main_branch_totals,
         report.deployment_mix_totals, report.freight_rollup, report.freight_report,
         report.report_publish, report.inbound_outbound_report,

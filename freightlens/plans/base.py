@@ -7,10 +7,12 @@ The chain is declared once here and Catalyst prunes what a job does not use.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens import config
 from freightlens.operators.current import current_charges
@@ -20,6 +22,7 @@ from freightlens.operators.pivot import pivot_items
 from freightlens.operators.rules import classify_mix, classify_routes, classify_ship_points
 from freightlens.operators.scope import in_scope
 from freightlens.schemas import CHARGES_NAMES, CHARGES_SCHEMA
+from freightlens.session import run_dir
 from freightlens.sources.tables import load_charges, read_table
 
 
@@ -35,16 +38,16 @@ CURRENT_STREAM_SETTING = "freightlens.current_stream_path"
 # the same time on every run ("true"), at the cost of reading every column.
 DETERMINISTIC_SETTING = "freightlens.deterministic_ties"
 
-# Partition columns of the materialised current table: the scope filters on
-# them become partition pruning.
-CURRENT_PARTITIONS = ("direction", "rolling_quarter")
+# Partition column of the materialised current table: the scope filter on it
+# becomes partition pruning. A text column would lose its empty values here.
+CURRENT_PARTITION = "rolling_quarter"
 
 
 def current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current charges: a maintained current table if the session names one, else merged now."""
     path = spark.conf.get(CURRENT_TABLE_SETTING, None)
     if path:
-        return spark.read.schema(CHARGES_SCHEMA).parquet(path).select(*CHARGES_NAMES)
+        return read_current(spark, path, source_dir)
     stream_root = spark.conf.get(CURRENT_STREAM_SETTING, None)
     if stream_root:
         from freightlens.streaming.current import current_table
@@ -54,6 +57,40 @@ def current(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_charges(load_charges(spark, source_dir), deterministic=deterministic)
 
 
+def write_current(spark: SparkSession, source_dir: str) -> str:
+    """Write the current charges of ``source_dir`` to a new folder and return it.
+
+    The folder also names its source, so that no job reads it for another one.
+    Rows are gathered by partition first, which keeps files few and evenly sized.
+    """
+    path = run_dir(spark, "current_charges")
+    rows = current(spark, source_dir).select(*CHARGES_NAMES).hint("rebalance", F.col(CURRENT_PARTITION))
+    rows.write.partitionBy(CURRENT_PARTITION).parquet(f"{path}/charges")
+    spark.createDataFrame([(source_dir.rstrip("/"),)], "source string").coalesce(1).write.parquet(f"{path}/source")
+    return path
+
+
+def read_current(spark: SparkSession, path: str, source_dir: str) -> DataFrame:
+    """Current charges written by ``write_current``; raises if they come from another folder."""
+    source = spark.read.schema("source string").parquet(f"{path}/source").first()[0]
+    if source != source_dir.rstrip("/"):
+        raise ValueError(f"{path} holds the charges of {source}, not of {source_dir}")
+    return spark.read.schema(CHARGES_SCHEMA).parquet(f"{path}/charges").select(*CHARGES_NAMES)
+
+
+@contextmanager
+def merged_once(spark: SparkSession, source_dir: str) -> Iterator[None]:
+    """Merge the load log once for all jobs built inside the block."""
+    if spark.conf.get(CURRENT_TABLE_SETTING, None):
+        yield
+        return
+    spark.conf.set(CURRENT_TABLE_SETTING, write_current(spark, source_dir))
+    try:
+        yield
+    finally:
+        spark.conf.unset(CURRENT_TABLE_SETTING)
+
+
 def scoped(spark: SparkSession, source_dir: str, directions: Sequence[str] | None = config.DIRECTIONS,
            quarters: tuple[int, int] | None = config.QUARTERS) -> DataFrame:
     """In-scope current charges."""

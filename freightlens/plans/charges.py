@@ -9,9 +9,9 @@ from freightlens import config
 from freightlens.operators import quality
 from freightlens.operators.current import split_quarantine
 from freightlens.plans.base import (
-    CURRENT_CTE, CURRENT_PARTITIONS, IN_SCOPE_CTE, current, scoped, with_ctes,
+    CURRENT_CTE, IN_SCOPE_CTE, current, read_current, scoped, with_ctes, write_current,
 )
-from freightlens.schemas import CHARGES_NAMES, CHARGES_SCHEMA
+from freightlens.schemas import CHARGES_NAMES
 from freightlens.session import run_dir
 from freightlens.sources.schema_check import schema_drift
 from freightlens.sources.tables import load_charges, stored_schemas
@@ -25,26 +25,20 @@ INSPECTION_COLUMNS = ("delivery_id", "item_nr", "product_id", "leg_type", "charg
                       "fuel_charge_type", "reporting_flag", "leg_count")
 
 
-def write_table(df: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet into a folder this run created."""
-    writer = df.write.mode("errorifexists")
-    if partitions:
-        writer = writer.partitionBy(*partitions)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def current_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the current charge table (latest version per charge key) and return it.
 
     The table goes to a fresh folder below the shared folder, so readers of an
-    earlier run keep a consistent copy. It is partitioned by direction and
-    relative quarter; setting ``freightlens.current_charges_path`` to its
-    folder makes every report read it instead of merging the load log again,
-    with the scope filters pruning partitions.
+    earlier run keep a consistent copy. It is partitioned by relative quarter;
+    setting ``freightlens.current_charges_path`` to its folder makes every report
+    over the same source read it instead of merging the load log again.
     """
-    path = run_dir(spark, "current_charges")
-    write_table(current(spark, source_dir).select(*CHARGES_NAMES), path, CURRENT_PARTITIONS)
-    return spark.read.schema(CHARGES_SCHEMA).parquet(path).select(*CHARGES_NAMES)
+    return read_current(spark, write_current(spark, source_dir), source_dir)
 
 
 def in_scope_charges(spark: SparkSession, source_dir: str) -> DataFrame:

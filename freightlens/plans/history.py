@@ -31,36 +31,37 @@ def pending_accruals(spark: SparkSession, source_dir: str) -> DataFrame:
 def accrual_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accrued cost per quarter as first loaded against the current value.
 
-    One aggregation per charge key finds the first and the latest version
-    and counts the distinct stored rows; keys whose latest version is
-    in scope and not deleted are kept.
+    One aggregation per charge key finds the first and the latest version and
+    whether its stored rows differ, by a hash of all columns and of which are
+    NULL; keys whose latest version is in scope and not deleted are kept.
     """
-    charges = load_charges(spark, source_dir).distinct()
+    charges = load_charges(spark, source_dir)
+    content = F.xxhash64(*charges.columns, *[F.isnull(c) for c in charges.columns])
     latest_fields = ["fiscal_qtr_year", "accrual_usd", "delete_flag", "costed_flag",
                      "delivery_type", "direction", "rolling_quarter"]
     per_key = charges.groupBy(*config.CHARGE_KEY).agg(
         F.min_by("accrual_usd", "loaded_at").alias("first_accrual_usd"),
         F.max_by(F.struct(*latest_fields), "loaded_at").alias("latest"),
-        F.count(F.lit(1)).alias("versions"))
-    flat = per_key.select("first_accrual_usd", "versions", "latest.*")
+        (F.min(content) != F.max(content)).alias("restated"))
+    flat = per_key.select("first_accrual_usd", "restated", "latest.*")
     kept = flat.filter(not_deleted("delete_flag") & scope_condition())
     return kept.groupBy("fiscal_qtr_year").agg(
         sum_or_zero("first_accrual_usd").alias("first_accrual_usd"),
         sum_or_zero("accrual_usd").alias("current_accrual_usd"),
-        F.count_if(F.col("versions") > 1).alias("restated_charges"))
+        F.count_if("restated").alias("restated_charges"))
 
 
 def accrual_load_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late accruals arrive: per quarter, charges accrued after their first load and the lag.
 
-    Per charge key of the load log (exact repeats dropped): the first load
+    Per charge key of the load log: the first load
     time and the first load carrying an accrual. Keys whose current version
     is in scope are kept and grouped by its fiscal quarter label:
     ``accrued_charges`` have an accrual by now, ``late_charges`` got it in a
     later load, ``avg_lag_days`` averages first-load-to-accrual days over
     the late ones. One aggregation per key, then one per quarter.
     """
-    charges = load_charges(spark, source_dir).distinct()
+    charges = load_charges(spark, source_dir)
     latest_fields = ["fiscal_qtr_year", "delete_flag", "costed_flag", "delivery_type", "direction",
                      "rolling_quarter"]
     per_key = charges.groupBy(*config.CHARGE_KEY).agg(

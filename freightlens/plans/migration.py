@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from freightlens import config
 from freightlens.operators import rules
-from freightlens.operators.enrich import sized
 from freightlens.plans.base import classified, current
 from freightlens.sources.tables import load_charges, read_table
 
@@ -65,12 +64,11 @@ def attach_calendar(df: DataFrame, calendar: DataFrame, date_col: str, as_of: da
                     first_month: int = FISCAL_YEAR_START_MONTH) -> DataFrame:
     """Attach one region's fiscal period to every row by month, with the relative quarter.
 
-    The calendar is an equi-join on the month of ``date_col``, broadcast after
-    its size is checked; the relative quarter counts quarters from ``as_of``.
+    The calendar is an equi-join on the month of ``date_col``; the relative quarter counts quarters from ``as_of``.
     """
     cal = calendar.filter(F.col("region") == region).drop("region")
     joined = df.withColumn("_month", F.trunc(F.col(date_col), "month")).join(
-        sized(cal), F.col("_month") == F.col("month"), "left").drop("_month", "month")
+        cal, F.col("_month") == F.col("month"), "left").drop("_month", "month")
     current_idx = fiscal_fields(F.lit(as_of), first_month)["idx"]
     return (joined
             .withColumn("cal_fiscal_qtr_year", F.concat_ws(" ", "cal_fiscal_quarter", "cal_fiscal_year"))
@@ -122,7 +120,7 @@ def backfill(items: DataFrame, master: DataFrame,
     """
     m = master.select(F.col("ship_point").alias("_sp"), F.col("ship_point_type").alias("_mtype"),
                       F.col("origin").alias("_morigin"))
-    joined = items.join(sized(m), F.col("ship_point") == F.col("_sp"), "left")
+    joined = items.join(m, F.col("ship_point") == F.col("_sp"), "left")
     override = (F.upper(F.col("raw_ship_point_type")) == "DIRECT") & F.col("_morigin").isin(*retail_origins)
     filled = (F.when(override, F.lit(config.RETAIL_STORE))
                .when(F.col("ship_point_type").isNotNull(), F.col("ship_point_type"))

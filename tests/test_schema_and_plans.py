@@ -65,7 +65,7 @@ def test_reports_read_a_materialised_current_table_with_partition_pruning(spark)
     from conftest import assert_same_rows, duck_connection
 
     written = charge_jobs.current_charges(spark, data_dir("sf0.01"))
-    folder = written.inputFiles()[0].rsplit("/direction=", 1)[0]
+    folder = written.inputFiles()[0].rsplit("/charges/", 1)[0]
     spark.conf.set(CURRENT_TABLE_SETTING, folder)
     try:
         df = item_jobs.item_costs(spark, data_dir("sf0.01"))
@@ -81,7 +81,7 @@ def test_command_line_runs_a_job(spark, tmp_path):
     from freightlens.__main__ import main
     from freightlens.jobs import JOBS
 
-    assert len(JOBS) == 62 and all(callable(j) for j in JOBS.values())
+    assert len(JOBS) == 68 and all(callable(j) for j in JOBS.values())
     out = str(tmp_path / "lanes")
     assert main(["run", "top_lanes_by_cost", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["dest_region", "rank", "source_country", "dest_country",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_rows
 from freightlens.operators.summary import publish
-from freightlens.plans import base, charges as charge_jobs, migration, quality, report
+from freightlens.plans import base, charges as charge_jobs, migration, quality, release, report
 from freightlens.sources.tables import load_charges
 from freightlens.streaming.totals import stream_totals
 from rows import charges, row
@@ -40,6 +40,35 @@ def test_failed_publishing_keeps_the_previous_report(spark):
     assert spark.table("kept_report").count() == 7
 
 
+def test_current_table_keeps_empty_directions_and_its_source(spark):
+    folder = tempfile.mkdtemp(prefix="freightlens-test-")
+    charges(spark, row(direction=""), row(delivery_id="D2", rolling_quarter=None)).write.parquet(f"{folder}/charges.parquet")
+    table = charge_jobs.current_charges(spark, folder)
+    assert {(r.direction, r.rolling_quarter) for r in table.collect()} == {("", 0), ("OB", None)}
+    with pytest.raises(ValueError, match="not of"):
+        base.read_current(spark, table.inputFiles()[0].rsplit("/charges/", 1)[0], data_dir("sf0.001"))
+
+
+def test_current_table_has_few_files(spark):
+    table = charge_jobs.current_charges(spark, data_dir("sf0.01"))
+    assert len(table.inputFiles()) <= table.select("rolling_quarter").distinct().count()
+
+
+def test_release_publishes_only_reports_whose_totals_hold(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    publish(spark, spark.range(3), "released", ["id"])
+    totals = release.main_branch_totals
+    monkeypatch.setattr(release, "main_branch_totals", lambda *a: totals(*a).withColumn("units", F.col("units") + 1))
+    held = {r.check_name: r.violations for r in release.report_release(spark, folder, "released").collect()}
+    assert held["totals"] > 0 and spark.table("released").count() == 3
+    monkeypatch.setattr(release, "main_branch_totals", totals)
+    checks = {r.check_name: (r.violations, r.blocking) for r in release.report_release(spark, folder, "released").collect()}
+    assert checks["totals"] == (0, True) and sum(blocking for _, blocking in checks.values()) == 1
+    assert checks["line_haul_carriers"][0] == quality.line_haul_carrier_conflicts(spark, folder).count()
+    assert checks["ship_point_type"][0] == quality.null_audit(spark, folder).first().null_ship_point_type
+    assert len(checks) == 10 and spark_rows(spark.table("released")) == spark_rows(report.freight_rollup(spark, folder))
+
+
 def test_stream_accepts_a_batch_with_nothing_in_scope(spark):
     scratch = tempfile.mkdtemp(prefix="freightlens-test-")
     landing = os.path.join(scratch, "landing")
