@@ -8,22 +8,22 @@ from freightlens.plans.base import CURRENT_CTE, with_ctes
 from freightlens.schemas import CHARGES_NAMES, CHARGES_SCHEMA
 from freightlens.session import run_dir
 from freightlens.sources.tables import stream_path
-from freightlens.streaming.upsert import BucketedTable, run_stream
+from freightlens.streaming.upsert import CurrentTable, run_stream
 
 
-def current_table(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
-    """The bucketed current-charge table stored below ``root``."""
-    return BucketedTable(spark, f"{root}/table", CHARGES_SCHEMA, buckets)
+def current_table(spark: SparkSession, root: str) -> CurrentTable:
+    """The current-charge table stored below ``root``."""
+    return CurrentTable(spark, f"{root}/table", CHARGES_SCHEMA)
 
 
-def upsert_charges(spark: SparkSession, source: str, root: str, buckets: int = 64,
+def upsert_charges(spark: SparkSession, source: str, root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the charge files under ``source`` into the current table below ``root``.
 
     Running it again continues from the checkpoint below ``root``; the
     returned DataFrame is the current table, one row per charge key.
     """
-    table = current_table(spark, root, buckets)
+    table = current_table(spark, root)
     run_stream(spark, source, table, f"{root}/checkpoint", max_files_per_trigger)
     return table.read_rows().select(*CHARGES_NAMES)
 

@@ -1,55 +1,28 @@
 """Streaming job: running units and accrued cost per fiscal quarter and region.
 
-Totals are kept per bucket of the current-charge table and recomputed from
-the merged rows of every bucket a micro-batch touches, so a late accrual
-replaces the value it restates instead of adding to it. The overall totals
-sum the live per-bucket totals, a table of buckets x quarters x regions.
+Totals come from the current version of every streamed charge, so a late accrual
+replaces the value it restates instead of adding to it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from freightlens import config
 from freightlens.functions.columns import sum_or_zero
 from freightlens.operators.pivot import pivot_items
 from freightlens.operators.scope import in_scope
 from freightlens.plans.base import IN_SCOPE_CTE, items_cte, with_ctes
-from freightlens.schemas import CHARGES_SCHEMA, TOTAL
 from freightlens.session import run_dir
 from freightlens.sources.tables import stream_path
-from freightlens.streaming.upsert import BUCKET, BucketedTable, run_stream
+from freightlens.streaming.current import upsert_charges
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("fiscal_quarter", T.StringType()),
-    T.StructField("dest_region", T.StringType()),
-    T.StructField("units", T.LongType()),
-    T.StructField("accrual_usd_total", TOTAL),
-])
 
-
-def bucket_totals(current: DataFrame) -> DataFrame:
-    """Quarter and region totals of the in-scope items of each bucket."""
-    item_rows = pivot_items(in_scope(current),
-                            ["fiscal_quarter", "dest_region", "units", "accrual_usd_total"],
-                            keys=(BUCKET, *config.ITEM_KEY))
-    return item_rows.groupBy(BUCKET, "fiscal_quarter", "dest_region").agg(
-        sum_or_zero("units", "long").alias("units"),
-        sum_or_zero("accrual_usd_total").alias("accrual_usd_total"))
-
-
-def totals_table(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, f"{root}/table", CHARGES_SCHEMA, buckets,
-                         aggregate=bucket_totals, aggregate_schema=TOTALS_SCHEMA)
-
-
-def stream_totals(spark: SparkSession, source: str, root: str, buckets: int = 64,
+def stream_totals(spark: SparkSession, source: str, root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the charge files under ``source`` and return the running totals."""
-    table = totals_table(spark, root, buckets)
-    run_stream(spark, source, table, f"{root}/checkpoint", max_files_per_trigger)
-    return table.read_aggregates().groupBy("fiscal_quarter", "dest_region").agg(
+    charges = upsert_charges(spark, source, root, max_files_per_trigger)
+    item_rows = pivot_items(in_scope(charges), ["fiscal_quarter", "dest_region", "units", "accrual_usd_total"])
+    return item_rows.groupBy("fiscal_quarter", "dest_region").agg(
         sum_or_zero("units", "long").alias("units"),
         sum_or_zero("accrual_usd_total").alias("accrual_usd_total"))
 

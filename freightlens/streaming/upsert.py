@@ -1,27 +1,23 @@
-"""Upsert of streamed charge rows into a bucketed current-charge table.
-
-The table is split into a fixed number of buckets by a hash of the item key,
-so all charges of one item share a bucket. Each micro-batch rewrites only the
-buckets it touches: it reads their live version, merges the new rows (the
-latest version of each charge key wins, deletes kept as tombstones so that
-arrival order never matters), writes the merged buckets to a fresh folder and
-then appends one commit row per bucket to a small commit log. Readers take
-the newest committed version of each bucket.
-
-A batch that is replayed after a failure writes a new folder and commits it
-again; it reads the state committed before its own batch id, so the result
-is the same and no row is lost or counted twice. Nothing is deleted.
-Alongside each bucket, optional per-bucket aggregates (such as quarterly
-totals) are recomputed from the merged rows, so running totals are restated
-exactly when a late row replaces an earlier one.
+"""Upsert of streamed charge rows into a current-charge table.
+
+The table is a short list of runs, folders of rows written once. A micro-batch
+adds its own rows as a new run, so it writes as much as it brings; readers merge
+the runs, where the latest version of each charge key wins. Deletes stay as
+tombstones, so arrival order never matters. When eight runs of one size have
+gathered they are merged into one of the next size: a row is rewritten once per
+size, and readers never face more than a few runs.
+
+Every batch then commits a manifest of the runs that make up the table, in one
+file. Readers need the newest manifest only. A batch that is replayed after a
+failure starts from the manifest before its own, writes new runs and commits
+again, so no row is lost or counted twice. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,122 +28,65 @@ from freightlens import config
 from freightlens.functions.columns import not_deleted
 from freightlens.operators.current import latest_per_key
 
-BUCKET = "_bucket"
+# Runs of one size that are merged into a run of the next.
+RUNS_PER_SIZE = 8
+RUN_SCHEMA = "run_path string, size int"
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("batch", T.LongType()),
-    T.StructField("data_path", T.StringType()),
-    T.StructField("aggregate_path", T.StringType()),
-])
 
-
-def bucket_of(columns: Sequence[str], buckets: int):
-    """Bucket number of a row: a hash of ``columns`` modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
-
-
-class BucketedTable:
-    """A current-state table kept as versioned buckets with a commit log."""
+class CurrentTable:
+    """A table with one current row per key, stored as runs and merged on read."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 buckets: int = 64, bucket_columns: Sequence[str] = config.ITEM_KEY,
-                 key: Sequence[str] = config.CHARGE_KEY,
-                 aggregate: Callable[[DataFrame], DataFrame] | None = None,
-                 aggregate_schema: T.StructType | None = None):
+                 key: Sequence[str] = config.CHARGE_KEY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.buckets = buckets
-        self.bucket_columns = tuple(bucket_columns)
         self.key = tuple(key)
-        self.aggregate = aggregate
-        self.aggregate_schema = aggregate_schema
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
 
-    def commits(self) -> DataFrame:
+    def runs(self, before_batch: int | None = None) -> list[tuple[str, int]]:
+        """Path and size of each run of the newest manifest, or of the newest before a batch."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+            manifests = self.spark.read.schema(f"{RUN_SCHEMA}, batch long").parquet(f"{self.root}/manifests")
         except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-
-    def live(self, before_batch: int | None = None,
-             buckets: Sequence[int] | None = None) -> list[tuple[int, str, str | None]]:
-        """(bucket, data path, aggregate path) of the newest committed version per bucket.
-
-        At most one row per bucket reaches the driver.
-        """
-        c = self.commits()
+            return []
         if before_batch is not None:
-            c = c.filter(F.col("batch") < before_batch)
-        if buckets is not None:
-            c = c.filter(F.col("bucket").isin(*buckets))
-        newest = c.groupBy("bucket").agg(
-            F.max_by(F.struct("data_path", "aggregate_path"),
-                     F.struct("batch", "data_path")).alias("v"))
-        return [(r["bucket"], r["v"]["data_path"], r["v"]["aggregate_path"])
-                for r in newest.collect()]
-
-    def read_rows(self, before_batch: int | None = None, buckets: Sequence[int] | None = None,
-                  with_tombstones: bool = False) -> DataFrame:
-        """The stored rows of the live bucket versions (tombstones dropped by default)."""
-        paths = [p for _, p, _ in self.live(before_batch, buckets)]
-        if not paths:
-            df = self.spark.createDataFrame([], self.schema)
-        else:
-            df = self.spark.read.schema(self.schema).parquet(*paths)
-        return df if with_tombstones else df.filter(not_deleted("delete_flag"))
-
-    def read_aggregates(self) -> DataFrame:
-        paths = [a for _, _, a in self.live() if a]
-        if not paths:
-            return self.spark.createDataFrame([], self.aggregate_schema)
-        return self.spark.read.schema(self.aggregate_schema).parquet(*paths)
+            manifests = manifests.filter(F.col("batch") < before_batch)
+        newest = manifests.agg(F.max("batch")).first()[0]
+        if newest is None:
+            return []
+        found = manifests.filter(F.col("batch") == newest).select("run_path", "size").distinct().collect()
+        return [tuple(r) for r in found]
+
+    def merged(self, paths: Sequence[str]) -> DataFrame:
+        """The latest version of each key over some runs, tombstones included."""
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return latest_per_key(rows, self.key) if len(paths) > 1 else rows
+
+    def read_rows(self) -> DataFrame:
+        """The current rows, without deleted ones."""
+        paths = [path for path, _ in self.runs()]
+        rows = self.merged(paths) if paths else self.spark.createDataFrame([], self.schema)
+        return rows.filter(not_deleted("delete_flag"))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of source rows; safe to run again for the same id.
-
-        The batch is read twice (its bucket list, then the merge), so it is
-        kept for the duration of the merge; a lost block is recomputed from
-        the replayable source.
-        """
-        batch = batch.select(*self.schema.names).withColumn(
-            BUCKET, bucket_of(self.bucket_columns, self.buckets)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        prior = self.read_rows(batch_id, touched, with_tombstones=True).withColumn(
-            BUCKET, bucket_of(self.bucket_columns, self.buckets))
-        merged = latest_per_key(prior.unionByName(batch), self.key)
-        attempt = f"{self.root}/data/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        merged.write.partitionBy(BUCKET).mode("errorifexists").parquet(attempt)
-        written = self.spark.read.parquet(attempt)
-        aggregate_paths: dict[int, str] = {}
-        if self.aggregate is not None:
-            agg_root = f"{self.root}/aggregates/batch={batch_id}/attempt={uuid.uuid4().hex}"
-            rows = self.aggregate(written.filter(not_deleted("delete_flag")))
-            rows.write.partitionBy(BUCKET).mode("errorifexists").parquet(agg_root)
-            # A batch without rows in scope leaves no file to infer a schema from.
-            stored = T.StructType([*self.aggregate_schema.fields, T.StructField(BUCKET, T.IntegerType())])
-            have = [r[BUCKET] for r in self.spark.read.schema(stored).parquet(agg_root)
-                    .select(BUCKET).distinct().collect()]
-            aggregate_paths = {b: f"{agg_root}/{BUCKET}={b}" for b in have}
-        commits = [(b, int(batch_id), f"{attempt}/{BUCKET}={b}", aggregate_paths.get(b))
-                   for b in touched]
-        (self.spark.createDataFrame(commits, COMMIT_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(self.commits_path))
-
-
-def start_stream(spark: SparkSession, source: str, table: BucketedTable, checkpoint: str,
+        """Add one micro-batch of source rows; safe to run again for the same id."""
+        def written(rows: DataFrame) -> str:
+            path = f"{self.root}/data/batch={batch_id}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return path
+
+        runs = self.runs(before_batch=batch_id)
+        runs.append((written(latest_per_key(batch.select(*self.schema.names), self.key)), 0))
+        size = 0
+        while len(full := [path for path, s in runs if s == size]) >= RUNS_PER_SIZE:
+            runs = [(path, s) for path, s in runs if s != size]
+            size += 1
+            runs.append((written(self.merged(full)), size))
+        (self.spark.createDataFrame(runs, RUN_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/manifests/batch={batch_id}"))
+
+
+def start_stream(spark: SparkSession, source: str, table: CurrentTable, checkpoint: str,
                  max_files_per_trigger: int | None = None,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start upserting the files arriving under ``source`` into ``table``.
@@ -170,7 +109,7 @@ def start_stream(spark: SparkSession, source: str, table: BucketedTable, checkpo
     return writer.start()
 
 
-def run_stream(spark: SparkSession, source: str, table: BucketedTable, checkpoint: str,
+def run_stream(spark: SparkSession, source: str, table: CurrentTable, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
     """Process every file now present under ``source`` into ``table``, then stop."""
     start_stream(spark, source, table, checkpoint, max_files_per_trigger).awaitTermination()

@@ -73,9 +73,9 @@ def test_stream_accepts_a_batch_with_nothing_in_scope(spark):
     scratch = tempfile.mkdtemp(prefix="freightlens-test-")
     landing = os.path.join(scratch, "landing")
     charges(spark, row(direction="IB")).coalesce(1).write.parquet(landing)
-    assert stream_totals(spark, landing, os.path.join(scratch, "job"), buckets=4).count() == 0
+    assert stream_totals(spark, landing, os.path.join(scratch, "job")).count() == 0
     charges(spark, row(delivery_id="D2", accrual_usd=5)).coalesce(1).write.mode("append").parquet(landing)
-    got = stream_totals(spark, landing, os.path.join(scratch, "job"), buckets=4).collect()
+    got = stream_totals(spark, landing, os.path.join(scratch, "job")).collect()
     assert [(r.units, float(r.accrual_usd_total)) for r in got] == [(3, 5.0)]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -16,6 +17,7 @@ from freightlens.sources.tables import load_charges
 from freightlens.streaming.current import current_table, upsert_charges
 from freightlens.streaming.totals import stream_totals
 from conftest import data_dir, spark_rows
+from rows import charges, row
 
 
 def split_by_load_time(spark, source, folder, parts):
@@ -45,9 +47,9 @@ def test_restarted_stream_equals_batch_current_charges(spark):
     os.makedirs(landing)
     root = os.path.join(scratch, "job")
     stage(paths, landing, 2)
-    upsert_charges(spark, landing, root, buckets=8, max_files_per_trigger=1)
+    upsert_charges(spark, landing, root, max_files_per_trigger=1)
     stage(paths, landing, 5)
-    got = upsert_charges(spark, landing, root, buckets=8, max_files_per_trigger=1)
+    got = upsert_charges(spark, landing, root, max_files_per_trigger=1)
     want = current_charges(source).select(*CHARGES_NAMES)
     assert spark_rows(got) == spark_rows(want)
 
@@ -56,7 +58,7 @@ def test_replayed_batch_changes_nothing(spark):
     scratch = tempfile.mkdtemp(prefix="freightlens-replay-")
     source = load_charges(spark, data_dir("sf0.001"))
     first, second = source.randomSplit([0.5, 0.5], seed=7)
-    table = current_table(spark, os.path.join(scratch, "job"), buckets=4)
+    table = current_table(spark, os.path.join(scratch, "job"))
     table.merge_batch(first, 0)
     table.merge_batch(second, 1)
     before = spark_rows(table.read_rows())
@@ -65,6 +67,21 @@ def test_replayed_batch_changes_nothing(spark):
     assert before == spark_rows(current_charges(source))
 
 
+def test_a_batch_writes_its_own_rows_and_runs_stay_few(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="freightlens-runs-"), "job")
+    source = load_charges(spark, data_dir("sf0.001"))
+    table = current_table(spark, root)
+    table.merge_batch(source, 0)
+    for batch in range(1, 9):
+        table.merge_batch(charges(spark, row(delivery_id="NEW", quantity=batch, loaded_at=datetime(2027, 1, batch))), batch)
+        if batch == 1:
+            files = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/table/data/batch=1")
+            assert files.count() == 1
+    assert sorted(size for _, size in table.runs()) == [0, 1]
+    assert [r.quantity for r in table.read_rows().where("delivery_id = 'NEW'").collect()] == [8]
+    assert table.read_rows().count() == current_charges(source).count() + 1
+
+
 def test_streamed_totals_equal_batch_totals(spark):
     scratch = tempfile.mkdtemp(prefix="freightlens-totals-")
     source = load_charges(spark, data_dir("sf0.001"))
@@ -72,7 +89,7 @@ def test_streamed_totals_equal_batch_totals(spark):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     stage(paths, landing, 4)
-    got = stream_totals(spark, landing, os.path.join(scratch, "job"), buckets=8, max_files_per_trigger=1)
+    got = stream_totals(spark, landing, os.path.join(scratch, "job"), max_files_per_trigger=1)
     want = quarter_region_leg_costs(spark, data_dir("sf0.001")).select(
         "fiscal_quarter", "dest_region", "units", "accrual_usd_total")
     assert spark_rows(got) == spark_rows(want)
@@ -82,14 +99,14 @@ def test_batch_that_failed_before_commit_is_redone_cleanly(spark):
     scratch = tempfile.mkdtemp(prefix="freightlens-crash-")
     source = load_charges(spark, data_dir("sf0.001"))
     first, second = source.randomSplit([0.6, 0.4], seed=11)
-    table = current_table(spark, os.path.join(scratch, "job"), buckets=4)
+    table = current_table(spark, os.path.join(scratch, "job"))
     table.merge_batch(first, 0)
-    committed_before = table.commits().count()
+    committed_before = table.runs()
 
     original = spark.createDataFrame
 
     def failing(data, schema=None, *args, **kwargs):
-        if schema is not None and "data_path" in str(schema):
+        if schema is not None and "run_path" in str(schema):
             raise RuntimeError("executor lost")
         return original(data, schema, *args, **kwargs)
 
@@ -99,7 +116,7 @@ def test_batch_that_failed_before_commit_is_redone_cleanly(spark):
             table.merge_batch(second, 1)
     finally:
         spark.createDataFrame = original
-    assert table.commits().count() == committed_before
+    assert table.runs() == committed_before
     table.merge_batch(second, 1)
     assert spark_rows(table.read_rows()) == spark_rows(current_charges(source))
 
