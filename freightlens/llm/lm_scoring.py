@@ -5,21 +5,25 @@ The sum of the log-probabilities of all words of a document, each predicted from
 both sides, says how much it reads like the corpus. Words are predicted in two
 steps, as usual for large vocabularies: the network gives the probability of a
 word's class, where every frequent word is a class of its own and all others
-share some by hash; within a shared class all words of the corpus are equally
-likely. Word counts come from all documents, and every document gives a fixed
-share of its words to training.
+share some by hash; within a shared class a word is as likely as its count in the
+corpus says. Those counts are a table that grows with the corpus, so documents are
+joined with it by word.
 """
 
 from __future__ import annotations
 
+import itertools
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.common import written
@@ -37,6 +41,10 @@ BATCH, RATE = 128, 0.05
 # Positions scored at a time, and words that a task remembers.
 CHUNK = 8192
 REMEMBERED = 300_000
+# Uses that smoothing adds to every word of a shared class, and to one unseen word.
+SMOOTHING = 0.5
+# Words and documents from which a block is joined with the counts.
+BLOCK_WORDS = 1_000_000
 
 
 def shared_class(word: str) -> int:
@@ -45,7 +53,7 @@ def shared_class(word: str) -> int:
 
 @dataclass
 class Vocabulary:
-    """Classes of the frequent words, and the log-probability of a word within each class."""
+    """Classes of the frequent words, and the log-probability of an unseen word within each class."""
 
     own: dict[str, int]
     within: np.ndarray
@@ -124,16 +132,21 @@ def word_counts(docs: DataFrame) -> DataFrame:
         if uses:
             yield pd.DataFrame({"word": list(uses), "uses": list(uses.values())})
 
-    return docs.select("text").mapInPandas(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    counts = docs.select("text").mapInPandas(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    return written(counts, "lm-words")
 
 
-def vocabulary(docs: DataFrame) -> Vocabulary:
-    counts = written(word_counts(docs), "lm-words")
+def vocabulary(docs: DataFrame, counts: DataFrame | None = None) -> Vocabulary:
+    """The vocabulary of ``docs``; ``counts`` are their word counts, if known already."""
+    counts = word_counts(docs) if counts is None else counts
     frequent = [r[0] for r in counts.orderBy(F.desc("uses"), "word").limit(OWN_CLASSES).collect()]
-    others = counts.agg(F.count("*")).first()[0] - len(frequent)
+    # As in shared_class.
+    shared = F.crc32(F.col("word").cast("binary")) % SHARED_CLASSES
+    sizes = counts.where(~F.col("word").isin(frequent)).groupBy(shared.alias("shared")).agg(
+        F.sum("uses").alias("uses"), F.count("*").alias("words")).collect()
     within = np.zeros(CLASSES)
-    # The hash spreads words evenly over the shared classes.
-    within[OWN_CLASSES:] = -np.log(max(1.0, others / SHARED_CLASSES))
+    for row in sizes:
+        within[OWN_CLASSES + row["shared"]] = np.log(SMOOTHING / (row["uses"] + SMOOTHING * (row["words"] + 1)))
     return Vocabulary({word: n for n, word in enumerate(frequent)}, within)
 
 
@@ -190,7 +203,10 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = TRAINING_ROUNDS) ->
 
 
 def log_likelihood(text: str | None, words: Vocabulary, model: WindowNetwork) -> tuple[int, float]:
-    """Number of words and the sum of their log-probabilities, each from both sides."""
+    """Number of words and the sum of their log-probabilities, each from both sides.
+
+    Words of shared classes count as unseen; ``seen_gain`` is what their uses add.
+    """
     classes = words.classes(words_of(text))
     around, total = padded(classes), float(words.within[classes].sum())
     for start in range(0, len(classes), CHUNK):
@@ -199,6 +215,53 @@ def log_likelihood(text: str | None, words: Vocabulary, model: WindowNetwork) ->
     return len(classes), total
 
 
+def seen_gain(uses: Column) -> Column:
+    """Log-probability that a word of a shared class has over an unseen one.
+
+    Rounded to a binary fraction, so that sums don't depend on their order.
+    """
+    return F.round(F.log1p(uses / SMOOTHING) * 2 ** 20) / 2 ** 20
+
+
+class Block:
+    """Scored documents and, for each of their words in shared classes, where it occurs."""
+
+    SCHEMA = ("block long, word string, places array<int>, "
+              "doc_id array<long>, n_words array<long>, log_likelihood array<double>")
+
+    def __init__(self) -> None:
+        self.documents: list[tuple[int | None, int, float]] = []
+        self.numbers: defaultdict[str, int] = defaultdict(itertools.count().__next__)
+        self.uses: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, doc_id: int | None, text: str | None, words: Vocabulary, model: WindowNetwork) -> None:
+        self.documents.append((doc_id, *log_likelihood(text, words, model)))
+        self.uses.append(np.array([self.numbers[w] for w in words_of(text) if w not in words.own], dtype=np.int64))
+        self.size += 1 + self.documents[-1][1]
+
+    def rows(self, block: int) -> pa.RecordBatch:
+        """One row per word with the places of its uses, and a last one with the documents."""
+        uses = np.concatenate(self.uses)
+        places = np.repeat(np.arange(len(self.uses)), [len(u) for u in self.uses])[np.argsort(uses, kind="stable")]
+        ends = np.cumsum(np.bincount(uses, minlength=len(self.numbers)))
+        columns = [pa.array(np.full(len(ends) + 1, block)), pa.array([*self.numbers, None], pa.string()),
+                   pa.ListArray.from_arrays(pa.array([0, *ends, len(uses)], pa.int32()), pa.array(places, pa.int32()))]
+        last = pa.array([0] * (len(ends) + 1) + [len(self.documents)], pa.int32())
+        for values, kind in zip(zip(*self.documents), (pa.int64(), pa.int64(), pa.float64())):
+            columns.append(pa.ListArray.from_arrays(last, pa.array(values, kind)))
+        return pa.RecordBatch.from_arrays(columns, ["block", "word", "places", "doc_id", "n_words", "log_likelihood"])
+
+
+def with_gains(block: pa.Table) -> pa.Table:
+    """The documents of a block, with the gains of their words added."""
+    doc_id, n_words, sums = (pc.list_flatten(block[c]) for c in ("doc_id", "n_words", "log_likelihood"))
+    gains = np.repeat(block["gain"].to_numpy(), pc.list_value_length(block["places"]).to_numpy())
+    sums = sums.to_numpy() + np.bincount(pc.list_flatten(block["places"]).to_numpy(), gains, len(sums))
+    return pa.table({"doc_id": doc_id, "n_words": n_words, "log_likelihood": sums,
+                     "score": sums / np.maximum(n_words.to_numpy(), 1)})
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Train on ``docs`` and score each whole text.
 
@@ -207,16 +270,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
     word. NULL and wordless texts have no words and score 0; repeated rows get
     equal scores; an empty table gives an empty result.
     """
-    words = vocabulary(docs)
+    counts = word_counts(docs)
+    words = vocabulary(docs, counts)
     shared = docs.sparkSession.sparkContext.broadcast((words, train(docs, words).weights))
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, weights = shared.value
-        model = WindowNetwork(weights)
+        model, block = WindowNetwork(weights), Block()
+        number = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            sums = [log_likelihood(text, words, model) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": [n for n, _ in sums],
-                                "log_likelihood": [s for _, s in sums], "score": [s / max(n, 1) for n, s in sums]})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        scored, "doc_id long, n_words long, log_likelihood double, score double")
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+                block.add(doc_id, text, words, model)
+                if block.size >= BLOCK_WORDS:
+                    yield block.rows(next(number))
+                    block = Block()
+        if block.documents:
+            yield block.rows(next(number))
+
+    blocks = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, Block.SCHEMA), "lm-blocks")
+    gains = counts.select("word", seen_gain(F.col("uses")).alias("gain"))
+    return (blocks.join(gains, "word", "left").drop("word").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
+            .groupBy("block").applyInArrow(with_gains, "doc_id long, n_words long, log_likelihood double, score double"))
