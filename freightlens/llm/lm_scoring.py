@@ -7,7 +7,7 @@ steps, as usual for large vocabularies: the network gives the probability of a
 word's class, where every frequent word is a class of its own and all others
 share some by hash; within a shared class a word is as likely as its count in the
 corpus says. Those counts are a table that grows with the corpus, so documents are
-joined with it by word.
+joined with it by word. The network learns from every word of every document once.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ CLASSES = OWN_CLASSES + SHARED_CLASSES
 PADDING = CLASSES
 SIDE = 2
 EMBEDDING, HIDDEN = 16, 32
-# One word in so many is masked and learnt from, in every document.
-TRAINING_STEP = 32
 TRAINING_ROUNDS = 2
 BATCH, RATE = 128, 0.05
-# Positions scored at a time, and words that a task remembers.
-CHUNK = 8192
+# Steps whose words are mixed, so that each learns from several documents.
+MIXED_STEPS = 64
+# Positions scored at a time, few enough for the processor's cache, and words that a task remembers.
+CHUNK = 256
 REMEMBERED = 300_000
 # Uses that smoothing adds to every word of a shared class, and to one unseen word.
 SMOOTHING = 0.5
@@ -98,8 +98,8 @@ class WindowNetwork:
         error[np.arange(len(words)), words] -= 1
         error /= len(words)
         back = (error @ outer.T) * (1 - hidden ** 2)
-        into = np.zeros_like(embedding)
-        np.add.at(into, around, (back @ inner.T).reshape(*around.shape, EMBEDDING))
+        cells = around.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
+        into = np.bincount(cells.ravel(), (back @ inner.T).ravel(), embedding.size).reshape(embedding.shape)
         slopes = (into, seen.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))
         for weight, square, slope in zip(self.weights, self.squares, slopes):
             square += slope ** 2
@@ -150,8 +150,24 @@ def vocabulary(docs: DataFrame, counts: DataFrame | None = None) -> Vocabulary:
     return Vocabulary({word: n for n, word in enumerate(frequent)}, within)
 
 
+def examples(texts: Iterator[str | None], words: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Surroundings and classes of all words of the texts, at most ``BATCH`` at a time."""
+    around, masked, waiting, end = [], [], 0, object()
+    for text in itertools.chain(texts, [end]):
+        if text is not end:
+            masked.append(words.classes(words_of(text)))
+            around.append(windows(padded(masked[-1]), np.arange(len(masked[-1])) + SIDE))
+            waiting += len(masked[-1])
+        if waiting >= MIXED_STEPS * BATCH or text is end and waiting:
+            all_around, all_masked = np.concatenate(around), np.concatenate(masked)
+            steps = -(-waiting // BATCH)
+            for step in range(steps):
+                yield all_around[step::steps], all_masked[step::steps]
+            around, masked, waiting = [], [], 0
+
+
 def train(docs: DataFrame, words: Vocabulary, rounds: int = TRAINING_ROUNDS) -> WindowNetwork:
-    """Train on every document: tasks learn from their own, and their weights are averaged.
+    """Train on every word of every document: tasks learn from their own, and their weights are averaged.
 
     Each round covers its share of the documents and starts from the average.
     """
@@ -163,22 +179,9 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = TRAINING_ROUNDS) ->
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words, weights = start.value
             own, learnt = WindowNetwork([w.copy() for w in weights]), 0
-            around, masked, waiting = [], [], 0
-            for batch in batches:
-                for number, text in enumerate(batch["text"]):
-                    classes = words.classes(words_of(text))
-                    at = np.arange((len(classes) + number) % TRAINING_STEP % max(1, len(classes)), len(classes),
-                                   TRAINING_STEP)
-                    around.append(windows(padded(classes), at + SIDE))
-                    masked.append(classes[at])
-                    waiting += len(at)
-                    if waiting >= BATCH:
-                        own.learn(np.concatenate(around), np.concatenate(masked))
-                        learnt += waiting
-                        around, masked, waiting = [], [], 0
-            if waiting:
-                own.learn(np.concatenate(around), np.concatenate(masked))
-                learnt += waiting
+            for around, masked in examples((text for batch in batches for text in batch["text"]), words):
+                own.learn(around, masked)
+                learnt += len(masked)
             flat = np.concatenate([w.ravel() for w in own.weights]) * learnt
             yield pd.DataFrame({"words": [learnt], "weights": [flat.astype(float)]})
 
