@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,10 +25,12 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 ASSIGNED_LENGTH = 12
 KINDS = ("assign", "access", "hex", "novel")
 
-# Words that make the strings after them worth measuring.
+# Words that make the strings around them worth measuring, and how many characters away.
 SENSITIVE = ("password", "passwd", "secret", "token", "api_key", "apikey", "credential", "private", "bearer", "auth")
-CANDIDATE = re.compile(rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,40}}?(?<![\w+/=.-])"
-                       r"(?=[A-Za-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[A-Za-z])([\w+/=.-]{12,})", re.IGNORECASE | re.ASCII)
+NEAR = 100
+SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
+# A string to measure, without the name that it is assigned to.
+CANDIDATE = re.compile(r"(?<![\w+/=.-])(?:[A-Za-z_.-]+=)?([\w+/=.-]{12,})", re.ASCII)
 # Identifiers that the compressor knows beforehand.
 IDENTIFIERS = (
     "access account address admin api application argument array authorization base64 bearer boolean buffer cache "
@@ -43,6 +46,10 @@ IDENTIFIERS = (
     "undefined update username utf-8 value variable version virtual window www.example.com 0123456789 "
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 CONTEXT_CHARS = 400
+# Put before every context: a short one alone would be stored as it is, and a
+# string that makes coding it worthwhile would get the credit for that.
+PROSE = ("When it rains on Monday, Jack and five of his quick friends walk home by the old mill; they buy bread, "
+         "fix a lazy clock, drink some coffee, and give the dog what is left. No van or zebra ever jumps over them. ")
 # Marginal bytes per byte from which a string counts as incompressible: random
 # letters and digits measure 0.75 to 1.1, identifiers mostly under 0.7.
 NOVELTY = 0.75
@@ -70,18 +77,22 @@ class NoveltyMeter:
         self.size = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
 
     def __call__(self, before: str, candidate: str, after: str) -> float:
-        around = (after + before).encode("utf-8", "replace")
+        around = (PROSE + after + before).encode("utf-8", "replace")
         own = candidate.encode("utf-8", "replace")
         return (len(self.size.compress(around + own)) - len(self.size.compress(around))) / len(own)
 
 
 def novel_spans(text: str, meter: NoveltyMeter, taken: list[Span]) -> list[Span]:
-    """Incompressible strings near sensitive words, outside the spans already ``taken``."""
+    """Incompressible strings within ``NEAR`` characters of a sensitive word, outside the spans already ``taken``."""
     low, found = text.lower(), []
     if not any(word in low for word in SENSITIVE):
         return found
+    words = [m.span() for m in SENSITIVE_WORD.finditer(text)]
     for match in CANDIDATE.finditer(text):
         start, end = match.span(1)
+        nearest = bisect_left(words, start - NEAR, key=lambda w: w[1])
+        if nearest == len(words) or words[nearest][0] > end + NEAR:
+            continue
         if not any(start < e and s < end for s, e, _ in taken) and meter(
                 text[max(0, start - CONTEXT_CHARS):start], match[1], text[end:end + CONTEXT_CHARS]) >= NOVELTY:
             found.append((start, end, "novel"))
