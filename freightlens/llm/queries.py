@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.llm import (
-    exact_top_k, lm_scoring, mixing, packing, projected_search, repeated_text, secret_scan, simhash, toxicity,
-    url_templates,
+    exact_top_k, lm_scoring, mixing, packing, personal_data, projected_search, ranked_search, repeated_text,
+    secret_scan, simhash, toxicity, url_templates, whitening,
 )
 from freightlens.llm.common import read_table
 
@@ -60,3 +60,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and near-duplicate group."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document, by form and by the words before it."""
+    return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened principal components of every vector."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the terms of each benchmark item best."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
