@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.plans import (
-    analytics, charges, hierarchy, history, items, migration, planning, quality, reconcile, release, report,
+    analytics, calendar, charges, hierarchy, history, items, migration, planning, quality, reconcile, release, report,
 )
 from freightlens.streaming import current as stream_current
 from freightlens.streaming import totals as stream_totals
@@ -44,7 +44,7 @@ JOBS: dict[str, Job] = {
         report.proxy_expansion, report.quarter_region_leg_costs, report.main_branch_totals,
         report.deployment_mix_totals, report.freight_rollup, report.freight_report,
         report.report_publish, report.inbound_outbound_report,
-        migration.fiscal_calendar_attach, migration.ship_point_type_backfill,
+        calendar.fiscal_calendar_attach, calendar.quarter_cutoff_audit, migration.ship_point_type_backfill,
         stream_current.stream_current_charges, stream_totals.stream_quarter_totals,
     )
 }

@@ -1,7 +1,5 @@
-"""Jobs the model migration needs beyond the report: calendar and ship-point gaps.
+"""Closing ship-point gaps that the model migration left.
 
-``fiscal_calendar_attach`` derives the fiscal period of each charge from a
-date and a fiscal calendar instead of trusting precomputed labels.
 ``ship_point_type_backfill`` fills missing ship-point types from a ship-point
 master and re-applies the direct-to-retail override.
 """
@@ -9,93 +7,18 @@ master and re-applies the direct-to-retail override.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightlens import config
 from freightlens.operators import rules
-from freightlens.plans.base import classified, current
+from freightlens.plans.base import classified
 from freightlens.sources.tables import load_charges, read_table
 
-# Calendar month in which a fiscal year starts; FY26 starts in October 2025.
-FISCAL_YEAR_START_MONTH = 10
-# The region whose calendar applies to every row.
-CALENDAR_REGION = "AMR"
-# Date in the quarter treated as current (relative quarter 0).
-DEFAULT_CALENDAR_AS_OF = date(2026, 8, 15)
 # Ship-point origins that turn a DIRECT ship point into a retail store.
 RETAIL_ORIGINS = ("IDL", "SFS")
 
 
-def fiscal_fields(day, first_month: int = FISCAL_YEAR_START_MONTH) -> dict[str, F.Column]:
-    """Fiscal year number, quarter number and quarter index of a date column."""
-    month = F.month(day)
-    shifted = F.pmod(month - F.lit(first_month), F.lit(12))
-    year = F.year(day) + F.when(month >= first_month, 1).otherwise(0)
-    quarter = (F.floor(shifted / 3) + 1).cast("int")
-    return {"fy": year.cast("int"), "fq": quarter, "idx": (year * 4 + quarter - 1).cast("int")}
-
-
-def fiscal_calendar(dates: DataFrame, date_col: str, region: str = CALENDAR_REGION,
-                    first_month: int = FISCAL_YEAR_START_MONTH) -> DataFrame:
-    """One calendar row per month spanned by ``dates``: region, month, fiscal year and quarter.
-
-    Columns: ``region``, ``month``, ``cal_fiscal_year`` (``FY26``),
-    ``cal_fiscal_quarter`` (``Q4``) and ``quarter_index`` (quarters since year 0).
-
-    The months come from the data's own first and last date, so the calendar
-    covers exactly the period the rows need; it has one row per month.
-    """
-    bounds = dates.agg(F.trunc(F.min(date_col), "month").alias("lo"),
-                       F.trunc(F.max(date_col), "month").alias("hi"))
-    months = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    f = fiscal_fields(F.col("month"), first_month)
-    return months.select(
-        F.lit(region).alias("region"), "month",
-        F.concat(F.lit("FY"), F.lpad((f["fy"] % 100).cast("string"), 2, "0")).alias("cal_fiscal_year"),
-        F.concat(F.lit("Q"), f["fq"].cast("string")).alias("cal_fiscal_quarter"),
-        f["idx"].alias("quarter_index"))
-
-
-def attach_calendar(df: DataFrame, calendar: DataFrame, date_col: str, as_of: date,
-                    region: str = CALENDAR_REGION,
-                    first_month: int = FISCAL_YEAR_START_MONTH) -> DataFrame:
-    """Attach one region's fiscal period to every row by month, with the relative quarter.
-
-    The calendar is an equi-join on the month of ``date_col``; the relative quarter counts quarters from ``as_of``.
-    """
-    cal = calendar.filter(F.col("region") == region).drop("region")
-    joined = df.withColumn("_month", F.trunc(F.col(date_col), "month")).join(
-        cal, F.col("_month") == F.col("month"), "left").drop("_month", "month")
-    current_idx = fiscal_fields(F.lit(as_of), first_month)["idx"]
-    return (joined
-            .withColumn("cal_fiscal_qtr_year", F.concat_ws(" ", "cal_fiscal_quarter", "cal_fiscal_year"))
-            .withColumn("relative_quarter", (F.col("quarter_index") - current_idx).cast("int"))
-            .drop("quarter_index"))
-
-
-def fiscal_calendar_attach(spark: SparkSession, source_dir: str,
-                           as_of: date = DEFAULT_CALENDAR_AS_OF) -> DataFrame:
-    """Current charges with the fiscal period of their date and the relative quarter.
-
-    The ship date comes from the deliveries; where it is unknown, the day the
-    delivery's first charge was loaded stands in for it, which late loads do not
-    move. Stored labels are kept beside the derived ones for comparison.
-    """
-    first_loads = (load_charges(spark, source_dir).groupBy("delivery_id")
-                   .agg(F.to_date(F.min("loaded_at")).alias("first_load")))
-    shipped = read_table(spark, source_dir, "deliveries").select("delivery_id", "ship_date")
-    load_dates = (first_loads.join(shipped, "delivery_id", "left")
-                  .select("delivery_id", F.coalesce("ship_date", "first_load").alias("ship_date")))
-    charges = current(spark, source_dir).join(load_dates, "delivery_id", "left")
-    calendar = fiscal_calendar(load_dates, "ship_date")
-    out = attach_calendar(charges, calendar, "ship_date", as_of)
-    return out.select(*config.CHARGE_KEY, "ship_date", "cal_fiscal_year", "cal_fiscal_quarter",
-                      "cal_fiscal_qtr_year", "relative_quarter", "fiscal_qtr_year", "rolling_quarter")
-
-
 def ship_point_master(charges: DataFrame) -> DataFrame:
     """Ship-point master derived from charge rows: each code's most frequent stored type.
 

@@ -80,7 +80,7 @@ def _strings(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-# Declared schemas of the hierarchy, the lookups and the legacy model; reading
+# Declared schemas of all tables; reading
 # with them skips schema inference and fixes the types a job relies on.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "charges": CHARGES_SCHEMA,
@@ -94,6 +94,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "proxies": _strings("from_country", "to_country", "to_region"),
     "legacy_members": _strings("product_id", "group_code", "hierarchy"),
     "legacy_groups": _strings("group_code", "hierarchy", "category", "group_name"),
+    "deliveries": T.StructType([T.StructField("delivery_id", _S), T.StructField("ship_date", T.DateType())]),
+    "ship_points": _strings("ship_point", "ship_point_type", "origin"),
+    "fiscal_calendar": T.StructType([
+        T.StructField("region", _S), T.StructField("calendar_date", T.DateType()),
+        T.StructField("fiscal_year", T.IntegerType()), T.StructField("fiscal_quarter", T.IntegerType())]),
     "legacy_items": T.StructType([T.StructField(n, t, True) for n, t in LEGACY_ITEM_COLUMNS]),
 }
 

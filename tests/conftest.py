@@ -11,7 +11,8 @@ from decimal import Decimal
 import pytest
 
 TABLES = ("charges", "group_members", "group_scopes", "group_defs", "carriers", "programs",
-          "countries", "origins", "proxies", "legacy_members", "legacy_groups", "legacy_items")
+          "countries", "origins", "proxies", "legacy_members", "legacy_groups", "legacy_items",
+          "deliveries", "ship_points", "fiscal_calendar")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

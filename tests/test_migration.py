@@ -1,53 +1,11 @@
-"""Fiscal calendar and ship-point backfill, against brute force and hand-worked cases."""
+"""Ship-point backfill against hand-worked cases."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
-from pyspark.sql import functions as F
-
-from freightlens.plans.migration import (
-    attach_calendar, backfill, fiscal_calendar, fiscal_calendar_attach, ship_point_master,
-)
-from conftest import data_dir
+from freightlens.plans.migration import backfill, ship_point_master
 from rows import charges, row
 
 
-def brute_force_label(day: date, first_month: int = 10) -> tuple[str, str, int]:
-    """Fiscal year label, quarter label and absolute quarter index, by counting months."""
-    fy = day.year + (1 if day.month >= first_month else 0)
-    months_in = (day.month - first_month) % 12
-    q = months_in // 3 + 1
-    return f"FY{fy % 100:02d}", f"Q{q}", fy * 4 + q - 1
-
-
-def test_calendar_matches_brute_force_for_every_day(spark):
-    days = [date(2023, 1, 1) + timedelta(days=i) for i in range(0, 365 * 5, 1)]
-    df = spark.createDataFrame([(d,) for d in days], "ship_date date")
-    as_of = date(2026, 8, 15)
-    out = attach_calendar(df, fiscal_calendar(df, "ship_date"), "ship_date", as_of).collect()
-    _, _, now = brute_force_label(as_of)
-    for r in out:
-        fy, fq, idx = brute_force_label(r.ship_date)
-        assert (r.cal_fiscal_year, r.cal_fiscal_quarter) == (fy, fq), r
-        assert r.cal_fiscal_qtr_year == f"{fq} {fy}"
-        assert r.relative_quarter == idx - now
-
-
-def test_known_quarters():
-    assert brute_force_label(date(2025, 10, 1))[:2] == ("FY26", "Q1")
-    assert brute_force_label(date(2026, 9, 30))[:2] == ("FY26", "Q4")
-    assert brute_force_label(date(2024, 12, 31))[:2] == ("FY25", "Q1")
-
-
-def test_calendar_attach_covers_every_current_charge(spark):
-    out = fiscal_calendar_attach(spark, data_dir("sf0.001"))
-    assert out.filter(F.col("cal_fiscal_quarter").isNull()).count() == 0
-    # Rows loaded in the quarter of the audit date are relative quarter 0.
-    r = out.filter(F.col("ship_date") == date(2026, 8, 1)).select("relative_quarter").distinct().collect()
-    assert all(x.relative_quarter == 0 for x in r)
-
-
 def test_master_takes_most_frequent_type_and_greatest_on_ties(spark):
     df = charges(spark,
                  row(ship_point="S1", raw_ship_point_type="hub", leg_type="FL"),

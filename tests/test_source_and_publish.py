@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,13 +94,3 @@ def test_backfill_leaves_typed_items_as_they_are(spark):
     changed = after.join(before, ["delivery_id", "item_nr", "product_id"]).where(
         ~F.col("deployment").eqNullSafe(F.col("backfilled_deployment")))
     assert after.count() > 0 and changed.count() == 0
-
-
-def test_late_loads_do_not_move_a_charge_to_a_later_quarter(spark):
-    folder = tempfile.mkdtemp(prefix="freightlens-test-")
-    charges(spark, row(loaded_at=datetime(2026, 6, 20)), row(loaded_at=datetime(2026, 8, 2), accrual_usd=1),
-            row(delivery_id="D2")).write.parquet(f"{folder}/charges.parquet")
-    spark.createDataFrame([("D2", date(2026, 1, 5))], "delivery_id string, ship_date date").write.parquet(
-        f"{folder}/deliveries.parquet")
-    got = {r.delivery_id: r.ship_date for r in migration.fiscal_calendar_attach(spark, folder).collect()}
-    assert got == {"D1": date(2026, 6, 20), "D2": date(2026, 1, 5)}
