@@ -45,9 +45,15 @@ def drift_rows(actual: T.StructType,
 
 def schema_drift(spark: SparkSession, schemas: Sequence[T.StructType],
                  expected: Sequence[tuple[str, T.DataType]] = CHARGES_COLUMNS) -> DataFrame:
-    """One row per column that is missing, added or retyped in any of a table's ``schemas``."""
-    rows = dict.fromkeys(row for schema in schemas for row in drift_rows(schema, expected))
-    return spark.createDataFrame(list(rows), DRIFT_SCHEMA)
+    """One row per column that is missing, added or retyped in any of a table's ``schemas``.
+
+    Where files differ from each other, missing comes before retyped.
+    """
+    found: dict[str, tuple] = {}
+    for row in sorted((row for schema in schemas for row in drift_rows(schema, expected)),
+                      key=lambda row: ("missing", "type_changed", "added").index(row[1])):
+        found.setdefault(row[0].lower(), row)
+    return spark.createDataFrame(list(found.values()), DRIFT_SCHEMA)
 
 
 def require_columns(source: DataFrame | T.StructType,

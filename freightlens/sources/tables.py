@@ -7,16 +7,22 @@ job does not use and pushes filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from freightlens.schemas import CHARGES_NAMES, TABLE_SCHEMAS
+from freightlens.sources.footers import one_per_layout
 from freightlens.sources.schema_check import require_columns
 
 LOOKUPS = ("group_members", "group_scopes", "group_defs", "carriers",
            "programs", "countries", "origins", "proxies")
 LEGACY = ("legacy_members", "legacy_groups", "legacy_items")
 
+# Schemas that are read at the same time where a table's files differ.
+FOOTER_READERS = 16
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -46,13 +52,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stored_schemas(spark: SparkSession, source_dir: str, name: str) -> list[StructType]:
-    """The different schemas stored in a table's files; reads footers only."""
-    found: list[StructType] = []
-    for file in sorted(spark.read.parquet(table_path(source_dir, name)).inputFiles()):
-        schema = spark.read.parquet(file).schema
-        if schema not in found:
-            found.append(schema)
-    return found
+    """The different schemas stored in a table's files; reads footers only, many at a time."""
+    root = table_path(source_dir, name)
+    table = spark.read.parquet(root)
+    files = table.inputFiles()
+    if len(files) < 2:
+        return [table.schema]
+    reader = spark.read.option("basePath", root)
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda file: reader.parquet(file).schema, one_per_layout(spark, files)))
+    return [schema for n, schema in enumerate(schemas) if schema not in schemas[:n]]
 
 
 def load_charges(spark: SparkSession, source_dir: str) -> DataFrame:

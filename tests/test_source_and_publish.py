@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, spark_rows
 from freightlens.operators.summary import publish
 from freightlens.plans import base, charges as charge_jobs, migration, quality, release, report
+from freightlens.sources import footers
 from freightlens.sources.tables import load_charges
 from freightlens.streaming.totals import stream_totals
 from rows import charges, row
@@ -29,6 +30,33 @@ def test_a_column_missing_in_one_file_stops_every_job(spark):
     assert found == [("accrual_usd", "missing")]
 
 
+def test_many_files_are_checked_together(spark):
+    folder = tempfile.mkdtemp(prefix="freightlens-test-")
+    path = os.path.join(folder, "charges.parquet")
+    charges(spark, *[row(delivery_id=f"D{n}") for n in range(300)]).repartition(300).write.parquet(path)
+    files = spark.read.parquet(path).inputFiles()
+    assert len(files) > 100 and footers.one_per_layout(spark, files) == [min(files)]
+    assert load_charges(spark, folder).count() == 300
+    # One file of another type and one without the column: the column is reported once.
+    changed = charges(spark, row()).withColumn("quantity", F.lit(1))
+    changed.coalesce(1).write.mode("append").parquet(path)
+    changed.drop("quantity").withColumn("extra", F.lit(1)).coalesce(1).write.mode("append").parquet(path)
+    found = [tuple(r) for r in charge_jobs.charge_schema_check(spark, folder).collect()]
+    assert sorted(found) == [("extra", "added", None, "int"), ("quantity", "missing", "bigint", None)]
+    with pytest.raises(ValueError, match="quantity"):
+        load_charges(spark, folder)
+
+
+def test_partition_columns_count_as_stored(spark):
+    folder = tempfile.mkdtemp(prefix="freightlens-test-")
+    charges(spark, row(), row(rolling_quarter=-1)).write.partitionBy("rolling_quarter").parquet(f"{folder}/charges.parquet")
+    assert load_charges(spark, folder).count() == 2 and charge_jobs.charge_schema_check(spark, folder).count() == 0
+
+
+def test_a_store_that_only_spark_opens_is_left_to_spark():
+    assert footers.footer_layout("viewfs://cluster/part-0.parquet") == "viewfs://cluster/part-0.parquet"
+
+
 def test_failed_publishing_keeps_the_previous_report(spark):
     publish(spark, spark.range(3), "kept_report", ["id"])
     broken = spark.range(5).select(F.when(F.col("id") < 9, F.raise_error(F.lit("broken"))).cast("long").alias("id"))
