@@ -84,6 +84,3 @@ DATASET_TAG = "V2"
 
 # Tolerance of the leg-cost additivity check, in USD.
 COST_TOLERANCE = "0.01"
-
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000

@@ -1,10 +1,10 @@
 """Lookup enrichment of pivoted items.
 
 Every lookup is a left join, so unmatched items stay with NULLs, and join
-semantics hold: a key listed k times multiplies the item k times. A lookup is
-broadcast only after its row count is checked against a bound; a larger
-lookup is joined with a shuffle instead, and adaptive execution may still
-pick a broadcast at runtime.
+semantics hold: a key listed k times multiplies the item k times. No join is
+hinted: Spark broadcasts a lookup whose files are small, and one that is
+computed first, like the product hierarchy, as soon as its measured size proves
+small. Larger ones are joined with a shuffle.
 """
 
 from __future__ import annotations
@@ -18,44 +18,8 @@ from freightlens import config
 from freightlens.functions.columns import null_safe_key
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap for a
-    large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def check_sizes(dfs: dict[str, DataFrame], max_rows: int = config.BROADCAST_MAX_ROWS
-                ) -> dict[str, bool]:
-    """``fits_broadcast`` for several lookups, counted together in one Spark job."""
-    if not dfs:
-        return {}
-    names = list(dfs)
-    probes = [dfs[n].limit(max_rows + 1).select(F.lit(i).alias("_lookup"))
-              for i, n in enumerate(names)]
-    union = probes[0]
-    for p in probes[1:]:
-        union = union.unionByName(p)
-    counts = {r["_lookup"]: r["_rows"] for r in
-              union.groupBy("_lookup").agg(F.count(F.lit(1)).alias("_rows")).collect()}
-    return {n: counts.get(i, 0) <= max_rows for i, n in enumerate(names)}
-
-
-def sized(df: DataFrame, fits: bool | None = None,
-          max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven within the bound.
-
-    ``fits`` is the outcome of an earlier check; when None, ``df`` is counted.
-    """
-    if fits is None:
-        fits = fits_broadcast(df, max_rows)
-    return F.broadcast(df) if fits else df
-
-
 def lookup(items: DataFrame, dim: DataFrame, on: Sequence[tuple[Column | str, str]],
-           columns: dict[str, str], fits: bool | None = None) -> DataFrame:
+           columns: dict[str, str]) -> DataFrame:
     """Left-join ``dim`` to ``items``, adding ``columns`` (dim name -> new name).
 
     ``on`` pairs an item-side key (name or expression) with a dim column.
@@ -71,44 +35,43 @@ def lookup(items: DataFrame, dim: DataFrame, on: Sequence[tuple[Column | str, st
         cond = c if cond is None else cond & c
     # The dim's key columns stay as uniquely named extras; callers select what
     # they need and Catalyst prunes the rest.
-    return items.join(sized(picked, fits), cond, "left")
+    return items.join(picked, cond, "left")
 
 
 def flag_membership(items: DataFrame, dim: DataFrame, item_col: str, dim_col: str,
-                    name: str, fits: bool | None = None) -> DataFrame:
+                    name: str) -> DataFrame:
     """Add ``name`` = 1 when the dim lists ``item_col``, else 0, with join semantics.
 
     A value listed twice gives the item twice, as a left join does.
     """
     picked = dim.select(F.col(dim_col).alias(f"_{name}_member"), F.lit(1).alias(name))
-    joined = items.join(sized(picked, fits), F.col(item_col) == F.col(f"_{name}_member"), "left")
+    joined = items.join(picked, F.col(item_col) == F.col(f"_{name}_member"), "left")
     return joined.fillna(0, subset=[name])
 
 
 def is_listed(items: DataFrame, dim: DataFrame, item_col: str, dim_col: str,
-              name: str, fits: bool | None = None) -> DataFrame:
+              name: str) -> DataFrame:
     """Add boolean ``name``: the dim lists ``item_col``. Repeats in the dim count once."""
     listed = dim.select(F.col(dim_col).alias("_member")).distinct().withColumn("_hit", F.lit(True))
-    joined = items.join(sized(listed, fits), F.col(item_col) == F.col("_member"), "left")
+    joined = items.join(listed, F.col(item_col) == F.col("_member"), "left")
     return joined.withColumn(name, F.coalesce(F.col("_hit"), F.lit(False))).drop("_member", "_hit")
 
 
-def attach_product_group(items: DataFrame, groups: DataFrame, fits: bool | None = None) -> DataFrame:
-    return lookup(items, groups, [("product_id", "product_id")], {"product_group": "product_group"},
-                  fits)
+def attach_product_group(items: DataFrame, groups: DataFrame) -> DataFrame:
+    return lookup(items, groups, [("product_id", "product_id")], {"product_group": "product_group"})
 
 
-def attach_program(items: DataFrame, programs: DataFrame, fits: bool | None = None) -> DataFrame:
+def attach_program(items: DataFrame, programs: DataFrame) -> DataFrame:
     return lookup(items, programs, [("product_group", "product_group")],
-                  {"program_code": "program_code"}, fits)
+                  {"program_code": "program_code"})
 
 
-def attach_country(items: DataFrame, countries: DataFrame, fits: bool | None = None) -> DataFrame:
+def attach_country(items: DataFrame, countries: DataFrame) -> DataFrame:
     return lookup(items, countries, [("dest_country", "country")],
-                  {"forecast_country": "forecast_country", "forecast_dc": "forecast_dc"}, fits)
+                  {"forecast_country": "forecast_country", "forecast_dc": "forecast_dc"})
 
 
-def attach_origin(items: DataFrame, origins: DataFrame, fits: bool | None = None) -> DataFrame:
+def attach_origin(items: DataFrame, origins: DataFrame) -> DataFrame:
     """Forecast origin on (city, ship-point type).
 
     NULL types match each other and the text ``'NULL'``; NULL cities never match.
@@ -117,30 +80,24 @@ def attach_origin(items: DataFrame, origins: DataFrame, fits: bool | None = None
                          "forecast_origin")
     return lookup(items, dim, [("source_city", "source_city"),
                                (null_safe_key("ship_point_type"), "_spt_key")],
-                  {"forecast_origin": "forecast_origin"}, fits)
+                  {"forecast_origin": "forecast_origin"})
 
 
-def attach_known_carrier(items: DataFrame, carriers: DataFrame, fits: bool | None = None) -> DataFrame:
-    return flag_membership(items, carriers, "carrier_sg", "carrier", "known_carrier_flag", fits)
+def attach_known_carrier(items: DataFrame, carriers: DataFrame) -> DataFrame:
+    return flag_membership(items, carriers, "carrier_sg", "carrier", "known_carrier_flag")
 
 
-def enrich_items(items: DataFrame, groups: DataFrame, lookups: dict[str, DataFrame],
-                 fits: dict[str, bool] | None = None) -> DataFrame:
+def enrich_items(items: DataFrame, groups: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """All five enrichments: group, program, country, origin and known carrier.
 
     ``items`` must carry the cleaned dimensions, ``carrier_sg`` and
     ``ship_point_type``; ``groups`` is the flattened product hierarchy.
-    ``fits`` holds earlier size checks by name (``groups`` and the lookup
-    names); without it all six are counted in one job.
     """
-    if fits is None:
-        fits = check_sizes({"groups": groups, **{k: lookups[k] for k in
-                                                 ("programs", "countries", "origins", "carriers")}})
-    out = attach_product_group(items, groups, fits.get("groups"))
-    out = attach_program(out, lookups["programs"], fits.get("programs"))
-    out = attach_country(out, lookups["countries"], fits.get("countries"))
-    out = attach_origin(out, lookups["origins"], fits.get("origins"))
-    return attach_known_carrier(out, lookups["carriers"], fits.get("carriers"))
+    out = attach_product_group(items, groups)
+    out = attach_program(out, lookups["programs"])
+    out = attach_country(out, lookups["countries"])
+    out = attach_origin(out, lookups["origins"])
+    return attach_known_carrier(out, lookups["carriers"])
 
 
 def exclude_groups(items: DataFrame, names: Sequence[str] = config.EXCLUDED_GROUPS,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from freightlens import config
 from freightlens.operators.current import current_charges
-from freightlens.operators.enrich import check_sizes, enrich_items
+from freightlens.operators.enrich import enrich_items
 from freightlens.operators.hierarchy import legacy_product_groups, product_groups
 from freightlens.operators.pivot import pivot_items
 from freightlens.operators.rules import classify_mix, classify_routes, classify_ship_points
@@ -103,11 +103,15 @@ def items(spark: SparkSession, source_dir: str, fields: Sequence[str] | None = N
     return pivot_items(scoped(spark, source_dir, directions=directions), fields)
 
 
+def classify_items(rows: DataFrame) -> DataFrame:
+    """Pivoted items with ship-point type, deployment, mode, channel and transfer type."""
+    return classify_routes(classify_ship_points(rows))
+
+
 def classified(spark: SparkSession, source_dir: str,
                directions: Sequence[str] | None = config.DIRECTIONS) -> DataFrame:
     """Items with every pivoted field, ship-point type, deployment, mode, channel and transfer type."""
-    out = classify_ship_points(items(spark, source_dir, directions=directions))
-    return classify_routes(out)
+    return classify_items(items(spark, source_dir, directions=directions))
 
 
 def hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,32 +129,29 @@ def legacy_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass
 class Lookups:
-    """The flattened hierarchy and the five lookups, with their size checks."""
+    """The flattened hierarchy and the five lookups."""
 
     groups: DataFrame
     tables: dict[str, DataFrame]
-    fits: dict[str, bool]
 
 
 def lookups(spark: SparkSession, source_dir: str) -> Lookups:
-    """Read the lookups and check all their sizes in one Spark job."""
-    groups = hierarchy(spark, source_dir)
-    tables = {name: read_table(spark, source_dir, name)
-              for name in ("programs", "countries", "origins", "carriers", "proxies")}
-    return Lookups(groups, tables, check_sizes({"groups": groups, **tables}))
+    return Lookups(hierarchy(spark, source_dir), {
+        name: read_table(spark, source_dir, name) for name in ("programs", "countries", "origins", "carriers", "proxies")})
 
 
-def enriched(spark: SparkSession, source_dir: str,
-             directions: Sequence[str] | None = config.DIRECTIONS,
-             lk: Lookups | None = None) -> DataFrame:
+def enrich(classified_items: DataFrame, lk: Lookups) -> DataFrame:
     """Classified items with all lookups attached and the mix rules applied.
 
     Join semantics hold: an item matching k rows of a lookup appears k times.
     """
-    lk = lk or lookups(spark, source_dir)
-    out = enrich_items(classified(spark, source_dir, directions=directions),
-                       lk.groups, lk.tables, lk.fits)
-    return classify_mix(out)
+    return classify_mix(enrich_items(classified_items, lk.groups, lk.tables))
+
+
+def enriched(spark: SparkSession, source_dir: str, directions: Sequence[str] | None = config.DIRECTIONS,
+             lk: Lookups | None = None) -> DataFrame:
+    """``enrich`` over the classified items of a folder."""
+    return enrich(classified(spark, source_dir, directions=directions), lk or lookups(spark, source_dir))
 
 
 # Reference SQL of the shared stages, for DuckDB over the same tables. Jobs

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from freightlens import config
 from freightlens.operators import quality
-from freightlens.operators.enrich import attach_product_group, sized
+from freightlens.operators.enrich import attach_product_group
 from freightlens.plans.base import (
     CURRENT_CTE, IN_SCOPE_CTE, classified, current, items, items_cte, lookups, scoped, with_ctes,
 )
@@ -101,7 +101,7 @@ def unmapped_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     lookup keys, then exploded into one entry per unmapped lookup.
     """
     lk = lookups(spark, source_dir)
-    base = attach_product_group(classified(spark, source_dir), lk.groups, lk.fits["groups"])
+    base = attach_product_group(classified(spark, source_dir), lk.groups)
 
     def shown(c):
         return F.coalesce(F.col(c), F.lit("NULL"))
@@ -113,7 +113,7 @@ def unmapped_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
             c = left == F.col(f"_{name}_{i}")
             cond = c if cond is None else cond & c
         hit = keyed.withColumn(f"_{name}_hit", F.lit(True))
-        out = rows.join(sized(hit, lk.fits[name]), cond, "left")
+        out = rows.join(hit, cond, "left")
         return out.drop(*[f"_{name}_{i}" for i in range(len(dim_keys))])
 
     origins = lk.tables["origins"].select("source_city",

@@ -88,7 +88,7 @@ def test_main_branch_totals_equal_item_totals_when_lookup_keys_are_unique(spark)
               "carriers": lk.tables["carriers"].dropDuplicates(["carrier"]),
               "proxies": lk.tables["proxies"]}
     groups = lk.groups.dropDuplicates(["product_id"])
-    rows = exclude_groups(base.enriched(spark, folder, lk=base.Lookups(groups, unique, lk.fits)))
+    rows = exclude_groups(base.enriched(spark, folder, lk=base.Lookups(groups, unique)))
     by_rows = {r.fiscal_quarter: r.units for r in
                rows.groupBy("fiscal_quarter").agg(F.sum("units").alias("units")).collect()}
     by_items = {r.fiscal_quarter: r.units for r in

@@ -137,10 +137,46 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark):
     from freightlens.plans import base
     from conftest import data_dir, spark_rows
 
-    folder = data_dir("sf0.001")
-    lk = base.lookups(spark, folder)
-    small = base.enriched(spark, folder, lk=lk)
-    assert all(lk.fits.values())
-    shuffled = base.enriched(spark, folder, lk=base.Lookups(lk.groups, lk.tables,
-                                                             {k: False for k in lk.fits}))
-    assert spark_rows(small) == spark_rows(shuffled)
+    small = spark_rows(base.enriched(spark, data_dir("sf0.001")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = base.enriched(spark, data_dir("sf0.001"))
+        assert spark_rows(shuffled) == small
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_original_rows_of_the_mix_totals_equal_the_main_totals(spark):
+    from freightlens.plans import report
+    from conftest import data_dir, spark_rows
+
+    folder = data_dir("sf0.01")
+    mixes = report.deployment_mix_totals(spark, folder)
+    original = mixes.filter("proxy_flag = 0").groupBy("fiscal_quarter").agg(
+        F.sum("units").alias("units"), F.sum("accrual_usd_total").alias("accrual_usd_total"))
+    assert spark_rows(original) == spark_rows(report.main_branch_totals(spark, folder).drop("rated_usd_total"))
+    copies = report.report_rows(spark, folder).filter("proxy_flag = 1").agg(F.sum("units")).first()[0]
+    assert copies == mixes.filter("proxy_flag = 1").agg(F.sum("units")).first()[0] > 0
+
+
+def test_no_job_runs_before_a_report(spark):
+    from freightlens.plans import report
+    from conftest import data_dir
+
+    group = "before-a-report"
+    spark.sparkContext.setJobGroup(group, "building the report")
+    report.rollup(report.rows_of_items(*classified_and_lookups(spark, data_dir("sf0.01"))))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("", "")
+
+
+def classified_and_lookups(spark, folder):
+    from freightlens.operators.current import current_charges
+    from freightlens.operators.pivot import pivot_items
+    from freightlens.operators.scope import in_scope
+    from freightlens.plans import base
+    from freightlens.sources.tables import read_table
+
+    current = current_charges(read_table(spark, folder, "charges"))
+    return base.classify_items(pivot_items(in_scope(current))), base.lookups(spark, folder)

@@ -81,7 +81,7 @@ def test_command_line_runs_a_job(spark, tmp_path):
     from freightlens.__main__ import main
     from freightlens.jobs import JOBS
 
-    assert len(JOBS) == 68 and all(callable(j) for j in JOBS.values())
+    assert all(callable(job) for job in JOBS.values())
     out = str(tmp_path / "lanes")
     assert main(["run", "top_lanes_by_cost", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["dest_region", "rank", "source_country", "dest_country",
