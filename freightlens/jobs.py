@@ -14,6 +14,7 @@ from freightlens.plans import (
     analytics, calendar, charges, hierarchy, history, items, migration, planning, quality, reconcile, release, report,
 )
 from freightlens.streaming import current as stream_current
+from freightlens.streaming import report as stream_report
 from freightlens.streaming import totals as stream_totals
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -46,5 +47,6 @@ JOBS: dict[str, Job] = {
         report.report_publish, report.inbound_outbound_report,
         calendar.fiscal_calendar_attach, calendar.quarter_cutoff_audit, migration.ship_point_type_backfill,
         stream_current.stream_current_charges, stream_totals.stream_quarter_totals,
+        stream_report.report_refresh,
     )
 }

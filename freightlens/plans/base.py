@@ -50,9 +50,9 @@ def current(spark: SparkSession, source_dir: str) -> DataFrame:
         return read_current(spark, path, source_dir)
     stream_root = spark.conf.get(CURRENT_STREAM_SETTING, None)
     if stream_root:
-        from freightlens.streaming.current import current_table
+        from freightlens.streaming.current import streamed_charges
 
-        return current_table(spark, stream_root).read_rows().select(*CHARGES_NAMES)
+        return streamed_charges(spark, stream_root)
     deterministic = spark.conf.get(DETERMINISTIC_SETTING, "false").lower() == "true"
     return current_charges(load_charges(spark, source_dir), deterministic=deterministic)
 

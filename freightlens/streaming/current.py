@@ -1,41 +1,42 @@
-"""Streaming job: keep the current-charge table up to date by upsert."""
+"""Streaming job: keep the current charges up to date as loads arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightlens.functions.columns import not_deleted
+from freightlens.operators.current import latest_per_key
 from freightlens.plans.base import CURRENT_CTE, with_ctes
-from freightlens.schemas import CHARGES_NAMES, CHARGES_SCHEMA
+from freightlens.schemas import CHARGES_NAMES
 from freightlens.session import run_dir
 from freightlens.sources.tables import stream_path
-from freightlens.streaming.upsert import CurrentTable, run_stream
+from freightlens.streaming.loads import TIE_BREAK, keep_batch, kept_charges, start_stream
 
 
-def current_table(spark: SparkSession, root: str) -> CurrentTable:
-    """The current-charge table stored below ``root``."""
-    return CurrentTable(spark, f"{root}/table", CHARGES_SCHEMA)
+def streamed_charges(spark: SparkSession, root: str) -> DataFrame:
+    """The current charges of the loads kept below ``root``, one row per charge key."""
+    latest = latest_per_key(kept_charges(spark, root), tie_break=TIE_BREAK)
+    return latest.filter(not_deleted("delete_flag")).select(*CHARGES_NAMES)
 
 
 def upsert_charges(spark: SparkSession, source: str, root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the charge files under ``source`` into the current table below ``root``.
+    """Stream the charge files under ``source`` into the loads below ``root`` and return the current charges.
 
-    Running it again continues from the checkpoint below ``root``; the
-    returned DataFrame is the current table, one row per charge key.
+    Running it again continues from the checkpoint below ``root``.
     """
-    table = current_table(spark, root)
-    run_stream(spark, source, table, f"{root}/checkpoint", max_files_per_trigger)
-    return table.read_rows().select(*CHARGES_NAMES)
+    start_stream(spark, source, lambda batch, n: keep_batch(batch, root, n), f"{root}/checkpoint",
+                 max_files_per_trigger).awaitTermination()
+    return streamed_charges(spark, root)
 
 
 def stream_current_charges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the folder's charges into a fresh current table and return it.
+    """Stream the folder's charges into a fresh set of loads and return the current charges.
 
-    Reports read such a table when the session setting
-    ``freightlens.current_stream_path`` names the job's folder.
+    Reports read them when the session setting ``freightlens.current_stream_path``
+    names the job's folder.
     """
-    return upsert_charges(spark, stream_path(source_dir, "charges"),
-                          run_dir(spark, "stream_current_charges"))
+    return upsert_charges(spark, stream_path(source_dir, "charges"), run_dir(spark, "stream_current_charges"))
 
 
 STREAM_CURRENT_CHARGES_SQL = with_ctes(CURRENT_CTE) + f"SELECT {', '.join(CHARGES_NAMES)} FROM current_charges"

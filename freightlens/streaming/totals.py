@@ -1,30 +1,37 @@
-"""Streaming job: running units and accrued cost per fiscal quarter and region.
-
-Totals come from the current version of every streamed charge, so a late accrual
-replaces the value it restates instead of adding to it.
-"""
+"""Streaming job: running units and accrued cost per fiscal quarter and region."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.functions.columns import sum_or_zero
-from freightlens.operators.pivot import pivot_items
-from freightlens.operators.scope import in_scope
 from freightlens.plans.base import IN_SCOPE_CTE, items_cte, with_ctes
 from freightlens.session import run_dir
 from freightlens.sources.tables import stream_path
-from freightlens.streaming.current import upsert_charges
+from freightlens.streaming.loads import start_stream
+from freightlens.streaming.restate import apply_load, stored_totals
+
+DIMENSIONS = ("fiscal_quarter", "dest_region")
+MEASURES = ("units", "accrual_usd_total")
+
+
+def add_to_totals(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Restate the totals below ``root`` for the items of one load."""
+    return apply_load(batch, batch_id, root, (*DIMENSIONS, *MEASURES), lambda items: items, DIMENSIONS, MEASURES)
 
 
 def stream_totals(spark: SparkSession, source: str, root: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the charge files under ``source`` and return the running totals."""
-    charges = upsert_charges(spark, source, root, max_files_per_trigger)
-    item_rows = pivot_items(in_scope(charges), ["fiscal_quarter", "dest_region", "units", "accrual_usd_total"])
-    return item_rows.groupBy("fiscal_quarter", "dest_region").agg(
-        sum_or_zero("units", "long").alias("units"),
-        sum_or_zero("accrual_usd_total").alias("accrual_usd_total"))
+    """Stream the charge files under ``source`` into the totals below ``root`` and return them.
+
+    Running it again continues from the checkpoint below ``root``.
+    """
+    start_stream(spark, source, lambda batch, n: add_to_totals(batch, n, root), f"{root}/checkpoint",
+                 max_files_per_trigger).awaitTermination()
+    totals = stored_totals(spark, root)
+    if totals is None:
+        return spark.createDataFrame([], "fiscal_quarter string, dest_region string, units long, "
+                                         "accrual_usd_total decimal(38,6)")
+    return totals
 
 
 def stream_quarter_totals(spark: SparkSession, source_dir: str) -> DataFrame:

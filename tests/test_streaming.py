@@ -11,11 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from freightlens.operators.current import current_charges
-from freightlens.plans.report import quarter_region_leg_costs
+from freightlens.plans.base import lookups
+from freightlens.plans.report import freight_rollup, quarter_region_leg_costs
 from freightlens.schemas import CHARGES_NAMES
 from freightlens.sources.tables import load_charges
-from freightlens.streaming.current import current_table, upsert_charges
-from freightlens.streaming.totals import stream_totals
+from freightlens.streaming import loads, restate
+from freightlens.streaming.current import streamed_charges, upsert_charges
+from freightlens.streaming.report import refresh_report
+from freightlens.streaming.totals import add_to_totals, stream_totals
 from conftest import data_dir, spark_rows
 from rows import charges, row
 
@@ -54,32 +57,23 @@ def test_restarted_stream_equals_batch_current_charges(spark):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_replayed_batch_changes_nothing(spark):
-    scratch = tempfile.mkdtemp(prefix="freightlens-replay-")
+def test_replayed_batches_and_folding_change_nothing(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="freightlens-replay-"), "job")
     source = load_charges(spark, data_dir("sf0.001"))
     first, second = source.randomSplit([0.5, 0.5], seed=7)
-    table = current_table(spark, os.path.join(scratch, "job"))
-    table.merge_batch(first, 0)
-    table.merge_batch(second, 1)
-    before = spark_rows(table.read_rows())
-    table.merge_batch(second, 1)
-    assert spark_rows(table.read_rows()) == before
-    assert before == spark_rows(current_charges(source))
-
-
-def test_a_batch_writes_its_own_rows_and_runs_stay_few(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="freightlens-runs-"), "job")
-    source = load_charges(spark, data_dir("sf0.001"))
-    table = current_table(spark, root)
-    table.merge_batch(source, 0)
-    for batch in range(1, 9):
-        table.merge_batch(charges(spark, row(delivery_id="NEW", quantity=batch, loaded_at=datetime(2027, 1, batch))), batch)
-        if batch == 1:
-            files = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/table/data/batch=1")
-            assert files.count() == 1
-    assert sorted(size for _, size in table.runs()) == [0, 1]
-    assert [r.quantity for r in table.read_rows().where("delivery_id = 'NEW'").collect()] == [8]
-    assert table.read_rows().count() == current_charges(source).count() + 1
+    loads.keep_batch(first, root, 0)
+    loads.keep_batch(second, root, 1)
+    want = spark_rows(current_charges(source))
+    assert spark_rows(streamed_charges(spark, root)) == want
+    loads.keep_batch(second, root, 1)
+    assert spark_rows(streamed_charges(spark, root)) == want
+    loads.fold_batches(spark, root)
+    assert loads.kept_charges(spark, root).count() < source.count()
+    assert spark_rows(streamed_charges(spark, root)) == want
+    newer = row(delivery_id="NEW", loaded_at=datetime(2027, 1, 1))
+    loads.keep_batch(charges(spark, newer), root, 2)
+    assert streamed_charges(spark, root).count() == sum(want.values()) + 1
+    assert loads.kept_charges(spark, root, before=2).filter("delivery_id = 'NEW'").count() == 0
 
 
 def test_streamed_totals_equal_batch_totals(spark):
@@ -95,30 +89,64 @@ def test_streamed_totals_equal_batch_totals(spark):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_batch_that_failed_before_commit_is_redone_cleanly(spark):
-    scratch = tempfile.mkdtemp(prefix="freightlens-crash-")
-    source = load_charges(spark, data_dir("sf0.001"))
-    first, second = source.randomSplit([0.6, 0.4], seed=11)
-    table = current_table(spark, os.path.join(scratch, "job"))
-    table.merge_batch(first, 0)
-    committed_before = table.runs()
+def test_a_load_recomputes_only_its_items(spark):
+    before = charges(spark, row(), row(leg_type="SEG1"), row(delivery_id="D2"), row(delivery_id="D3"))
+    load = charges(spark, row(accrual_usd=5, loaded_at=datetime(2026, 8, 1)), row(delivery_id="D4"))
+    touched = restate.touched_charges(before, load).groupBy("side", "delivery_id").count().collect()
+    assert {tuple(r) for r in touched} == {(-1, "D1", 2), (1, "D1", 3), (1, "D4", 1)}
 
-    original = spark.createDataFrame
 
-    def failing(data, schema=None, *args, **kwargs):
-        if schema is not None and "run_path" in str(schema):
-            raise RuntimeError("executor lost")
-        return original(data, schema, *args, **kwargs)
+def totals_of(rows_):
+    return {(r.fiscal_quarter, r.dest_region): (r.units, float(r.accrual_usd_total)) for r in rows_.collect()}
 
-    spark.createDataFrame = failing
-    try:
-        with pytest.raises(RuntimeError):
-            table.merge_batch(second, 1)
-    finally:
-        spark.createDataFrame = original
-    assert table.runs() == committed_before
-    table.merge_batch(second, 1)
-    assert spark_rows(table.read_rows()) == spark_rows(current_charges(source))
+
+def test_loads_restate_totals_in_place(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="freightlens-restate-"), "job")
+    later = datetime(2026, 8, 1)
+    got = [totals_of(add_to_totals(charges(spark, *load), n, root)) for n, load in enumerate([
+        [row(accrual_usd=None), row(delivery_id="D2", quantity=4, dest_region="PAC")],
+        [row(accrual_usd=7, loaded_at=later)],                                      # a late accrual
+        [row(accrual_usd=None)],                                                    # an old row again
+        [row(delivery_id="D2", quantity=4, dest_region="EURO", loaded_at=later)],   # moves to another region
+        [row(delete_flag="D", loaded_at=datetime(2026, 9, 1))],
+    ])]
+    first = {("FY26Q4", "AMR"): (3, 0.0), ("FY26Q4", "PAC"): (4, 0.0)}
+    accrued = first | {("FY26Q4", "AMR"): (3, 7.0)}
+    moved = {("FY26Q4", "AMR"): (3, 7.0), ("FY26Q4", "EURO"): (4, 0.0)}
+    assert got == [first, accrued, accrued, moved, {("FY26Q4", "EURO"): (4, 0.0)}]
+
+
+def test_a_load_that_failed_half_way_is_redone_cleanly(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="freightlens-crash-"), "job")
+    first, second = load_charges(spark, data_dir("sf0.001")).randomSplit([0.6, 0.4], seed=11)
+    add_to_totals(first, 0, root)
+
+    def lost(*_):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(restate, "keep_batch", lost)
+    with pytest.raises(RuntimeError):
+        add_to_totals(second, 1, root)
+    monkeypatch.undo()
+    want = quarter_region_leg_costs(spark, data_dir("sf0.001")).select("fiscal_quarter", "dest_region", "units", "accrual_usd_total")
+    assert spark_rows(add_to_totals(second, 1, root)) == spark_rows(want)
+    assert spark_rows(add_to_totals(second, 1, root)) == spark_rows(want)
+
+
+def test_refreshed_report_equals_a_rebuild(spark):
+    scratch = tempfile.mkdtemp(prefix="freightlens-refresh-")
+    folder = data_dir("sf0.001")
+    paths = split_by_load_time(spark, load_charges(spark, folder), os.path.join(scratch, "parts"), 3)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    lk = lookups(spark, folder)
+    stage([paths[2], paths[0]], landing, 2)
+    refresh_report(spark, landing, os.path.join(scratch, "job"), lk, "refreshed")
+    stage(paths, landing, 3)
+    got = refresh_report(spark, landing, os.path.join(scratch, "job"), lk, "refreshed")
+    want = freight_rollup(spark, folder)
+    assert got.columns == want.columns and got.dtypes == want.dtypes
+    assert spark_rows(got) == spark_rows(want)
 
 
 def test_reports_read_the_streamed_current_table(spark):
