@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.session import run_dir
 
@@ -15,6 +17,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def id_text(name: str = "doc_id") -> Column:
+    """An id column as text for a pandas function, where numbers beside a NULL would lose their last digits."""
+    return F.col(name).cast("long").cast("string").alias(name)
+
+
+def whole_ids(texts: pd.Series) -> pd.api.extensions.ExtensionArray:
+    """Ids passed by ``id_text`` as whole numbers again."""
+    return pd.array([None if pd.isna(text) else int(text) for text in texts], dtype="Int64")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored as Parquet in the cluster's shared folder and read back.
 

@@ -153,7 +153,8 @@ def repeat_mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_co
                  seed: int = 17) -> DataFrame:
     """The mixed corpus itself: each row of ``docs`` as often as the mix takes it.
 
-    A document without words is kept as it is.
+    A document without words, such as a NULL or empty one, is kept once; repeated rows are taken
+    together; an empty table gives an empty result.
     """
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     plan = mixing_plan(sized, weights, max_copies, seed)
@@ -163,6 +164,6 @@ def repeat_mixed(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_co
               .join(plan.select(F.col("source").alias("plan_source"), side.alias("plan")),
                     F.col("doc.source").eqNullSafe(F.col("plan_source")), "left")
               .select("doc", "plan.*"))
-    taken = F.when(F.length(F.trim(F.coalesce("doc.text", F.lit("")))) == 0, F.lit(1)).otherwise(
+    taken = F.when(~F.coalesce("doc.text", F.lit("")).rlike(WORD_PATTERN), F.lit(1)).otherwise(
         copies_taken(F.col("doc.doc_id"), seed))
     return joined.withColumn("copy", F.explode(F.array_repeat(F.lit(1), taken.cast("int")))).select(*columns)

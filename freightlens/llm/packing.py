@@ -13,7 +13,8 @@ import bisect
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -32,13 +33,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def load_encoder(path: str):
-    """The encoder of a byte-level BPE file, several times faster than its own library.
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """Gives a text's ids by a byte-level BPE file, mostly several times faster than the file's own library.
 
     Such a vocabulary writes each byte as one printable character: printable
     ones as themselves, the others from U+0100 upwards.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -48,7 +50,16 @@ def load_encoder(path: str):
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): n for token, n in spec["model"]["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    own = cache(lambda: Tokenizer.from_file(path))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # a run of some hundred thousand spaces or line feeds exceeds its stack
+            return own().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def cut_pieces(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -69,11 +80,11 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encoder, seen, task = load_encoder(path), {}, TaskContext.get().partitionId()
+        encode, seen, task = load_encoder(path), {}, TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array(encoder.encode(text or "", allowed_special="all") + [end_id], dtype="<u4")
+                ids = np.array(encode(text or "") + [end_id], dtype="<u4")
                 for piece, (start, length) in enumerate(cut_pieces(len(ids), capacity)):
                     crc = zlib.crc32(ids[start:start + length].tobytes())
                     number = seen[length] = seen.get(length, -1) + 1

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.common import written
+from freightlens.llm.common import id_text, whole_ids, written
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -151,10 +151,10 @@ def scan(docs: DataFrame) -> DataFrame:
                 rows.append((*(len(found[kind]) for kind in KINDS), hashlib.sha256(base.encode()).hexdigest(), base,
                              [dict(zip(("start", "end", "seed", "identifier", "patterns"), s)) for s in strings]))
             out = pd.DataFrame(rows, columns=[*(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "strings"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            out.insert(0, "doc_id", whole_ids(batch["doc_id"]))
             yield out
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scanned, SCANNED)
+    return docs.select(id_text(), "text").mapInPandas(scanned, SCANNED)
 
 
 def merged(spans: list[Span]) -> list[Span]:

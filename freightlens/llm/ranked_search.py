@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlens.llm.common import written
+from freightlens.llm.common import id_text, whole_ids, written
 
 # Cells of a sketch, and documents looked up together.
 CELLS = 4096
@@ -143,7 +143,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     either side gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(id_text(), "text")
     items = written(items.select("item_id", "text", F.monotonically_increasing_id().alias("item")), "search-items")
     counts = written(corpus_counts(docs), "search-counts")
     documents, words = counts.where(F.col("term").isNull()).agg(F.sum("documents"), F.sum("words")).first()
@@ -155,7 +155,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
             chosen = wanted.value
             kept: list[list[tuple[int, float, int | None]]] = [[] for _ in chosen.items]
             for batch in batches:
-                ids = batch["doc_id"].astype("Int64")
+                ids = whole_ids(batch["doc_id"])
                 for at in range(0, len(batch), TOGETHER):
                     held = [Counter(terms_of(text)) for text in batch["text"].iloc[at:at + TOGETHER]]
                     lengths = np.array([c.total() for c in held], dtype=np.int64)
@@ -169,7 +169,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
                                 break
                             score = chosen.score(item, held[doc], int(norms[doc]))
                             if score > 0:
-                                doc_id = ids.iloc[at + doc]
+                                doc_id = ids[at + doc]
                                 own.append((-score, math.inf, None) if doc_id is pd.NA else (-score, int(doc_id), int(doc_id)))
                                 own.sort(key=lambda entry: entry[:2])
                                 del own[k:]

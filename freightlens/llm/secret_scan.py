@@ -13,11 +13,15 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.llm.common import id_text, whole_ids
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -30,7 +34,7 @@ SENSITIVE = ("password", "passwd", "secret", "token", "api_key", "apikey", "cred
 NEAR = 100
 SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 # A string to measure, without the name that it is assigned to.
-CANDIDATE = re.compile(r"(?<![\w+/=.-])(?:[A-Za-z_.-]+=)?([\w+/=.-]{12,})", re.ASCII)
+CANDIDATE = re.compile(r"(?<![\w+/=.!@#$%^&*~-])(?:[A-Za-z_.-]+=)?([\w+/=.!@#$%^&*~-]{12,})", re.ASCII)
 # Identifiers that the compressor knows beforehand.
 IDENTIFIERS = (
     "access account address admin api application argument array authorization base64 bearer boolean buffer cache "
@@ -88,12 +92,16 @@ def novel_spans(text: str, meter: NoveltyMeter, taken: list[Span]) -> list[Span]
     if not any(word in low for word in SENSITIVE):
         return found
     words = [m.span() for m in SENSITIVE_WORD.finditer(text)]
+    taken = sorted(taken)
+    # How far the spans up to each one reach, so that a search finds any that overlaps.
+    reach = list(accumulate((end for _, end, _ in taken), max))
     for match in CANDIDATE.finditer(text):
         start, end = match.span(1)
         nearest = bisect_left(words, start - NEAR, key=lambda w: w[1])
         if nearest == len(words) or words[nearest][0] > end + NEAR:
             continue
-        if not any(start < e and s < end for s, e, _ in taken) and meter(
+        before = bisect_left(taken, end, key=lambda span: span[0])
+        if (before == 0 or reach[before - 1] <= start) and meter(
                 text[max(0, start - CONTEXT_CHARS):start], match[1], text[end:end + CONTEXT_CHARS]) >= NOVELTY:
             found.append((start, end, "novel"))
     return found
@@ -129,11 +137,12 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
                 rows.append((*(sum(s[2] == kind for s in spans) for kind in KINDS),
                              hashlib.sha256(base.encode()).hexdigest(), written_out(spans)))
             out = pd.DataFrame(rows, columns=[*(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            out.insert(0, "doc_id", whole_ids(batch["doc_id"]))
             yield out
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    found = docs.select(id_text(), "text").mapInPandas(
         scanned, "doc_id long, n_assign long, n_access long, n_hex long, n_novel long, base_sha256 string, spans string")
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_novel")
 
 
 def masked(text: str | None, meter: NoveltyMeter, mask: str = "[SECRET]") -> str | None:
@@ -149,14 +158,21 @@ def masked(text: str | None, meter: NoveltyMeter, mask: str = "[SECRET]") -> str
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets in ``text`` masked; ``n_chars``, if present, follows the text."""
-    def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``docs`` with the secrets in ``text`` masked; ``n_chars``, if present, follows the text.
+
+    NULL and empty texts and all other columns stay as they are; repeated rows are masked
+    alike; an empty table gives an empty result.
+    """
+    place = docs.columns.index("text")
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meter = NoveltyMeter()
         for batch in batches:
-            new = [masked(text, meter) for text in batch["text"]]
-            yield batch.assign(text=pd.Series(new, index=batch.index, dtype=object))
+            old = batch.column(place)
+            new = pa.array([masked(text, meter) for text in old.to_pylist()], old.type)
+            yield batch.set_column(place, batch.schema.field(place), new)
 
-    out = docs.mapInPandas(cleaned, docs.schema)
+    out = docs.mapInArrow(cleaned, docs.schema)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.coalesce(length, "n_chars"))

@@ -180,7 +180,11 @@ def near_duplicates(docs: DataFrame, radius: int = 4, shingle_words: int = 4, se
 
 
 def keep_one_of_each(docs: DataFrame, radius: int = 4, shingle_words: int = 4, seed: int = 42) -> DataFrame:
-    """``docs`` without near duplicates: of each group the document with the smallest id stays."""
+    """``docs`` without near duplicates: of each group the document with the smallest id stays.
+
+    Texts without words are near duplicates of each other; rows that repeat the id that stays
+    all stay, as do rows without an id; an empty table gives an empty result.
+    """
     groups = near_duplicates(docs, radius, shingle_words, seed)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -59,8 +59,7 @@ def words_of(text: str | None) -> set[str]:
     """Distinct lower-case words; letters written with spaces between them also count joined."""
     low = (text or "").lower()
     words = set(low.split())
-    if len(low) > 2 * len(words):
-        words.update("".join(m.group().split()) for m in _SPACED.finditer(low))
+    words.update("".join(m.group().split()) for m in _SPACED.finditer(low))
     return words
 
 
@@ -272,7 +271,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the machine, trained on ``labels``, finds toxic."""
+    """``docs`` without the documents that the machine, trained on ``labels``, finds toxic.
+
+    NULL and empty texts are not toxic and stay; repeated rows are judged alike; an
+    empty table gives an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
