@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, folder)`` and works on everything the stage
 before it kept. ``run`` writes each stage's result to the cluster's shared
 folder, so a lost executor costs at most the stage it was working on.
+
+Documents with a NULL or empty text pass all stages, though of several one stays as they are near
+duplicates of each other, and end as a piece holding only the end token. Other columns may be NULL
+or missing, except for ``doc_id``, ``text`` and ``source``, and further ones are carried along up to packing.
+Repeated rows share one fate in each stage. An empty table gives an empty result.
 """
 
 from __future__ import annotations
