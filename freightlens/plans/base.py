@@ -61,11 +61,15 @@ def write_current(spark: SparkSession, source_dir: str) -> str:
     """Write the current charges of ``source_dir`` to a new folder and return it.
 
     The folder also names its source, so that no job reads it for another one.
-    Rows are gathered by partition first, which keeps files few and evenly sized.
+    Rows are gathered by partition first, which keeps files few and evenly sized. Each
+    file is sorted by delivery and has a Bloom filter of its deliveries, so a search for
+    one of them skips most files and all but a few pages of the others.
     """
     path = run_dir(spark, "current_charges")
     rows = current(spark, source_dir).select(*CHARGES_NAMES).hint("rebalance", F.col(CURRENT_PARTITION))
-    rows.write.partitionBy(CURRENT_PARTITION).parquet(f"{path}/charges")
+    (rows.sortWithinPartitions(CURRENT_PARTITION, *config.ITEM_KEY)
+         .write.partitionBy(CURRENT_PARTITION).option("parquet.bloom.filter.enabled#delivery_id", "true")
+         .parquet(f"{path}/charges"))
     spark.createDataFrame([(source_dir.rstrip("/"),)], "source string").coalesce(1).write.parquet(f"{path}/source")
     return path
 

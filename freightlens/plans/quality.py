@@ -20,14 +20,15 @@ from freightlens.sources.tables import read_table
 KEY = list(config.ITEM_KEY)
 
 
-def _costed_outbound(spark: SparkSession, source_dir: str) -> DataFrame:
+def costed_outbound(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current costed outbound charges of all quarters."""
     return current(spark, source_dir).filter(
         (F.col("costed_flag") == config.COSTED) & (F.col("direction") == "OB"))
 
 
 def line_haul_carrier_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Costed outbound items whose line-haul legs use more than one carrier."""
-    rows = _costed_outbound(spark, source_dir).filter(F.col("leg_type").isin(*config.LEG_LINE_HAUL))
+    rows = costed_outbound(spark, source_dir).filter(F.col("leg_type").isin(*config.LEG_LINE_HAUL))
     label = F.concat(F.col("leg_type"), F.lit(":"), F.col("carrier"))
     return quality.find_conflicts(rows, list(config.DELIVERY_ITEM), "carrier", "carrier_count",
                                   label=label, label_name="legs")
@@ -35,13 +36,17 @@ def line_haul_carrier_conflicts(spark: SparkSession, source_dir: str) -> DataFra
 
 def accrual_weight_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Costed outbound items whose charge rows disagree on the accrual weight."""
-    return quality.find_conflicts(_costed_outbound(spark, source_dir), list(config.DELIVERY_ITEM),
+    return quality.find_conflicts(costed_outbound(spark, source_dir), list(config.DELIVERY_ITEM),
                                   "accrual_kg", "weight_count")
 
 
 def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items with no ship-point type, shipment mode or channel, with the item total."""
-    return quality.null_audit(classified(spark, source_dir), {
+    return count_unclassified(classified(spark, source_dir))
+
+
+def count_unclassified(classified_items: DataFrame) -> DataFrame:
+    return quality.null_audit(classified_items, {
         "null_ship_point_type": "ship_point_type",
         "null_shipment_mode": "shipment_mode",
         "null_channel": "channel",
@@ -50,9 +55,12 @@ def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cost_additivity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items whose leg-bucket accrued costs miss the all-leg total by more than a cent."""
-    costs = items(spark, source_dir, ["accrual_usd_sg", "accrual_usd_lh", "accrual_usd_fl",
-                                      "accrual_usd_total"])
-    return quality.check_additive(costs, ["accrual_usd_sg", "accrual_usd_lh", "accrual_usd_fl"],
+    return count_uneven_costs(items(spark, source_dir, ["accrual_usd_sg", "accrual_usd_lh", "accrual_usd_fl",
+                                                        "accrual_usd_total"]))
+
+
+def count_uneven_costs(item_costs: DataFrame) -> DataFrame:
+    return quality.check_additive(item_costs, ["accrual_usd_sg", "accrual_usd_lh", "accrual_usd_fl"],
                                   "accrual_usd_total", config.COST_TOLERANCE)
 
 

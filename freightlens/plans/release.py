@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens import config
 from freightlens.functions.columns import sum_or_zero
+from freightlens.operators.enrich import exclude_groups
+from freightlens.operators.quality import find_duplicates
 from freightlens.operators.summary import publish
 from freightlens.plans import charges, hierarchy, quality
-from freightlens.plans.base import merged_once
-from freightlens.plans.report import freight_rollup, main_branch_totals
+from freightlens.plans.base import Lookups, classified, enrich, lookups, merged_once
+from freightlens.plans.report import original_totals, rollup, rows_of_items
 from freightlens.session import run_dir
 
 
@@ -30,24 +33,36 @@ def quarters_that_differ(report: DataFrame, totals: DataFrame) -> DataFrame:
     ).filter((F.col("sides") < 2) | F.col("units") | F.col("accrual_usd_total"))
 
 
-def release_checks(spark: SparkSession, source_dir: str, report: DataFrame) -> DataFrame:
-    """Violations of every check on the report and its source; only ``totals`` blocks a release."""
+def conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many costed outbound items have several line-haul carriers, and how many several accrual weights."""
+    line_haul = F.when(F.col("leg_type").isin(*config.LEG_LINE_HAUL), F.col("carrier"))
+    weight = F.col("accrual_kg")
+    items = quality.costed_outbound(spark, source_dir).groupBy(*config.DELIVERY_ITEM).agg(
+        (F.min(line_haul) < F.max(line_haul)).alias("carriers"), (F.min(weight) < F.max(weight)).alias("weights"))
+    return items.agg(F.count_if("carriers").alias("carriers"), F.count_if("weights").alias("weights"))
+
+
+def release_checks(spark: SparkSession, source_dir: str, items: DataFrame, lk: Lookups, report: DataFrame) -> DataFrame:
+    """Violations of every check on the report and its source; only ``totals`` blocks a release.
+
+    ``items`` are the classified items that the report was made from.
+    """
     def check(name: str, found: DataFrame, violations: Column | None = None) -> DataFrame:
         counted = F.count(F.lit(1)) if violations is None else F.coalesce(F.sum(violations), F.lit(0))
         return found.agg(counted.cast("long").alias("violations")).select(
             F.lit(name).alias("check_name"), "violations", F.lit(name == "totals").alias("blocking"))
 
-    nulls = quality.null_audit(spark, source_dir)
+    nulls, conflicting = quality.count_unclassified(items), conflicts(spark, source_dir)
     matched = F.when(F.col("metric") == "source_products", F.col("value")).otherwise(-F.col("value"))
     return reduce(DataFrame.unionByName, [
-        check("totals", quarters_that_differ(report, main_branch_totals(spark, source_dir))),
+        check("totals", quarters_that_differ(report, original_totals(exclude_groups(enrich(items, lk))))),
         check("charge_names", charges.charge_domain_check(spark, source_dir).filter(~F.col("allowed")), F.col("row_count")),
-        check("line_haul_carriers", quality.line_haul_carrier_conflicts(spark, source_dir)),
-        check("accrual_weights", quality.accrual_weight_conflicts(spark, source_dir)),
-        check("item_keys", quality.duplicate_item_keys(spark, source_dir)),
+        check("line_haul_carriers", conflicting, F.col("carriers")),
+        check("accrual_weights", conflicting, F.col("weights")),
+        check("item_keys", find_duplicates(items, list(config.DELIVERY_ITEM))),
         check("unclassified_products", hierarchy.product_match_rate(spark, source_dir), matched),
         *[check(name, nulls, F.col(f"null_{name}")) for name in ("ship_point_type", "shipment_mode", "channel")],
-        check("cost_additivity", quality.cost_additivity_check(spark, source_dir), F.col("mismatches")),
+        check("cost_additivity", quality.count_uneven_costs(items), F.col("mismatches")),
     ])
 
 
@@ -55,14 +70,17 @@ def report_release(spark: SparkSession, source_dir: str, table: str = "freight_r
     """Build the freight report, check it and its source, and replace ``table`` if its totals hold.
 
     Returns one row per check. A blocking violation, a missing source column or a
-    failure at any point leaves the table as it was. Charges are merged once for
-    the report and all checks.
+    failure at any point leaves the table as it was. Charges are merged once, and
+    items pivoted and stored once, for the report and all checks. (Metrics observed
+    on the way would count a task twice that runs again after a lost executor.)
     """
-    path = run_dir(spark, "release")
+    path, lk = run_dir(spark, "release"), lookups(spark, source_dir)
     with merged_once(spark, source_dir):
-        freight_rollup(spark, source_dir).write.parquet(f"{path}/report")
+        classified(spark, source_dir).write.parquet(f"{path}/items")
+        items = spark.read.parquet(f"{path}/items")
+        rollup(rows_of_items(items, lk)).write.parquet(f"{path}/report")
         report = spark.read.parquet(f"{path}/report")
-        release_checks(spark, source_dir, report).coalesce(1).write.parquet(f"{path}/checks")
+        release_checks(spark, source_dir, items, lk, report).coalesce(1).write.parquet(f"{path}/checks")
     checks = spark.read.parquet(f"{path}/checks")
     if checks.filter(F.col("blocking") & (F.col("violations") > 0)).isEmpty():
         publish(spark, report, table)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_rows
 from freightlens.operators.summary import publish
-from freightlens.plans import base, charges as charge_jobs, migration, quality, release, report
+from freightlens.plans import base, charges as charge_jobs, hierarchy, migration, quality, release, report
 from freightlens.sources import footers
 from freightlens.sources.tables import load_charges
 from freightlens.streaming.totals import stream_totals
@@ -82,18 +82,43 @@ def test_current_table_has_few_files(spark):
 
 
 def test_release_publishes_only_reports_whose_totals_hold(spark, monkeypatch):
-    folder = data_dir("sf0.001")
+    folder, pivots = data_dir("sf0.001"), []
     publish(spark, spark.range(3), "released", ["id"])
-    totals = release.main_branch_totals
-    monkeypatch.setattr(release, "main_branch_totals", lambda *a: totals(*a).withColumn("units", F.col("units") + 1))
+    totals, pivot = release.original_totals, base.pivot_items
+    monkeypatch.setattr(base, "pivot_items", lambda *a, **k: pivots.append(1) or pivot(*a, **k))
+    monkeypatch.setattr(release, "original_totals", lambda rows: totals(rows).withColumn("units", F.col("units") + 1))
     held = {r.check_name: r.violations for r in release.report_release(spark, folder, "released").collect()}
-    assert held["totals"] > 0 and spark.table("released").count() == 3
-    monkeypatch.setattr(release, "main_branch_totals", totals)
+    assert held["totals"] > 0 and spark.table("released").count() == 3 and len(pivots) == 1
+    monkeypatch.undo()
     checks = {r.check_name: (r.violations, r.blocking) for r in release.report_release(spark, folder, "released").collect()}
-    assert checks["totals"] == (0, True) and sum(blocking for _, blocking in checks.values()) == 1
-    assert checks["line_haul_carriers"][0] == quality.line_haul_carrier_conflicts(spark, folder).count()
-    assert checks["ship_point_type"][0] == quality.null_audit(spark, folder).first().null_ship_point_type
-    assert len(checks) == 10 and spark_rows(spark.table("released")) == spark_rows(report.freight_rollup(spark, folder))
+    assert {name for name, (_, blocking) in checks.items() if blocking} == {"totals"}
+    nulls = quality.null_audit(spark, folder).first()
+    matched = {r.metric: r.value for r in hierarchy.product_match_rate(spark, folder).collect()}
+    assert {name: violations for name, (violations, _) in checks.items()} == {
+        "totals": 0, "charge_names": sum(r.row_count for r in charge_jobs.charge_domain_check(spark, folder).collect() if not r.allowed),
+        "line_haul_carriers": quality.line_haul_carrier_conflicts(spark, folder).count(),
+        "accrual_weights": quality.accrual_weight_conflicts(spark, folder).count(),
+        "item_keys": quality.duplicate_item_keys(spark, folder).count(),
+        "unclassified_products": matched["source_products"] - matched["matched_products"],
+        "ship_point_type": nulls.null_ship_point_type, "shipment_mode": nulls.null_shipment_mode, "channel": nulls.null_channel,
+        "cost_additivity": quality.cost_additivity_check(spark, folder).first().mismatches}
+    assert spark_rows(spark.table("released")) == spark_rows(report.freight_rollup(spark, folder))
+
+
+def test_a_search_for_one_delivery_reads_few_rows(spark):
+    spark.conf.set("parquet.page.row.count.limit", "100")
+    try:
+        table = charge_jobs.current_charges(spark, data_dir("sf0.01"))
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
+    some = table.select("delivery_id", "rolling_quarter").orderBy("delivery_id").first()
+    found = table.filter(F.col("delivery_id") == some.delivery_id)
+    assert found.count() > 0
+    rows = found.select("delivery_id", "carrier")
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    read = sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+    assert 0 < read < table.count() / 10
 
 
 def test_stream_accepts_a_batch_with_nothing_in_scope(spark):
