@@ -38,6 +38,11 @@ CURRENT_STREAM_SETTING = "freightlens.current_stream_path"
 # the same time on every run ("true"), at the cost of reading every column.
 DETERMINISTIC_SETTING = "freightlens.deterministic_ties"
 
+# Session setting that shuffles charges by item before merging their versions ("true"),
+# so that the pivot needs no shuffle of its own. Repeated loads then travel too,
+# so leave it off where one charge may be loaded very many times.
+BY_ITEM_SETTING = "freightlens.merge_by_item"
+
 # Partition column of the materialised current table: the scope filter on it
 # becomes partition pruning. A text column would lose its empty values here.
 CURRENT_PARTITION = "rolling_quarter"
@@ -54,7 +59,10 @@ def current(spark: SparkSession, source_dir: str) -> DataFrame:
 
         return streamed_charges(spark, stream_root)
     deterministic = spark.conf.get(DETERMINISTIC_SETTING, "false").lower() == "true"
-    return current_charges(load_charges(spark, source_dir), deterministic=deterministic)
+    loaded = load_charges(spark, source_dir)
+    if spark.conf.get(BY_ITEM_SETTING, "false").lower() == "true":
+        loaded = loaded.repartition(*config.ITEM_KEY)
+    return current_charges(loaded, deterministic=deterministic)
 
 
 def write_current(spark: SparkSession, source_dir: str) -> str:

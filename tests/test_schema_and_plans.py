@@ -77,6 +77,20 @@ def test_reports_read_a_materialised_current_table_with_partition_pruning(spark)
         spark.conf.unset(CURRENT_TABLE_SETTING)
 
 
+def test_merging_by_item_shuffles_charges_once(spark):
+    from conftest import spark_rows
+    from freightlens.plans.base import BY_ITEM_SETTING
+
+    two = item_jobs.item_costs(spark, data_dir("sf0.01"))
+    spark.conf.set(BY_ITEM_SETTING, "true")
+    try:
+        one = item_jobs.item_costs(spark, data_dir("sf0.01"))
+    finally:
+        spark.conf.unset(BY_ITEM_SETTING)
+    assert [plan_of(df).count("Exchange hashpartitioning") for df in (one, two)] == [1, 2]
+    assert spark_rows(one) == spark_rows(two)
+
+
 def test_command_line_runs_a_job(spark, tmp_path):
     from freightlens.__main__ import main
     from freightlens.jobs import JOBS
