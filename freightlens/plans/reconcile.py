@@ -18,6 +18,7 @@ from freightlens.operators import rules
 from freightlens.operators.summary import conform, summarize
 from freightlens.plans.base import IN_SCOPE_CTE, items, with_ctes
 from freightlens.schemas import TOTAL
+from freightlens.session import run_dir
 from freightlens.sources.tables import read_table
 
 
@@ -130,26 +131,34 @@ def report_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                .unionByName(new.select(F.lit("new").alias("side"), "row_count")))
 
 
-def legacy_item_diff(spark: SparkSession, source_dir: str, tolerance: str = config.COST_TOLERANCE
-                     ) -> DataFrame:
-    """Items that differ between the new model and the legacy model.
+# What both models' items are first compared by: quarter, region and lane.
+LANE = ("quarter", "region", "source_country", "dest_country")
+COMPARED = ("units", "accrual_usd")
 
-    Both sides are summed per item (the legacy side over its distinct rows of
-    the reporting window) and matched with a full outer join on the item key.
-    ``status`` is ``legacy_missing`` (the item is only in the new model),
-    ``new_missing`` (only in the legacy model), ``units_differ`` or
-    ``cost_differs`` (accrued cost apart by more than ``tolerance``); items
-    that agree are absent.
+
+def unequal_lanes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Quarters, regions and lanes whose items differ between two sides, by checksum.
+
+    A lane's checksum adds up its items' hashes, one side's counted negative, so a lane
+    with the same items and values on both sides comes out at zero.
     """
-    key = list(config.ITEM_KEY)
-    new = items(spark, source_dir, ["fiscal_qtr_year", "units", "accrual_usd_total"]).select(
-        *key, F.col("fiscal_qtr_year").alias("new_quarter"), F.col("units").alias("new_units"),
-        F.col("accrual_usd_total").alias("new_accrual_usd"))
-    old = (legacy_items_in_window(read_table(spark, source_dir, "legacy_items"))
-           .groupBy(*key).agg(F.max("fiscal_qtr_year").alias("old_quarter"),
-                              F.sum("delivery_qty").alias("old_units"),
-                              sum_or_zero("accrual_total_usd").alias("old_accrual_usd")))
-    both = new.join(old, key, "full")
+    digest = F.xxhash64(*config.ITEM_KEY, *COMPARED).cast("decimal(38,0)")
+    sides = new.select(*LANE, digest.alias("digest"), F.lit(1).alias("items")).unionByName(
+        old.select(*LANE, (-digest).alias("digest"), F.lit(-1).alias("items")))
+    return sides.groupBy(*LANE).agg(F.sum("digest").alias("digest"), F.sum("items").alias("items")).filter(
+        (F.col("digest") != 0) | (F.col("items") != 0)).select(*LANE)
+
+
+def item_diff(new: DataFrame, old: DataFrame, tolerance: str = config.COST_TOLERANCE) -> DataFrame:
+    """``legacy_item_diff`` over two stored sides; only items of lanes that differ are matched."""
+    lanes, key = unequal_lanes(new, old), list(config.ITEM_KEY)
+
+    def suspects(side: DataFrame, name: str) -> DataFrame:
+        same = [side[c].eqNullSafe(lanes[c]) for c in LANE]
+        return side.join(lanes, same, "left_semi").select(
+            *key, *[F.col(c).alias(f"{name}_{c}") for c in ("quarter", *COMPARED)])
+
+    both = suspects(new, "new").join(suspects(old, "old"), key, "full")
     gap = F.abs(F.col("new_accrual_usd") - F.col("old_accrual_usd")) > F.lit(Decimal(tolerance))
     status = (F.when(F.col("old_accrual_usd").isNull(), "legacy_missing")
                .when(F.col("new_accrual_usd").isNull(), "new_missing")
@@ -160,6 +169,31 @@ def legacy_item_diff(spark: SparkSession, source_dir: str, tolerance: str = conf
                         "new_units", "old_units", "new_accrual_usd", "old_accrual_usd", "status"))
 
 
+def legacy_item_diff(spark: SparkSession, source_dir: str, tolerance: str = config.COST_TOLERANCE
+                     ) -> DataFrame:
+    """Items that differ between the new model and the legacy model.
+
+    Both sides are summed per item (the legacy side over its distinct rows of
+    the reporting window) and stored. Checksums then tell which lanes of which quarter
+    differ, and only their items are matched with each other.
+    ``status`` is ``legacy_missing`` (the item is only in the new model),
+    ``new_missing`` (only in the legacy model), ``units_differ`` or
+    ``cost_differs`` (accrued cost apart by more than ``tolerance``); items
+    that agree are absent.
+    """
+    key, path = list(config.ITEM_KEY), run_dir(spark, "legacy_item_diff")
+    items(spark, source_dir, ["fiscal_qtr_year", "dest_region", "source_country", "dest_country", "units",
+                              "accrual_usd_total"]).select(
+        *key, F.col("fiscal_qtr_year").alias("quarter"), F.col("dest_region").alias("region"), "source_country",
+        "dest_country", "units", F.col("accrual_usd_total").alias("accrual_usd")).write.parquet(f"{path}/new")
+    legacy_items_in_window(read_table(spark, source_dir, "legacy_items")).groupBy(*key).agg(
+        F.max("fiscal_qtr_year").alias("quarter"), F.trim(F.max("region_cd")).alias("region"),
+        F.max("source_country").alias("source_country"), F.max("dest_country").alias("dest_country"),
+        F.sum("delivery_qty").alias("units"),
+        sum_or_zero("accrual_total_usd").alias("accrual_usd")).write.parquet(f"{path}/old")
+    return item_diff(spark.read.parquet(f"{path}/new"), spark.read.parquet(f"{path}/old"), tolerance)
+
+
 _LEGACY_TOTALS = """
 SELECT fiscal_qtr_year, coalesce(sum(delivery_qty), 0) AS units,
        coalesce(sum(accrual_total_usd), 0)::DECIMAL(38,6) AS accrual_total_usd, count(*) AS item_rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from freightlens.operators import quality
@@ -9,6 +11,7 @@ from freightlens.operators.current import current_charges
 from freightlens.operators.enrich import exclude_groups
 from freightlens.operators.scope import in_scope
 from freightlens.plans import base
+from freightlens.plans.reconcile import item_diff, unequal_lanes
 from freightlens.plans.hierarchy import diff_mappings
 from conftest import data_dir
 from rows import charges, row
@@ -95,3 +98,20 @@ def test_main_branch_totals_equal_item_totals_when_lookup_keys_are_unique(spark)
                 base.items(spark, folder, ["fiscal_quarter", "units"]).groupBy("fiscal_quarter")
                 .agg(F.sum("units").alias("units")).collect()}
     assert by_rows == by_items
+
+
+def test_only_lanes_that_differ_are_compared_item_by_item(spark):
+    columns = ("delivery_id string, item_nr int, product_id string, quarter string, region string, source_country string, "
+               "dest_country string, units long, accrual_usd decimal(38,6)")
+
+    def side(*changed):
+        rows = {n: [f"D{n}", 10, "P", f"Q{n % 3}", None, "US", "DE", n, Decimal(n)] for n in range(30)}
+        for n, column, value in changed:
+            rows[n][column] = value
+        return spark.createDataFrame([r for r in rows.values() if r[0]], columns)
+
+    assert unequal_lanes(side(), side()).count() == 0 and item_diff(side(), side()).count() == 0
+    # Within the tolerance, other units, on one side only, and moved to another quarter.
+    new, old = side((3, 8, Decimal("3.01")), (6, 7, 99)), side((9, 0, None), (4, 3, "Q9"))
+    assert {r.quarter for r in unequal_lanes(new, old).collect()} == {"Q0", "Q1", "Q9"}
+    assert {(r.delivery_id, r.status) for r in item_diff(new, old).collect()} == {("D6", "units_differ"), ("D9", "legacy_missing")}
