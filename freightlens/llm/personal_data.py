@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.common import id_text, whole_ids, written
+from freightlens.llm.common import written
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -133,28 +134,30 @@ def span_list(kind: str, spans: list[Span]) -> list[str]:
 
 SCANNED = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
            "strings array<struct<start: int, end: int, seed: boolean, identifier: binary, patterns: array<string>>>")
+STRING = ("start", "end", "seed", "identifier", "patterns")
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """The spans known by form in each document, and all strings for the graph with their patterns."""
-    def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.list_(pa.struct(list(zip(
+            STRING, (pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.list_(pa.string()))))))]
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text in batch.column("text").to_pylist():
                 text = text or ""
                 found = known_spans(text)
                 base = ",".join(entry for kind in KINDS for entry in span_list(kind, found[kind]))
                 seeds = sorted({span for spans in found.values() for span in spans})
                 others = list(candidate_spans(text, merged(seeds)))
-                strings = [(start, end, seed, digest(text[start:end]), patterns_before(text, start))
+                strings = [dict(zip(STRING, (start, end, seed, digest(text[start:end]), patterns_before(text, start))))
                            for seed, spans in ((True, seeds), (False, others)) for start, end in spans]
-                rows.append((*(len(found[kind]) for kind in KINDS), hashlib.sha256(base.encode()).hexdigest(), base,
-                             [dict(zip(("start", "end", "seed", "identifier", "patterns"), s)) for s in strings]))
-            out = pd.DataFrame(rows, columns=[*(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "strings"])
-            out.insert(0, "doc_id", whole_ids(batch["doc_id"]))
-            yield out
+                rows.append((*(len(found[kind]) for kind in KINDS), hashlib.sha256(base.encode()).hexdigest(), base, strings))
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=[
+                "doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "strings"])
 
-    return docs.select(id_text(), "text").mapInPandas(scanned, SCANNED)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scanned, SCANNED)
 
 
 def merged(spans: list[Span]) -> list[Span]:
@@ -199,7 +202,8 @@ def pattern_totals(docs: DataFrame, patterns: DataFrame) -> DataFrame:
                 if len(counts) > COUNTED_PATTERNS:
                     yield frame()
                     counts.clear()
-        yield frame()
+        if counts:
+            yield frame()
 
     partial = docs.select("text").mapInPandas(counted, "pattern string, total long")
     return partial.groupBy("pattern").agg(F.sum("total").alias("total"))

@@ -56,7 +56,8 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
                 if len(holding) > COUNTED_TERMS:
                     yield frame(holding, 0)
                     holding.clear()
-        yield frame(holding, 0)
+        if holding:
+            yield frame(holding, 0)
         yield frame({None: documents}, words)
 
     partial = docs.select("text").mapInPandas(counted, "term binary, documents long, words long")
@@ -71,7 +72,8 @@ def item_terms(items: DataFrame, counts: DataFrame) -> DataFrame:
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item, text in zip(batch["item"], batch["text"]):
-                counts = Counter(terms_of(text))
+                if not (counts := Counter(terms_of(text))):
+                    continue
                 yield pd.DataFrame({"item": item, "term": list(counts), "repeats": list(counts.values())})
 
     found = items.select("item", "text").mapInPandas(split, "item long, term binary, repeats long")

@@ -172,5 +172,10 @@ def test_common_words_reveal_nothing(table):
     assert sum(r.n_context for r in personal_data.find_personal_data(table("doc_id", *rows)).collect()) == 0
 
 
+def test_documents_without_any_pattern(table):
+    rows = table("doc_id", (1, "mail a@b.example"), (2, None), (3, "x"))
+    assert sorted(r.spans for r in personal_data.find_personal_data(rows).collect()) == ["", "", "email:5:16"]
+
+
 def test_personal_data_in_an_empty_table(table):
     assert personal_data.find_personal_data(table("doc_id", (1, "x")).limit(0)).count() == 0
