@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.plans import (
     analytics, calendar, charges, hierarchy, history, items, migration, planning, quality, reconcile, release, report,
+    routing,
 )
 from freightlens.streaming import current as stream_current
 from freightlens.streaming import report as stream_report
@@ -37,11 +38,12 @@ JOBS: dict[str, Job] = {
         reconcile.legacy_quarter_totals, reconcile.report_reconciliation, reconcile.report_row_counts,
         reconcile.legacy_item_diff, reconcile.legacy_report,
         history.pending_accruals, history.accrual_restatement, history.accrual_as_of,
-        history.accrual_load_lag,
+        history.accrual_load_lag, history.accrual_rollforward,
         analytics.lane_cost_per_kg, analytics.top_lanes_by_cost, analytics.carrier_quarter_trend,
         analytics.known_carrier_share, analytics.carrier_rate_outliers,
         planning.carrier_switch_savings, planning.embedded_fuel_estimate, planning.freight_forecast,
         planning.quarter_close_estimate, planning.quarter_cost_bridge, release.report_release,
+        routing.direct_vs_hub_cost, routing.proxy_cost_allocation, routing.ship_point_master_impact,
         report.proxy_expansion, report.quarter_region_leg_costs, report.main_branch_totals,
         report.deployment_mix_totals, report.freight_rollup, report.freight_report,
         report.report_publish, report.inbound_outbound_report,
