@@ -33,6 +33,26 @@ def test_mostly_blocked_templates_reject_what_no_rule_covers(spark):
     assert got[50] == (None, "block") and got[60] == (None, "allow")
 
 
+def test_sections_built_like_a_blocked_one_are_rejected(spark):
+    rules = (("shop.test/de/", "block"), ("news.test/de/", "allow"))
+    sections = [f"http://{host}.test/{lang}/{n}/part-{n % 3}/view" for host in ("shop", "news") for lang in ("de", "en", "fr")
+                for n in range(30)]
+    other = [f"http://shop.test/help/{word}" for word in ("terms", "privacy", "contact") for _ in range(9)]
+    deep = ["http://shop.test/" + "a/" * 20_000]
+    pages = spark.createDataFrame(list(enumerate(sections + other + deep)), "page_id long, url string")
+    got = url_templates.judge_urls(pages, rules).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in got) == list(range(90))
+
+
+def test_words_that_vary_at_several_levels_are_wildcards(spark):
+    words = [a + b for a in "bcdfghkl" for b in "aeiou"]
+    rules = tuple((f"blog.test/tags/{word}/", "block") for word in words[:20])
+    urls = [f"http://blog.test/tags/{word}/{other}/x" for word in words for other in words]
+    pages = spark.createDataFrame(list(enumerate(urls + ["http://blog.test/about"])), "page_id long, url string")
+    got = url_templates.judge_urls(pages, rules).where("verdict = 'allow'").collect()
+    assert [r.page_id for r in got] == [len(urls)]
+
+
 def vectors(spark, count: int, width: int = 16):
     rng = np.random.default_rng(5)
     rows = [(n, (rng.integers(-20, 20, width) / 16).tolist(), "x") for n in range(count)]
