@@ -10,6 +10,11 @@ and comparing adjacent prefixes finds the first document that has each window.
 Before that, a task keeps one copy of equal chunks: documents other than the first
 to have a chunk need no search, so a passage that countless documents share
 reaches its bucket once per task.
+
+An anchor that is common amid different text would still fill one bucket. Its chunks
+are dealt by longer keys instead: the anchor with the bytes on its left, and again with
+those on its right, one of which a shared window has in full. Where such a key is common
+too, each window is dealt by its own content.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ PLACE_BITS = 20
 TASK_BYTES = 16 << 20
 BUCKET_BYTES = 2 << 20
 REFS_AT_ONCE = 20_000
+# Bytes of different chunks from which on a key is too common for one bucket.
+COMMON_BYTES = 4 * BUCKET_BYTES
 SEPARATOR = b"\xff"  # does not occur in UTF-8
 
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -78,6 +85,94 @@ def chunks(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return start, end, (lowest[start] & low).astype(np.int64) - start, (lowest[start] >> np.uint64(PLACE_BITS)).astype(np.int64)
 
 
+def beside_anchor(words: np.ndarray, start: np.ndarray, end: np.ndarray, place: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """Chunks with ``BESIDE`` more bytes on the right (``shift`` 0) or left (``-BESIDE``) of the anchor, and keys of both."""
+    at = start + place + shift
+    inside = np.flatnonzero((at >= start) & (at + ANCHOR + BESIDE <= end))
+    return inside, mixed(*(words[at[inside] + n] for n in (0, 8, 16, ANCHOR + BESIDE - 8)))
+
+
+def bucket_keys(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(PLACE_BITS)).astype(np.int64)
+
+
+def listed(keys: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Whether each key is in the sorted ``common``."""
+    return common[np.searchsorted(common, keys).clip(max=len(common) - 1)] == keys
+
+
+def dealt_keys(data: bytes, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks of a text, those of common anchors by longer keys; ``common`` is sorted."""
+    start, end, place, anchor = chunks(data)
+    hot = listed(anchor, common) if len(common) else np.zeros(len(anchor), dtype=bool)
+    if not hot.any():
+        return start, end, place, anchor
+    parts = [(start[~hot], end[~hot], place[~hot], anchor[~hot])]
+    start, end, place = start[hot], end[hot], place[hot]
+    words, single = words_at(np.frombuffer(data + bytes(8), dtype=np.uint8)), np.zeros(len(start), dtype=bool)
+    for shift in (0, -BESIDE):
+        inside, keys = beside_anchor(words, start, end, place, shift)
+        keys = bucket_keys(keys)
+        crowded = listed(keys, common)
+        single[inside[crowded]] = True
+        own = inside[~crowded]
+        parts.append((start[own], end[own], place[own], keys[~crowded]))
+    count = (end - start - WINDOW + 1)[single]
+    at = np.repeat(start[single] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    keys = mixed(mixed(*(words[at + n] for n in (0, 8, 16, 24))), *(words[at + n] for n in (32, 40, WINDOW - 8)))
+    parts.append((at, at + WINDOW, np.repeat((start + place)[single], count) - at, bucket_keys(keys)))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def common_keys(docs: DataFrame, total: int, common_bytes: int) -> np.ndarray:
+    """Sorted keys that stand for more than ``common_bytes`` of different chunks, or for half of that at least.
+
+    A task leaves out keys with few bytes in its text; over all tasks, that hides at most half of
+    ``common_bytes`` of a key. There are at most as many keys as the chunks have such halves.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, found, size = [], [], 0
+
+        def crowded(keys: np.ndarray, length: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            names, which = np.unique(keys, return_inverse=True)
+            sums = np.bincount(which, length, len(names))
+            return names[sums >= least], sums[sums >= least].astype(np.int64), (sums >= least)[which]
+
+        def flush() -> pd.DataFrame:
+            least = size * common_bytes / (2 * total)
+            number = np.concatenate([np.full(len(f[0]), n) for n, f in enumerate(found)])
+            start, end, place, anchor = (np.concatenate([f[c] for f in found]) for c in range(4))
+            own = np.flatnonzero(crowded(anchor, end - start, least)[2])
+            # Equal chunks reach a bucket once, so only different ones count.
+            different = {texts[n][a:b]: i for i, n, a, b in zip(
+                own.tolist(), number[own].tolist(), start[own].tolist(), end[own].tolist())}
+            own = np.fromiter(different.values(), np.int64, len(different))
+            length, place = (end - start)[own], place[own]
+            data = np.frombuffer(b"".join(different) + bytes(8), dtype=np.uint8)
+            at = np.cumsum(length) - length
+            keys = [crowded(anchor[own], length, least)[:2]]
+            for shift in (0, -BESIDE):
+                inside, longer = beside_anchor(words_at(data), at, at + length, place, shift)
+                keys.append(crowded(bucket_keys(longer), length[inside], least)[:2])
+            names, sums = map(np.concatenate, zip(*keys))
+            return pd.DataFrame({"key": names, "bytes": sums})
+
+        for batch in batches:
+            for text in batch["text"]:
+                texts.append(text.encode("utf-8", "replace"))
+                found.append(chunks(texts[-1]))
+                size += len(texts[-1])
+                if size >= TASK_BYTES:
+                    yield flush()
+                    texts, found, size = [], [], 0
+        if size:
+            yield flush()
+
+    counted = docs.select("text").where(F.octet_length("text") >= WINDOW).mapInPandas(count, "key long, bytes long")
+    common = counted.groupBy("key").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") >= common_bytes / 2)
+    return np.sort(common.select("key").toPandas()["key"].to_numpy(dtype=np.int64))
+
+
 def packed(*columns: np.ndarray) -> bytes:
     """Columns of whole numbers as differences, byte planes apart, compressed."""
     import zstandard
@@ -93,7 +188,7 @@ def unpacked(data: bytes, columns: int) -> list[np.ndarray]:
     return [np.cumsum(np.ascontiguousarray(plane.T).view("<i8").ravel()) for plane in planes]
 
 
-def deal_chunks(docs: DataFrame, buckets: int) -> DataFrame:
+def deal_chunks(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
     """Rows for the buckets: distinct chunks with who has them, and chunks known to be repeats."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
@@ -134,7 +229,7 @@ def deal_chunks(docs: DataFrame, buckets: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
                 data = text.encode("utf-8", "replace")
                 texts.append(data)
-                found.append((doc_id, *chunks(data)))
+                found.append((doc_id, *dealt_keys(data, common)))
                 size += len(data)
                 if size >= TASK_BYTES:
                     yield from flush()
@@ -151,9 +246,7 @@ def maybe_shared(data: np.ndarray, start: np.ndarray, length: np.ndarray, place:
     """Chunks whose anchor, with the bytes on one side of it, occurs in another chunk too."""
     words, shared = words_at(data), np.zeros(len(start), dtype=bool)
     for shift in (0, -BESIDE):
-        at = start + place + shift
-        inside = np.flatnonzero((at >= start) & (at + ANCHOR + BESIDE <= start + length))
-        keys = mixed(*(words[at[inside] + n] for n in (0, 8, 16, ANCHOR + BESIDE - 8)))
+        inside, keys = beside_anchor(words, start, start + length, place, shift)
         _, which, count = np.unique(keys, return_inverse=True, return_counts=True)
         shared[inside[count[which] > 1]] = True
     return shared
@@ -243,7 +336,7 @@ def removed_runs(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[new], end[np.append(np.flatnonzero(new)[1:], len(spans)) - 1] if len(spans) else end
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, with_text: bool = True, common_bytes: int = COMMON_BYTES) -> DataFrame:
     """Remove each byte covered by a 50-byte string that also starts in a document with a smaller id.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -251,10 +344,10 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     ``kept_sha256`` (of the remaining bytes) and, ``with_text``, ``kept``, those bytes. A NULL text
     is empty, texts under 50 bytes stay whole, rows without ``doc_id`` match
     nothing, rows with the same id never match each other, and an empty table
-    gives an empty result.
+    gives an empty result. Keys with about ``common_bytes`` of different text are split.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = deal_chunks(docs, max(1, -(-total // BUCKET_BYTES)))
+    dealt = deal_chunks(docs, max(1, -(-total // BUCKET_BYTES)), common_keys(docs, max(1, total), common_bytes))
     spans = (dealt.groupBy("bucket").applyInPandas(search_bucket, "doc_id long, span long")
              .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
 
