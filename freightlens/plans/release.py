@@ -11,7 +11,7 @@ from freightlens import config
 from freightlens.functions.columns import sum_or_zero
 from freightlens.operators.enrich import exclude_groups
 from freightlens.operators.quality import find_duplicates
-from freightlens.operators.summary import publish
+from freightlens.operators.summary import publish_files
 from freightlens.plans import charges, hierarchy, quality
 from freightlens.plans.base import Lookups, classified, enrich, lookups, merged_once
 from freightlens.plans.report import original_totals, rollup, rows_of_items
@@ -72,16 +72,20 @@ def report_release(spark: SparkSession, source_dir: str, table: str = "freight_r
     Returns one row per check. A blocking violation, a missing source column or a
     failure at any point leaves the table as it was. Charges are merged once, and
     items pivoted and stored once, for the report and all checks. (Metrics observed
-    on the way would count a task twice that runs again after a lost executor.)
+    on the way would count a task twice that runs again after a lost executor.) The
+    product hierarchy is stored too: Spark then knows its size before it joins the items,
+    and does not shuffle them for a small one. The table reads the report that was checked.
     """
     path, lk = run_dir(spark, "release"), lookups(spark, source_dir)
     with merged_once(spark, source_dir):
-        classified(spark, source_dir).write.parquet(f"{path}/items")
+        lk.groups.write.parquet(f"{path}/groups")
+        lk = Lookups(spark.read.parquet(f"{path}/groups"), lk.tables)
+        classified(spark, source_dir).write.option("compression", "zstd").parquet(f"{path}/items")
         items = spark.read.parquet(f"{path}/items")
         rollup(rows_of_items(items, lk)).write.parquet(f"{path}/report")
         report = spark.read.parquet(f"{path}/report")
         release_checks(spark, source_dir, items, lk, report).coalesce(1).write.parquet(f"{path}/checks")
     checks = spark.read.parquet(f"{path}/checks")
     if checks.filter(F.col("blocking") & (F.col("violations") > 0)).isEmpty():
-        publish(spark, report, table)
+        publish_files(spark, f"{path}/report", table)
     return checks

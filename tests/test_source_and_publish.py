@@ -105,6 +105,20 @@ def test_release_publishes_only_reports_whose_totals_hold(spark, monkeypatch):
     assert spark_rows(spark.table("released")) == spark_rows(report.freight_rollup(spark, folder))
 
 
+def test_a_release_publishes_the_report_it_checked_without_a_copy(spark):
+    release.report_release(spark, data_dir("sf0.001"), "released_once")
+    files = spark.table("released_once").inputFiles()
+    assert files and all("/release/run-" in file for file in files)
+
+
+def test_charges_merged_for_one_release_are_shuffled_once(spark):
+    source, before = data_dir("sf0.001"), spark_rows(base.current(spark, data_dir("sf0.001")))
+    with base.merged_once(spark, source):
+        merged = base.current(spark, source)
+        assert not any("rolling_quarter=" in file for file in merged.inputFiles())
+        assert spark_rows(merged) == before
+
+
 def test_a_search_for_one_delivery_reads_few_rows(spark):
     spark.conf.set("parquet.page.row.count.limit", "100")
     try:
