@@ -8,7 +8,7 @@ from freightlens.plans.base import IN_SCOPE_CTE, items_cte, with_ctes
 from freightlens.session import run_dir
 from freightlens.sources.tables import stream_path
 from freightlens.streaming.loads import start_stream
-from freightlens.streaming.restate import apply_load, stored_totals
+from freightlens.streaming.restate import apply_load, read_totals, stored_totals
 
 DIMENSIONS = ("fiscal_quarter", "dest_region")
 MEASURES = ("units", "accrual_usd_total")
@@ -16,7 +16,8 @@ MEASURES = ("units", "accrual_usd_total")
 
 def add_to_totals(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """Restate the totals below ``root`` for the items of one load."""
-    return apply_load(batch, batch_id, root, (*DIMENSIONS, *MEASURES), lambda items: items, DIMENSIONS, MEASURES)
+    path = apply_load(batch, batch_id, root, (*DIMENSIONS, *MEASURES), lambda items: items, DIMENSIONS, MEASURES)
+    return read_totals(batch.sparkSession, path)
 
 
 def stream_totals(spark: SparkSession, source: str, root: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freightlens.operators.current import current_charges
 from freightlens.plans.base import lookups
 from freightlens.plans.report import freight_rollup, quarter_region_leg_costs
-from freightlens.schemas import CHARGES_NAMES
+from freightlens.schemas import CHARGES_NAMES, REPORT_COLUMNS
 from freightlens.sources.tables import load_charges
 from freightlens.streaming import loads, restate
 from freightlens.streaming.current import streamed_charges, upsert_charges
@@ -149,6 +149,16 @@ def test_refreshed_report_equals_a_rebuild(spark):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_a_refreshed_report_is_written_once(spark):
+    scratch = tempfile.mkdtemp(prefix="freightlens-once-")
+    charges(spark, row(), row(delivery_id="D2")).write.parquet(f"{scratch}/charges")
+    root = os.path.join(scratch, "job")
+    got = refresh_report(spark, f"{scratch}/charges", root, lookups(spark, data_dir("sf0.001")), "refreshed_once")
+    totals = loads.last_result(spark, f"{root}/totals")[1]
+    assert got.columns == list(REPORT_COLUMNS) and got.count() > 0
+    assert all(totals in file for file in got.inputFiles())
+
+
 def test_reports_read_the_streamed_current_table(spark):
     from freightlens.plans.base import CURRENT_STREAM_SETTING
     from freightlens.plans.items import item_costs
