@@ -41,16 +41,16 @@ def row_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np
 
 
 class BestRows:
-    """Each query's ``k`` best rows so far, ties to the smaller id."""
+    """Each query's ``k`` best rows so far, ties to the smaller id; free places score ``nothing``."""
 
-    def __init__(self, queries: int, k: int):
-        self.k = k
-        self.scores = np.full((queries, k), NOTHING)
+    def __init__(self, queries: int, k: int, nothing: float = NOTHING):
+        self.k, self.nothing = k, nothing
+        self.scores = np.full((queries, k), nothing)
         self.ids = np.full((queries, k), np.iinfo(np.int64).max)
 
     def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in single entries, in any order."""
-        old, slot = np.nonzero(self.scores != NOTHING)
+        old, slot = np.nonzero(self.scores != self.nothing)
         kept = np.isin(old, query)
         query = np.concatenate([query, old[kept]])
         ids = np.concatenate([ids, self.ids[old[kept], slot[kept]]])
@@ -62,7 +62,7 @@ class BestRows:
         self.scores[query[best], nth[best]], self.ids[query[best], nth[best]] = scores[best], ids[best]
 
     def frame(self, query_ids: np.ndarray) -> pd.DataFrame:
-        query, slot = np.nonzero(self.scores != NOTHING)
+        query, slot = np.nonzero(self.scores != self.nothing)
         return pd.DataFrame({"query_id": query_ids[query], "vec_id": self.ids[query, slot],
                              "score": self.scores[query, slot]})
 

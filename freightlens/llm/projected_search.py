@@ -5,7 +5,8 @@ distance d, the squared distance of the projections over d squared follows the
 chi-square distribution with as many degrees of freedom as projections. A
 kd-tree over the projections gives candidates nearest first. Each is verified on
 the original vectors, and the search ends when a better one would have shown up
-already with the wanted probability.
+already with the wanted probability. Vectors without structure let few searches end
+early, so queries that want the same leaf of the tree are compared with it together.
 
 The largest inner product becomes the smallest distance by giving each vector one
 more component that brings all of them to the same length.
@@ -23,16 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.common import written
+from freightlens.llm.exact_top_k import BestRows
 from freightlens.llm.vectors import is_query, query_blocks, ranked, usable
 
 PROJECTIONS = 12
 # Probability that a true neighbour is found before the search ends.
 CONFIDENCE = 0.97
 LEAF_ROWS = 64
-# Vectors per kd-tree, and leaves that every query reads between two stopping tests.
+# Vectors per kd-tree, and leaves that every query reads before its next stopping test; then it reads as many again.
 TREE_ROWS = 20_000
 LEAVES_AT_ONCE = 4
-QUERIES_AT_ONCE = 256
+# Share of the longest possible inner product by which rounding may change one.
+ROUNDING = 1e-12
+# Found rows that wait until they are ranked.
+WAITING = 500_000
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -69,15 +74,10 @@ class ProjectedIndex:
         leaves = kd_leaves(points)
         self.low = np.array([points[rows].min(axis=0) for rows in leaves])
         self.high = np.array([points[rows].max(axis=0) for rows in leaves])
-        # One more row stands in for the places that a leaf leaves empty.
-        self.members = np.full((len(leaves), LEAF_ROWS), len(ids))
-        for n, rows in enumerate(leaves):
-            self.members[n, :len(rows)] = rows
-        self.ids = np.append(ids, np.iinfo(np.int64).max)
-        self.vectors = np.r_[vectors, np.zeros((1, vectors.shape[1]))]
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, confidence: float) -> tuple:
-        """Ids and scores of each query's ``k`` best, unfilled places with score minus infinity."""
+        self.leaves = [(ids[rows], vectors[rows]) for rows in leaves]
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, best: BestRows, confidence: float) -> None:
+        """Add the rows found here to the ``best`` of each query so far."""
         length = np.sqrt((queries ** 2).sum(axis=1))
         seen_from = np.c_[queries * (self.longest / length)[:, None], np.zeros(len(queries))] @ self.projections
         away = sum(np.maximum(np.maximum(self.low[:, n] - seen_from[:, n, None],
@@ -86,24 +86,34 @@ class ProjectedIndex:
         order = np.argsort(away, axis=1)
         away = np.take_along_axis(away, order, axis=1)
         limit = chi_square_quantile(confidence, self.projections.shape[1])
-        ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-        scores = np.full((len(queries), k), -np.inf)
-        going = np.arange(len(queries))
-        for at in range(0, order.shape[1], LEAVES_AT_ONCE):
+        start, end = 0, LEAVES_AT_ONCE
+        while start < len(self.leaves):
             # Squared distance of the k-th best so far, on vectors of equal length.
-            reach = 2 * self.longest ** 2 - 2 * self.longest * scores[going, -1] / length[going]
-            going = going[away[going, at] < limit * reach]
-            if not len(going):
+            reach = 2 * self.longest ** 2 - 2 * self.longest * best.scores[:, -1] / length
+            wanted = np.zeros(away.shape, dtype=bool)
+            np.put_along_axis(wanted, order[:, start:end], away[:, start:end] < limit * reach[:, None], axis=1)
+            if not wanted.any():
                 break
-            rows = self.members[order[going, at:at + LEAVES_AT_ONCE]].reshape(len(going), -1)
-            fresh = np.matmul(self.vectors[rows], queries[going][:, :, None])[:, :, 0]
-            fresh[(rows == len(self.ids) - 1) | (self.ids[rows] == query_ids[going, None])] = -np.inf
-            all_ids = np.c_[ids[going], self.ids[rows]]
-            all_scores = np.c_[scores[going], fresh]
-            best = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
-            ids[going] = np.take_along_axis(all_ids, best, axis=1)
-            scores[going] = np.take_along_axis(all_scores, best, axis=1)
-        return ids, scores
+            self.read(wanted, query_ids, queries, best, ROUNDING * self.longest * length)
+            start, end = end, 2 * end
+
+    def read(self, wanted: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, best: BestRows,
+             rounding: np.ndarray) -> None:
+        """Compare each leaf with all queries that want it."""
+        found, waiting = [], 0
+        for (ids, vectors), asked in zip(self.leaves, wanted.T):
+            asked = np.flatnonzero(asked)
+            enough = queries[asked] @ vectors.T >= (best.scores[asked, -1] - rounding[asked])[:, None]
+            query, row = np.nonzero(enough & (query_ids[asked, None] != ids))
+            query = asked[query]
+            # Added up in one order for all rows, so that equal vectors tie.
+            found.append((query, ids[row], (queries[query] * vectors[row]).sum(axis=1)))
+            waiting += len(query)
+            if waiting >= WAITING:
+                best.add(*map(np.concatenate, zip(*found)))
+                found, waiting = [], 0
+        if waiting:
+            best.add(*map(np.concatenate, zip(*found)))
 
 
 def nearest_vectors(vectors: DataFrame, k: int = 20, every: int = 20, confidence: float = CONFIDENCE,
@@ -129,15 +139,12 @@ def nearest_vectors(vectors: DataFrame, k: int = 20, every: int = 20, confidence
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             query_ids, queries = shared.value
+            best = BestRows(len(query_ids), k, -np.inf)
             for part in trees_of(batches):
                 index = ProjectedIndex(part["vec_id"].to_numpy(), np.stack(part["embedding"].to_numpy()),
                                        longest, projections)
-                for at in range(0, len(query_ids), QUERIES_AT_ONCE):
-                    own = slice(at, at + QUERIES_AT_ONCE)
-                    ids, scores = index.search(query_ids[own], queries[own], k, confidence)
-                    query, slot = np.nonzero(scores > -np.inf)
-                    yield pd.DataFrame({"query_id": query_ids[own][query], "vec_id": ids[query, slot],
-                                        "score": scores[query, slot]})
+                index.search(query_ids, queries, best, confidence)
+            yield best.frame(query_ids)
 
         found = rows.mapInPandas(search, "query_id long, vec_id long, score double")
         results.append(written(ranked(found, k), "nearest"))

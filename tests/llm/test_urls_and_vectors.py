@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from freightlens.llm import exact_top_k, projected_search, url_templates
@@ -86,3 +88,28 @@ def test_projected_search_finds_nine_in_ten(spark):
     assert hits >= 0.9 * 150 * 20
     few = spark.createDataFrame(rows[:3] + [(40, [0.0] * 16, "")], VECTORS)
     assert projected_search.nearest_vectors(few).count() == 2 and projected_search.nearest_vectors(few.limit(0)).count() == 0
+
+
+def test_projected_search_of_vectors_without_structure_costs_little_more_than_comparing_all():
+    rng = np.random.default_rng(5)
+    values = rng.standard_normal((8000, 64))
+    # Equal vectors with larger ids come after the first ones.
+    values[4000:4040] = values[4000]
+    ids, longest = np.arange(8000), np.sqrt((values ** 2).sum(axis=1).max())
+    index = projected_search.ProjectedIndex(ids, values, longest, rng.standard_normal((65, projected_search.PROJECTIONS)))
+    plain, searched = [], []
+    for _ in range(3):
+        start = time.process_time()
+        scores = values[:1000] @ values.T
+        plain.append(time.process_time() - start)
+        best = exact_top_k.BestRows(1000, 20, -np.inf)
+        start = time.process_time()
+        index.search(ids[:1000], values[:1000], best, projected_search.CONFIDENCE)
+        searched.append(time.process_time() - start)
+    assert min(searched) < 25 * min(plain)
+    scores[ids[:1000], ids[:1000]] = -np.inf
+    assert (best.scores >= np.sort(scores, axis=1)[:, -20:-19] - 1e-9).mean() >= 0.9
+    asked = 3 * values[4000:4001]
+    best = exact_top_k.BestRows(1, 20, -np.inf)
+    index.search(np.array([-1]), asked, best, projected_search.CONFIDENCE)
+    assert len(set(best.scores[0])) == 1 and (np.diff(best.ids[0]) > 0).all()
