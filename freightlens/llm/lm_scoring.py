@@ -45,6 +45,12 @@ REMEMBERED = 300_000
 SMOOTHING = 0.5
 # Words and documents from which a block is joined with the counts.
 BLOCK_WORDS = 1_000_000
+# Odds whose exponentials could leave the range of single precision.
+LARGE_ODDS = 60
+# Products with ones add up faster than sums.
+ONES = np.ones(CLASSES, dtype=np.float32)
+# Places of each class's embedding among the weights.
+CELLS = np.arange((CLASSES + 1) * EMBEDDING).reshape(-1, EMBEDDING)
 
 
 def shared_class(word: str) -> int:
@@ -68,57 +74,75 @@ class Vocabulary:
 
 
 class WindowNetwork:
-    """Predicts the class of a word from the classes of its neighbours."""
+    """Predicts the class of a word from the classes of its neighbours.
 
-    def __init__(self, weights: list[np.ndarray] | None = None, seed: int = 3):
-        rng = np.random.default_rng(seed)
-        shapes = ((CLASSES + 1, EMBEDDING), (2 * SIDE * EMBEDDING, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-        self.weights = weights or [rng.normal(0, 0.1, s).astype(np.float32) * (len(s) > 1) for s in shapes]
-        self.squares = [np.full(w.shape, 1e-2, dtype=np.float32) for w in self.weights]
+    All weights lie in one vector, so that a step changes them at once. A bias is the
+    weight of an input that is always one.
+    """
+
+    def __init__(self, weights: np.ndarray | None = None, seed: int = 3):
+        if weights is None:
+            rng = np.random.default_rng(seed)
+            shapes = ((CLASSES + 1, EMBEDDING), (2 * SIDE * EMBEDDING, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+            *first, outer, outer_bias = (rng.normal(0, 0.1, s) * (len(s) > 1) for s in shapes)
+            weights = np.concatenate([w.ravel() for w in (*first, np.c_[outer.T, outer_bias])]).astype(np.float32)
+        self.weights = weights
+        self.squares = np.full(weights.shape, 1e-2, dtype=np.float32)
+        # Reused by every call.
+        widths = (2 * SIDE * EMBEDDING + 1, HIDDEN + 1, CLASSES)
+        self.room = [np.ones((max(BATCH, CHUNK), width), dtype=np.float32) for width in widths]
+
+    def layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the embedding, the inner weights and the outer ones, biases last."""
+        inner = (CLASSES + 1) * EMBEDDING
+        outer = inner + (2 * SIDE * EMBEDDING + 1) * HIDDEN
+        return (self.weights[:inner].reshape(-1, EMBEDDING), self.weights[inner:outer].reshape(-1, HIDDEN),
+                self.weights[outer:].reshape(CLASSES, -1))
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embedding, inner, inner_bias, outer, outer_bias = self.weights
-        seen = embedding[around].reshape(len(around), -1)
-        hidden = np.tanh(seen @ inner + inner_bias)
-        odds = hidden @ outer + outer_bias
-        odds -= odds.max(axis=1, keepdims=True)
+        """The inputs of both layers and the logarithmic odds of each class, valid until the next call."""
+        embedding, inner, outer = self.layers()
+        seen, hidden, odds = (layer[:len(around)] for layer in self.room)
+        seen[:, :-1] = embedding.take(around, axis=0).reshape(len(around), -1)
+        np.tanh(seen @ inner, out=hidden[:, :-1])
+        np.matmul(hidden, outer.T, out=odds)
+        # No input of the outer layer exceeds one, so its weights limit the odds.
+        if (np.abs(outer) @ ONES[:HIDDEN + 1]).max() > LARGE_ODDS:
+            odds -= odds.max(axis=1, keepdims=True)
         return seen, hidden, odds
 
     def log_probability(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         odds = self.forward(around)[2]
         own = odds[np.arange(len(words)), words]
-        return own - np.log(np.exp(odds, out=odds).sum(axis=1))
+        return own - np.log(np.exp(odds, out=odds) @ ONES)
 
     def learn(self, around: np.ndarray, words: np.ndarray) -> None:
         """One step of gradient descent with a rate that adapts to each weight."""
-        embedding, inner, _, outer, _ = self.weights
-        seen, hidden, odds = self.forward(around)
-        error = np.exp(odds)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(words)), words] -= 1
-        error /= len(words)
-        back = (error @ outer.T) * (1 - hidden ** 2)
-        cells = around.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
-        into = np.bincount(cells.ravel(), (back @ inner.T).ravel(), embedding.size).reshape(embedding.shape)
-        slopes = (into, seen.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))
-        for weight, square, slope in zip(self.weights, self.squares, slopes):
-            square += slope ** 2
-            weight -= RATE * slope / np.sqrt(square)
-
-
-def windows(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Classes around the positions ``at`` of a padded sequence."""
-    return classes[at[:, None] + np.array([*range(-SIDE, 0), *range(1, SIDE + 1)])]
+        embedding, inner, outer = self.layers()
+        seen, hidden, error = self.forward(around)
+        total = np.exp(error, out=error) @ ONES
+        error[np.arange(len(words)), words] -= total
+        # Errors are still to be divided by this; their products with other layers are smaller.
+        share = (1 / (total * len(words)))[:, None]
+        back = (error @ outer)[:, :-1] * share * (1 - hidden[:, :-1] ** 2)
+        into = np.bincount(CELLS.take(around, axis=0).ravel(), (back @ inner[:-1].T).ravel(), embedding.size)
+        slope = np.concatenate([into, (seen.T @ back).ravel(), (error.T @ (hidden * share)).ravel()], dtype=np.float32)
+        self.squares += slope * slope
+        slope *= RATE
+        slope /= np.sqrt(self.squares)
+        self.weights -= slope
+
+
+def windows(classes: np.ndarray) -> np.ndarray:
+    """Classes around each position of a sequence."""
+    padded = np.pad(classes, SIDE, constant_values=PADDING)
+    return np.stack([padded[at:at + len(classes)] for at in range(2 * SIDE + 1) if at != SIDE], axis=1)
 
 
 def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def padded(classes: np.ndarray) -> np.ndarray:
-    return np.pad(classes, SIDE, constant_values=PADDING)
-
-
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``uses`` over all documents, summed up in each task first."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,7 +180,7 @@ def examples(texts: Iterator[str | None], words: Vocabulary) -> Iterator[tuple[n
     for text in itertools.chain(texts, [end]):
         if text is not end:
             masked.append(words.classes(words_of(text)))
-            around.append(windows(padded(masked[-1]), np.arange(len(masked[-1])) + SIDE))
+            around.append(windows(masked[-1]))
             waiting += len(masked[-1])
         if waiting >= MIXED_STEPS * BATCH or text is end and waiting:
             all_around, all_masked = np.concatenate(around), np.concatenate(masked)
@@ -178,12 +202,11 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = TRAINING_ROUNDS) ->
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words, weights = start.value
-            own, learnt = WindowNetwork([w.copy() for w in weights]), 0
+            own, learnt = WindowNetwork(weights.copy()), 0
             for around, masked in examples((text for batch in batches for text in batch["text"]), words):
                 own.learn(around, masked)
                 learnt += len(masked)
-            flat = np.concatenate([w.ravel() for w in own.weights]) * learnt
-            yield pd.DataFrame({"words": [learnt], "weights": [flat.astype(float)]})
+            yield pd.DataFrame({"words": [learnt], "weights": [own.weights.astype(float) * learnt]})
 
         def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total, learnt = 0.0, 0
@@ -198,10 +221,7 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = TRAINING_ROUNDS) ->
         sums = share.mapInPandas(learn, schema).repartition(16).mapInPandas(add_up, schema).collect()
         learnt = sum(r["words"] for r in sums)
         if learnt:
-            flat = np.sum([r["weights"] for r in sums], axis=0) / learnt
-            ends = np.cumsum([w.size for w in model.weights])[:-1]
-            model = WindowNetwork([part.reshape(w.shape).astype(np.float32)
-                                   for part, w in zip(np.split(flat, ends), model.weights)])
+            model = WindowNetwork((np.sum([r["weights"] for r in sums], axis=0) / learnt).astype(np.float32))
     return model
 
 
@@ -211,10 +231,10 @@ def log_likelihood(text: str | None, words: Vocabulary, model: WindowNetwork) ->
     Words of shared classes count as unseen; ``seen_gain`` is what their uses add.
     """
     classes = words.classes(words_of(text))
-    around, total = padded(classes), float(words.within[classes].sum())
+    around, total = windows(classes), float(words.within[classes].sum())
     for start in range(0, len(classes), CHUNK):
-        own = classes[start:start + CHUNK]
-        total += float(model.log_probability(windows(around, np.arange(start, start + len(own)) + SIDE), own).sum())
+        part = slice(start, start + CHUNK)
+        total += float(model.log_probability(around[part], classes[part]).sum())
     return len(classes), total
 
 
