@@ -6,8 +6,10 @@ both sides, says how much it reads like the corpus. Words are predicted in two
 steps, as usual for large vocabularies: the network gives the probability of a
 word's class, where every frequent word is a class of its own and all others
 share some by hash; within a shared class a word is as likely as its count in the
-corpus says. Those counts are a table that grows with the corpus, so documents are
-joined with it by word. The network learns from every word of every document once.
+corpus says. Those counts grow with the corpus, so they are summed up where Spark
+brings the uses of a word together, and what they add goes back to the documents.
+Texts are split into words once for both learning and scoring. The network learns
+from every word of every document once.
 """
 
 from __future__ import annotations
@@ -15,15 +17,14 @@ from __future__ import annotations
 import itertools
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm.common import written
@@ -43,8 +44,10 @@ CHUNK = 256
 REMEMBERED = 300_000
 # Uses that smoothing adds to every word of a shared class, and to one unseen word.
 SMOOTHING = 0.5
-# Words and documents from which a block is joined with the counts.
+# Words and documents from which a block is full.
 BLOCK_WORDS = 1_000_000
+# Uses of words that a bucket holds on average, so that a task can count them.
+BUCKET_USES = 1_000_000
 # Odds whose exponentials could leave the range of single precision.
 LARGE_ODDS = 60
 # Products with ones add up faster than sums.
@@ -53,24 +56,31 @@ ONES = np.ones(CLASSES, dtype=np.float32)
 CELLS = np.arange((CLASSES + 1) * EMBEDDING).reshape(-1, EMBEDDING)
 
 
+def hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in words), dtype=np.int64, count=len(words))
+
+
 def shared_class(word: str) -> int:
-    return OWN_CLASSES + zlib.crc32(word.encode("utf-8", "replace")) % SHARED_CLASSES
+    return OWN_CLASSES + int(hashes([word])[0]) % SHARED_CLASSES
 
 
 @dataclass
 class Vocabulary:
-    """Classes of the frequent words, and the log-probability of an unseen word within each class."""
+    """Classes of the frequent words, and the log-probability of an unseen word within each class.
+
+    All other words are dealt to ``buckets`` to be counted.
+    """
 
     own: dict[str, int]
     within: np.ndarray
-    seen: dict[str, int] = field(default_factory=dict)
+    buckets: int = 1
 
-    def classes(self, words: list[str]) -> np.ndarray:
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        for word in set(words).difference(self.seen):
-            self.seen[word] = self.own[word] if word in self.own else shared_class(word)
-        return np.fromiter(map(self.seen.__getitem__, words), dtype=np.int64, count=len(words))
+    def classes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each word and its bucket, which is -1 for words with their own class."""
+        own = np.fromiter((self.own.get(w, -1) for w in words), dtype=np.int64, count=len(words))
+        hashed = hashes(words)
+        return (np.where(own < 0, OWN_CLASSES + hashed % SHARED_CLASSES, own).astype(np.uint8),
+                np.where(own < 0, hashed // SHARED_CLASSES % self.buckets, -1))
 
 
 class WindowNetwork:
@@ -133,10 +143,12 @@ class WindowNetwork:
         self.weights -= slope
 
 
-def windows(classes: np.ndarray) -> np.ndarray:
-    """Classes around each position of a sequence."""
-    padded = np.pad(classes, SIDE, constant_values=PADDING)
-    return np.stack([padded[at:at + len(classes)] for at in range(2 * SIDE + 1) if at != SIDE], axis=1)
+def windows(documents: list[np.ndarray]) -> np.ndarray:
+    """Classes around each word of the documents, which don't see each other."""
+    padding = np.full(SIDE, PADDING, dtype=np.uint8)
+    padded = np.concatenate([padding, *itertools.chain.from_iterable((d, padding) for d in documents)])
+    at = np.arange(sum(map(len, documents))) + np.repeat(np.arange(1, len(documents) + 1) * SIDE, list(map(len, documents)))
+    return np.stack([padded[at + by] for by in range(-SIDE, SIDE + 1) if by], axis=1)
 
 
 def words_of(text: str | None) -> list[str]:
@@ -160,53 +172,129 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return written(counts, "lm-words")
 
 
-def vocabulary(docs: DataFrame, counts: DataFrame | None = None) -> Vocabulary:
-    """The vocabulary of ``docs``; ``counts`` are their word counts, if known already."""
-    counts = word_counts(docs) if counts is None else counts
+def vocabulary(docs: DataFrame) -> Vocabulary:
+    counts = word_counts(docs)
     frequent = [r[0] for r in counts.orderBy(F.desc("uses"), "word").limit(OWN_CLASSES).collect()]
-    # As in shared_class.
+    # As in hashes.
     shared = F.crc32(F.col("word").cast("binary")) % SHARED_CLASSES
     sizes = counts.where(~F.col("word").isin(frequent)).groupBy(shared.alias("shared")).agg(
         F.sum("uses").alias("uses"), F.count("*").alias("words")).collect()
+    buckets = 1 + sum(row["uses"] for row in sizes) // BUCKET_USES
     within = np.zeros(CLASSES)
     for row in sizes:
         within[OWN_CLASSES + row["shared"]] = np.log(SMOOTHING / (row["uses"] + SMOOTHING * (row["words"] + 1)))
-    return Vocabulary({word: n for n, word in enumerate(frequent)}, within)
+    return Vocabulary({word: n for n, word in enumerate(frequent)}, within, buckets)
+
+
+class Block:
+    """Documents as classes of words, and their words of shared classes, dealt to buckets."""
+
+    SCHEMA = ("block long, bucket int, words string, uses binary, "
+              "doc_id array<long>, turn array<int>, n_words array<long>, classes binary, places binary")
+    ARROW = pa.schema({
+        "block": pa.int64(), "bucket": pa.int32(), "words": pa.string(), "uses": pa.binary(), "doc_id": pa.list_(pa.int64()),
+        "turn": pa.list_(pa.int32()), "n_words": pa.list_(pa.int64()), "classes": pa.binary(), "places": pa.binary()})
+
+    def __init__(self) -> None:
+        self.documents: list[tuple[int | None, int, int]] = []
+        self.numbers: defaultdict[str, int] = defaultdict(itertools.count().__next__)
+        self.places: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, doc_id: int | None, turn: int, text: str | None) -> None:
+        words = words_of(text)
+        self.documents.append((doc_id, turn, len(words)))
+        self.places.append(np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int32, count=len(words)))
+        self.size += 1 + len(words)
+
+    def rows(self, block: int, words: Vocabulary) -> pa.RecordBatch:
+        """One row per bucket with its words and how often they occur, and a last one with the documents.
+
+        There, each word has its place among those of all buckets, after one place for words with their own class.
+        """
+        distinct, places = list(self.numbers), np.concatenate(self.places)
+        classes, buckets = words.classes(distinct)
+        uses = np.bincount(places, minlength=len(distinct)).astype(np.int32)
+        order = np.argsort(buckets, kind="stable")
+        order = order[np.searchsorted(buckets[order], 0):]
+        place = np.zeros(len(distinct), dtype=np.int32)
+        place[order] = np.arange(1, len(order) + 1)
+        found, starts = np.unique(buckets[order], return_index=True)
+        rows = [{"block": block, "bucket": bucket, "words": " ".join([distinct[n] for n in part]), "uses": uses[part].tobytes()}
+                for bucket, part in zip(found.tolist(), np.split(order, starts[1:]))]
+        doc_id, turn, n_words = zip(*self.documents)
+        rows.append({"block": block, "doc_id": doc_id, "turn": turn, "n_words": n_words,
+                     "classes": classes[places].tobytes(), "places": place[places].tobytes()})
+        return pa.RecordBatch.from_pylist(rows, self.ARROW)
+
+
+def encoded(docs: DataFrame, words: Vocabulary, rounds: int = TRAINING_ROUNDS) -> DataFrame:
+    """All documents as rows of blocks, each with the round that learns from it."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, number = Block(), itertools.count(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            for document in zip(*(column.to_pylist() for column in batch.columns)):
+                block.add(*document)
+                if block.size >= BLOCK_WORDS:
+                    yield block.rows(next(number), shared.value)
+                    block = Block()
+        if block.documents:
+            yield block.rows(next(number), shared.value)
+
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(rounds)).cast("int")
+    return written(docs.select(F.col("doc_id").cast("long"), turn, "text").mapInArrow(encode, Block.SCHEMA), "lm-blocks")
+
+
+def documents_of(classes: bytes, n_words: list[int]) -> list[np.ndarray]:
+    return np.split(np.frombuffer(classes, dtype=np.uint8), np.cumsum(n_words)[:-1])
 
 
-def examples(texts: Iterator[str | None], words: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Surroundings and classes of all words of the texts, at most ``BATCH`` at a time."""
-    around, masked, waiting, end = [], [], 0, object()
-    for text in itertools.chain(texts, [end]):
-        if text is not end:
-            masked.append(words.classes(words_of(text)))
-            around.append(windows(masked[-1]))
-            waiting += len(masked[-1])
-        if waiting >= MIXED_STEPS * BATCH or text is end and waiting:
-            all_around, all_masked = np.concatenate(around), np.concatenate(masked)
-            steps = -(-waiting // BATCH)
-            for step in range(steps):
-                yield all_around[step::steps], all_masked[step::steps]
-            around, masked, waiting = [], [], 0
+def steps(documents: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Surroundings and classes of all words of the documents, at most ``BATCH`` at a time."""
+    mixed, waiting, end = [], 0, object()
+    for document in itertools.chain(documents, [end]):
+        if document is not end:
+            mixed.append(document)
+            waiting += len(document)
+        if waiting >= MIXED_STEPS * BATCH or document is end and waiting:
+            around, masked = windows(mixed), np.concatenate(mixed)
+            count = -(-waiting // BATCH)
+            for step in range(count):
+                yield around[step::count], masked[step::count]
+            mixed, waiting = [], 0
+
+
+def examples(texts: Iterable[str | None], words: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The steps that learn from the texts."""
+    return steps(words.classes(words_of(text))[0] for text in texts)
 
 
 def train(docs: DataFrame, words: Vocabulary, rounds: int = TRAINING_ROUNDS) -> WindowNetwork:
-    """Train on every word of every document: tasks learn from their own, and their weights are averaged.
+    """Train on every word of every document."""
+    return train_on_blocks(encoded(docs, words, rounds), rounds)
+
+
+def train_on_blocks(blocks: DataFrame, rounds: int = TRAINING_ROUNDS) -> WindowNetwork:
+    """Tasks learn from their own documents, and their weights are averaged.
 
     Each round covers its share of the documents and starts from the average.
     """
-    spark = docs.sparkSession
+    spark = blocks.sparkSession
+    documents = blocks.where("bucket IS NULL").select("turn", "n_words", "classes")
     model = WindowNetwork()
     for turn in range(rounds):
-        start = spark.sparkContext.broadcast((words, model.weights))
+        start = spark.sparkContext.broadcast(model.weights)
 
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            words, weights = start.value
-            own, learnt = WindowNetwork(weights.copy()), 0
-            for around, masked in examples((text for batch in batches for text in batch["text"]), words):
+        def learn(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
+            own, learnt = WindowNetwork(start.value.copy()), 0
+            share = (document for batch in batches for block in batch.to_pylist()
+                     for at, document in zip(block["turn"], documents_of(block["classes"], block["n_words"])) if at == turn)
+            for around, masked in steps(share):
                 own.learn(around, masked)
                 learnt += len(masked)
-            yield pd.DataFrame({"words": [learnt], "weights": [own.weights.astype(float) * learnt]})
+            yield pa.RecordBatch.from_pydict({"words": [learnt], "weights": [own.weights.astype(float) * learnt]})
 
         def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total, learnt = 0.0, 0
@@ -215,74 +303,61 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = TRAINING_ROUNDS) ->
             if learnt:
                 yield pd.DataFrame({"words": [learnt], "weights": [total]})
 
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
         schema = "words long, weights array<double>"
         # However many tasks have learnt, the driver gets the sums of 16.
-        sums = share.mapInPandas(learn, schema).repartition(16).mapInPandas(add_up, schema).collect()
+        sums = documents.mapInArrow(learn, schema).repartition(16).mapInPandas(add_up, schema).collect()
         learnt = sum(r["words"] for r in sums)
         if learnt:
             model = WindowNetwork((np.sum([r["weights"] for r in sums], axis=0) / learnt).astype(np.float32))
     return model
 
 
-def log_likelihood(text: str | None, words: Vocabulary, model: WindowNetwork) -> tuple[int, float]:
-    """Number of words and the sum of their log-probabilities, each from both sides.
+def log_likelihoods(documents: list[np.ndarray], words: Vocabulary, model: WindowNetwork) -> np.ndarray:
+    """The sum of the log-probabilities of each document's words, each from both sides.
 
     Words of shared classes count as unseen; ``seen_gain`` is what their uses add.
     """
-    classes = words.classes(words_of(text))
-    around, total = windows(classes), float(words.within[classes].sum())
-    for start in range(0, len(classes), CHUNK):
+    around, masked = windows(documents), np.concatenate(documents)
+    each = words.within[masked]
+    for start in range(0, len(masked), CHUNK):
         part = slice(start, start + CHUNK)
-        total += float(model.log_probability(around[part], classes[part]).sum())
-    return len(classes), total
+        each[part] += model.log_probability(around[part], masked[part])
+    return np.bincount(np.repeat(np.arange(len(documents)), list(map(len, documents))), each, len(documents))
 
 
-def seen_gain(uses: Column) -> Column:
+def log_likelihood(text: str | None, words: Vocabulary, model: WindowNetwork) -> tuple[int, float]:
+    """Number of words of one text and the sum of their log-probabilities."""
+    classes = words.classes(words_of(text))[0]
+    return len(classes), float(log_likelihoods([classes], words, model)[0])
+
+
+def seen_gain(uses: np.ndarray) -> np.ndarray:
     """Log-probability that a word of a shared class has over an unseen one.
 
     Rounded to a binary fraction, so that sums don't depend on their order.
     """
-    return F.round(F.log1p(uses / SMOOTHING) * 2 ** 20) / 2 ** 20
+    return np.round(np.log1p(uses / SMOOTHING) * 2 ** 20) / 2 ** 20
 
 
-class Block:
-    """Scored documents and, for each of their words in shared classes, where it occurs."""
-
-    SCHEMA = ("block long, word string, places array<int>, "
-              "doc_id array<long>, n_words array<long>, log_likelihood array<double>")
-
-    def __init__(self) -> None:
-        self.documents: list[tuple[int | None, int, float]] = []
-        self.numbers: defaultdict[str, int] = defaultdict(itertools.count().__next__)
-        self.uses: list[np.ndarray] = []
-        self.size = 0
-
-    def add(self, doc_id: int | None, text: str | None, words: Vocabulary, model: WindowNetwork) -> None:
-        self.documents.append((doc_id, *log_likelihood(text, words, model)))
-        self.uses.append(np.array([self.numbers[w] for w in words_of(text) if w not in words.own], dtype=np.int64))
-        self.size += 1 + self.documents[-1][1]
-
-    def rows(self, block: int) -> pa.RecordBatch:
-        """One row per word with the places of its uses, and a last one with the documents."""
-        uses = np.concatenate(self.uses)
-        places = np.repeat(np.arange(len(self.uses)), [len(u) for u in self.uses])[np.argsort(uses, kind="stable")]
-        ends = np.cumsum(np.bincount(uses, minlength=len(self.numbers)))
-        columns = [pa.array(np.full(len(ends) + 1, block)), pa.array([*self.numbers, None], pa.string()),
-                   pa.ListArray.from_arrays(pa.array([0, *ends, len(uses)], pa.int32()), pa.array(places, pa.int32()))]
-        last = pa.array([0] * (len(ends) + 1) + [len(self.documents)], pa.int32())
-        for values, kind in zip(zip(*self.documents), (pa.int64(), pa.int64(), pa.float64())):
-            columns.append(pa.ListArray.from_arrays(last, pa.array(values, kind)))
-        return pa.RecordBatch.from_arrays(columns, ["block", "word", "places", "doc_id", "n_words", "log_likelihood"])
+def bucket_gains(bucket: pa.Table) -> pa.Table:
+    """What the words of a bucket gain by their uses in all blocks, for each block in the order of its words."""
+    numbers: defaultdict[str, int] = defaultdict(itertools.count().__next__)
+    words = [np.array([numbers[w] for w in row.as_py().split(" ")]) for row in bucket["words"]]
+    uses = np.concatenate([np.frombuffer(row.as_py(), dtype=np.int32) for row in bucket["uses"]])
+    gains = seen_gain(np.bincount(np.concatenate(words), uses))
+    return pa.table({"block": bucket["block"], "bucket": bucket["bucket"],
+                     "gains": pa.array([gains[w].tobytes() for w in words], pa.binary())})
 
 
 def with_gains(block: pa.Table) -> pa.Table:
     """The documents of a block, with the gains of their words added."""
-    doc_id, n_words, sums = (pc.list_flatten(block[c]) for c in ("doc_id", "n_words", "log_likelihood"))
-    gains = np.repeat(block["gain"].to_numpy(), pc.list_value_length(block["places"]).to_numpy())
-    sums = sums.to_numpy() + np.bincount(pc.list_flatten(block["places"]).to_numpy(), gains, len(sums))
-    return pa.table({"doc_id": doc_id, "n_words": n_words, "log_likelihood": sums,
-                     "score": sums / np.maximum(n_words.to_numpy(), 1)})
+    *buckets, documents = block.sort_by("bucket").to_pylist()
+    gains = np.concatenate([[0.0], *(np.frombuffer(b["gains"]) for b in buckets)])
+    n_words = np.array(documents["n_words"])
+    added = gains[np.frombuffer(documents["places"], dtype=np.int32)]
+    sums = documents["log_likelihood"] + np.bincount(np.repeat(np.arange(len(n_words)), n_words), added, len(n_words))
+    return pa.table({"doc_id": pa.array(documents["doc_id"], pa.int64()), "n_words": n_words, "log_likelihood": sums,
+                     "score": sums / np.maximum(n_words, 1)})
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -293,24 +368,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
     word. NULL and wordless texts have no words and score 0; repeated rows get
     equal scores; an empty table gives an empty result.
     """
-    counts = word_counts(docs)
-    words = vocabulary(docs, counts)
-    shared = docs.sparkSession.sparkContext.broadcast((words, train(docs, words).weights))
+    words = vocabulary(docs)
+    blocks = encoded(docs, words)
+    shared = docs.sparkSession.sparkContext.broadcast((words, train_on_blocks(blocks).weights))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, weights = shared.value
-        model, block = WindowNetwork(weights), Block()
-        number = itertools.count(TaskContext.get().partitionId() << 32)
+        model = WindowNetwork(weights)
         for batch in batches:
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                block.add(doc_id, text, words, model)
-                if block.size >= BLOCK_WORDS:
-                    yield block.rows(next(number))
-                    block = Block()
-        if block.documents:
-            yield block.rows(next(number))
-
-    blocks = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, Block.SCHEMA), "lm-blocks")
-    gains = counts.select("word", seen_gain(F.col("uses")).alias("gain"))
-    return (blocks.join(gains, "word", "left").drop("word").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
-            .groupBy("block").applyInArrow(with_gains, "doc_id long, n_words long, log_likelihood double, score double"))
+            sums = [log_likelihoods(documents_of(classes.as_py(), n_words.as_py()), words, model)
+                    for classes, n_words in zip(batch["classes"], batch["n_words"])]
+            yield batch.drop_columns("classes").append_column("log_likelihood", pa.array(sums, pa.list_(pa.float64())))
+
+    documents = blocks.where("bucket IS NULL").select("block", "doc_id", "n_words", "places", "classes").mapInArrow(
+        scored, "block long, doc_id array<long>, n_words array<long>, places binary, log_likelihood array<double>")
+    gains = blocks.where("bucket IS NOT NULL").select("block", "bucket", "words", "uses").groupBy("bucket").applyInArrow(
+        bucket_gains, "block long, bucket int, gains binary")
+    return documents.unionByName(gains, allowMissingColumns=True).groupBy("block").applyInArrow(
+        with_gains, "doc_id long, n_words long, log_likelihood double, score double")
