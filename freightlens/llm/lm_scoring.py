@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import itertools
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +40,12 @@ TRAINING_ROUNDS = 2
 BATCH, RATE = 128, 0.05
 # Steps whose words are mixed, so that each learns from several documents.
 MIXED_STEPS = 64
-# Positions scored at a time, few enough for the processor's cache, and words that a task remembers.
+# Positions scored at a time, few enough for the processor's cache.
 CHUNK = 256
-REMEMBERED = 300_000
+# Multiplications up to which NumPy's matrix library takes its faster way for small matrices.
+SMALL_PRODUCT = 1_000_000
+# Words that a task counts together.
+COUNTED_WORDS = 3_000_000
 # Uses that smoothing adds to every word of a shared class, and to one unseen word.
 SMOOTHING = 0.5
 # Words and documents from which a block is full.
@@ -52,11 +56,13 @@ BUCKET_USES = 1_000_000
 LARGE_ODDS = 60
 # Products with ones add up faster than sums.
 ONES = np.ones(CLASSES, dtype=np.float32)
+# Where each row of a matrix with a column per class starts.
+ROWS = np.arange(max(BATCH, CHUNK)) * CLASSES
 # Places of each class's embedding among the weights.
 CELLS = np.arange((CLASSES + 1) * EMBEDDING).reshape(-1, EMBEDDING)
 
 
-def hashes(words: list[str]) -> np.ndarray:
+def hashes(words: Sequence[str]) -> np.ndarray:
     return np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in words), dtype=np.int64, count=len(words))
 
 
@@ -75,14 +81,30 @@ class Vocabulary:
     within: np.ndarray
     buckets: int = 1
 
-    def classes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def classes(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The class of each word and its bucket, which is -1 for words with their own class."""
-        own = np.fromiter((self.own.get(w, -1) for w in words), dtype=np.int64, count=len(words))
+        own = np.fromiter(map(self.own.get, words, itertools.repeat(-1)), dtype=np.int64, count=len(words))
         hashed = hashes(words)
         return (np.where(own < 0, OWN_CLASSES + hashed % SHARED_CLASSES, own).astype(np.uint8),
                 np.where(own < 0, hashed // SHARED_CLASSES % self.buckets, -1))
 
 
+def product(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``left @ right``, a few rows at a time, so that each part is a small product."""
+    parts = 1 + left.size * right.shape[1] // SMALL_PRODUCT
+    for part in range(parts):
+        rows = slice(part * len(left) // parts, (part + 1) * len(left) // parts)
+        np.matmul(left[rows], right, out=out[rows])
+    return out
+
+
+def layers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Views of the embedding, the inner weights and the outer ones, biases last."""
+    inner = (CLASSES + 1) * EMBEDDING
+    outer = inner + (2 * SIDE * EMBEDDING + 1) * HIDDEN
+    return numbers[:inner].reshape(-1, EMBEDDING), numbers[inner:outer].reshape(-1, HIDDEN), numbers[outer:].reshape(CLASSES, -1)
+
+
 class WindowNetwork:
     """Predicts the class of a word from the classes of its neighbours.
 
@@ -99,48 +121,69 @@ class WindowNetwork:
         self.weights = weights
         self.squares = np.full(weights.shape, 1e-2, dtype=np.float32)
         # Reused by every call.
-        widths = (2 * SIDE * EMBEDDING + 1, HIDDEN + 1, CLASSES)
+        self.slope, self.spare = np.empty((2, weights.size), dtype=np.float32)
+        widths = (2 * SIDE * EMBEDDING + 1, HIDDEN, HIDDEN + 1, CLASSES, HIDDEN)
         self.room = [np.ones((max(BATCH, CHUNK), width), dtype=np.float32) for width in widths]
-
-    def layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the embedding, the inner weights and the outer ones, biases last."""
-        inner = (CLASSES + 1) * EMBEDDING
-        outer = inner + (2 * SIDE * EMBEDDING + 1) * HIDDEN
-        return (self.weights[:inner].reshape(-1, EMBEDDING), self.weights[inner:outer].reshape(-1, HIDDEN),
-                self.weights[outer:].reshape(CLASSES, -1))
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs of both layers and the logarithmic odds of each class, valid until the next call."""
-        embedding, inner, outer = self.layers()
-        seen, hidden, odds = (layer[:len(around)] for layer in self.room)
+        # The outer weights row by row, as small products are only fast with such a right side.
+        self.outward = np.empty((HIDDEN + 1, CLASSES), dtype=np.float32)
+        self.most_odds = np.inf
+        self.turn_outer()
+
+    def turn_outer(self) -> None:
+        """Bring ``outward`` and the limit of the odds up to date after a step."""
+        self.outward[:] = layers(self.weights)[2].T
+        # No input of the outer layer exceeds one, so its weights limit the odds, and a step changes each by the rate at most.
+        self.most_odds += (HIDDEN + 1) * RATE
+        if self.most_odds > LARGE_ODDS:
+            self.most_odds = (ONES[:HIDDEN + 1] @ np.abs(self.outward)).max()
+
+    def forward(self, around: np.ndarray) -> list[np.ndarray]:
+        """What the layers see and give, valid until the next call.
+
+        These are the inputs of the inner layer and its results, the inputs of the outer
+        layer, the logarithmic odds of each class, and room for the inner layer's errors.
+        """
+        embedding, inner, _ = layers(self.weights)
+        seen, bent, hidden, odds, _ = room = [layer[:len(around)] for layer in self.room]
         seen[:, :-1] = embedding.take(around, axis=0).reshape(len(around), -1)
-        np.tanh(seen @ inner, out=hidden[:, :-1])
-        np.matmul(hidden, outer.T, out=odds)
-        # No input of the outer layer exceeds one, so its weights limit the odds.
-        if (np.abs(outer) @ ONES[:HIDDEN + 1]).max() > LARGE_ODDS:
+        np.tanh(np.matmul(seen, inner, out=bent), out=bent)
+        hidden[:, :-1] = bent
+        product(hidden, self.outward, odds)
+        if self.most_odds > LARGE_ODDS:
             odds -= odds.max(axis=1, keepdims=True)
-        return seen, hidden, odds
+        return room
 
     def log_probability(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
-        odds = self.forward(around)[2]
-        own = odds[np.arange(len(words)), words]
+        odds = self.forward(around)[3]
+        own = odds.reshape(-1)[ROWS[:len(words)] + words]
         return own - np.log(np.exp(odds, out=odds) @ ONES)
 
     def learn(self, around: np.ndarray, words: np.ndarray) -> None:
         """One step of gradient descent with a rate that adapts to each weight."""
-        embedding, inner, outer = self.layers()
-        seen, hidden, error = self.forward(around)
+        _, inner, outer = layers(self.weights)
+        into, inner_slope, outer_slope = layers(self.slope)
+        seen, bent, hidden, error, back = self.forward(around)
         total = np.exp(error, out=error) @ ONES
-        error[np.arange(len(words)), words] -= total
+        error.reshape(-1)[ROWS[:len(words)] + words] -= total
         # Errors are still to be divided by this; their products with other layers are smaller.
         share = (1 / (total * len(words)))[:, None]
-        back = (error @ outer)[:, :-1] * share * (1 - hidden[:, :-1] ** 2)
-        into = np.bincount(CELLS.take(around, axis=0).ravel(), (back @ inner[:-1].T).ravel(), embedding.size)
-        slope = np.concatenate([into, (seen.T @ back).ravel(), (error.T @ (hidden * share)).ravel()], dtype=np.float32)
-        self.squares += slope * slope
+        product(error, outer[:, :-1], back)
+        bent *= bent
+        back *= np.subtract(1, bent, out=bent)
+        back *= share
+        hidden *= share
+        product(error.T, hidden, outer_slope)
+        # The bias needs its input again.
+        hidden[:, -1] = 1
+        np.matmul(seen.T, back, out=inner_slope)
+        cells = CELLS.take(around, axis=0).ravel()
+        into[:] = np.bincount(cells, (back @ inner[:-1].T).ravel(), into.size).reshape(into.shape)
+        slope, spare = self.slope, self.spare
+        self.squares += np.multiply(slope, slope, out=spare)
         slope *= RATE
-        slope /= np.sqrt(self.squares)
+        slope /= np.sqrt(self.squares, out=spare)
         self.weights -= slope
+        self.turn_outer()
 
 
 def windows(documents: list[np.ndarray]) -> np.ndarray:
@@ -155,20 +198,28 @@ def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
+def spaced_words(texts: list[str | None]) -> pa.Array:
+    """All words of texts that have one space between words; texts without words are NULL."""
+    return pc.split_pattern(pa.array(texts, pa.string()), " ").flatten()
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``uses`` over all documents, summed up in each task first."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        uses: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                uses.update(words_of(text))
-                if len(uses) > REMEMBERED:
-                    yield pd.DataFrame({"word": list(uses), "uses": list(uses.values())})
-                    uses.clear()
-        if uses:
-            yield pd.DataFrame({"word": list(uses), "uses": list(uses.values())})
-
-    counts = docs.select("text").mapInPandas(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    def counted(texts: list[str | None]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(spaced_words(texts).value_counts().flatten(), ["word", "uses"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, waiting = [], 0
+        for text in itertools.chain.from_iterable(batch["text"].to_pylist() for batch in batches):
+            words = words_of(text)
+            texts.append(" ".join(words) or None)
+            waiting += 1 + len(words)
+            if waiting >= COUNTED_WORDS:
+                yield counted(texts)
+                texts, waiting = [], 0
+        yield counted(texts)
+
+    counts = docs.select("text").mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
     return written(counts, "lm-words")
 
 
@@ -197,14 +248,13 @@ class Block:
 
     def __init__(self) -> None:
         self.documents: list[tuple[int | None, int, int]] = []
-        self.numbers: defaultdict[str, int] = defaultdict(itertools.count().__next__)
-        self.places: list[np.ndarray] = []
+        self.texts: list[str | None] = []
         self.size = 0
 
     def add(self, doc_id: int | None, turn: int, text: str | None) -> None:
         words = words_of(text)
         self.documents.append((doc_id, turn, len(words)))
-        self.places.append(np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int32, count=len(words)))
+        self.texts.append(" ".join(words) or None)
         self.size += 1 + len(words)
 
     def rows(self, block: int, words: Vocabulary) -> pa.RecordBatch:
@@ -212,7 +262,8 @@ class Block:
 
         There, each word has its place among those of all buckets, after one place for words with their own class.
         """
-        distinct, places = list(self.numbers), np.concatenate(self.places)
+        numbered = spaced_words(self.texts).dictionary_encode()
+        distinct, places = numbered.dictionary.to_numpy(zero_copy_only=False), numbered.indices.to_numpy()
         classes, buckets = words.classes(distinct)
         uses = np.bincount(places, minlength=len(distinct)).astype(np.int32)
         order = np.argsort(buckets, kind="stable")
@@ -220,7 +271,7 @@ class Block:
         place = np.zeros(len(distinct), dtype=np.int32)
         place[order] = np.arange(1, len(order) + 1)
         found, starts = np.unique(buckets[order], return_index=True)
-        rows = [{"block": block, "bucket": bucket, "words": " ".join([distinct[n] for n in part]), "uses": uses[part].tobytes()}
+        rows = [{"block": block, "bucket": bucket, "words": " ".join(distinct[part]), "uses": uses[part].tobytes()}
                 for bucket, part in zip(found.tolist(), np.split(order, starts[1:]))]
         doc_id, turn, n_words = zip(*self.documents)
         rows.append({"block": block, "doc_id": doc_id, "turn": turn, "n_words": n_words,
